@@ -6,6 +6,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ferry.functions.text import label_lower
 from ferry.operators import columns as col_ops
@@ -343,3 +344,70 @@ SELECT c.employee_id, trim(c.first_name) || ' ' || trim(c.last_name) AS full_nam
        c.department_id, trim(d.name) AS department_name, lower(trim(c.status)) AS status
 FROM current_employees c LEFT JOIN departments d USING (department_id)
 """
+
+# --- aligning to a target schema ----------------------------------------------------
+
+
+#: The employee target table's schema.
+EMPLOYEE_TARGET_SCHEMA = T.StructType(
+    [
+        T.StructField("employee_id", T.LongType()),
+        T.StructField("given_name", T.StringType()),
+        T.StructField("family_name", T.StringType()),
+        T.StructField("email", T.StringType()),
+        T.StructField("department_id", T.IntegerType()),
+        T.StructField("salary", T.DoubleType()),
+        T.StructField("hired_on", T.DateType()),
+        T.StructField("status", T.StringType()),
+        T.StructField("updated_at", T.TimestampNTZType()),
+        T.StructField("phone", T.StringType()),
+        T.StructField("is_contractor", T.BooleanType()),
+        T.StructField("grade", T.IntegerType()),
+        T.StructField("bonus_pct", T.DecimalType(10, 0)),
+        T.StructField("leave_date", T.DateType()),
+        T.StructField("synced_at", T.TimestampType()),
+        T.StructField("source_system", T.StringType()),
+    ]
+)
+
+
+def align_to_target(emps: DataFrame) -> DataFrame:
+    """Employees reshaped step by step to the target table: renamed names, no
+    description or manager, empty target-only columns, a source stamp, and only
+    rows that have the required department and salary (NaN counts)."""
+    return (
+        emps.transform(col_ops.rename_columns, {"first_name": "given_name", "last_name": "family_name"})
+        .transform(col_ops.drop_columns, ["description", "manager_id"])
+        .transform(
+            col_ops.add_typed_null_columns,
+            {
+                "phone": "string",
+                "is_contractor": "bool",
+                "grade": "int",
+                "bonus_pct": "numeric",
+                "leave_date": "date",
+                "synced_at": "timestamp",
+            },
+        )
+        .transform(col_ops.set_constants, {"source_system": "hr"})
+        .transform(row_ops.drop_rows_with_nulls, ["department_id", "salary"])
+    )
+
+
+def align_employees_to_target(spark: SparkSession, folder: str) -> DataFrame:
+    """Align employees to the target schema, check it, write the target table and
+    return it read back."""
+    from ferry.plans.loads import write_and_read_back
+    from ferry.sinks.tables import check_schema
+
+    aligned = check_schema(align_to_target(employees(spark, folder)), EMPLOYEE_TARGET_SCHEMA)
+    return write_and_read_back(spark, aligned, "employees_target")
+
+
+ALIGN_EMPLOYEES_TO_TARGET_SQL = """
+SELECT employee_id, first_name AS given_name, last_name AS family_name, email, department_id, salary,
+       hired_on, status, updated_at, CAST(NULL AS VARCHAR) AS phone, CAST(NULL AS BOOLEAN) AS is_contractor,
+       CAST(NULL AS INTEGER) AS grade, CAST(NULL AS DECIMAL(10,0)) AS bonus_pct, CAST(NULL AS DATE) AS leave_date,
+       CAST(NULL AS TIMESTAMPTZ) AS synced_at, 'hr' AS source_system
+FROM employees WHERE department_id IS NOT NULL AND salary IS NOT NULL
+"""

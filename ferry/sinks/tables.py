@@ -66,3 +66,16 @@ def fan_out(df: DataFrame, sinks: Sequence[Callable[[DataFrame], None]]) -> None
             sink(cached)
     finally:
         cached.unpersist()
+
+
+def check_schema(df: DataFrame, schema) -> DataFrame:
+    """Return ``df`` if its column names, order and types equal ``schema``'s,
+    else raise before anything is written."""
+    got = [(f.name, f.dataType) for f in df.schema.fields]
+    want = [(f.name, f.dataType) for f in schema.fields]
+    if got != want:
+        diff = [f"{g} != {w}" for g, w in zip(got, want) if g != w]
+        if len(got) != len(want):
+            diff.append(f"{len(got)} columns != {len(want)} columns")
+        raise ValueError("result does not match the target schema: " + "; ".join(diff))
+    return df
