@@ -47,9 +47,7 @@ REG_PARAMS = [0.01, 0.1, 1.0, 10.0, 100.0]
 def salary_pipeline() -> tuple[Pipeline, LinearRegression]:
     """Category indexing and one-hot encoding, tenure imputation (median) and a
     ridge-regularised linear regression on salary."""
-    reg = LinearRegression(
-        featuresCol="features", labelCol="label", predictionCol="prediction", elasticNetParam=0.0, solver="l-bfgs"
-    )
+    reg = LinearRegression(featuresCol="features", labelCol="label", predictionCol="prediction", elasticNetParam=0.0)
     pipeline = Pipeline(
         stages=[
             StringIndexer(inputCols=["dept_cat", "status_cat"], outputCols=["dept_idx", "status_idx"], handleInvalid="keep"),

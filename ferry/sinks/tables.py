@@ -37,9 +37,17 @@ def write_table(
 ) -> None:
     """Write a Parquet table folder. ``partition_by`` lays it out in key=value
     folders that readers prune by; with ``dynamic_overwrite`` an overwrite
-    replaces only the partitions present in ``df``."""
+    replaces only the partitions present in ``df``.
+
+    A partitioned write is rebalanced by its partition columns first, so each
+    folder is written by few tasks (few files), while adaptive execution splits a
+    folder value that holds very many rows over several tasks and merges small
+    ones.
+    """
     if mode not in TABLE_MODES:
         raise ValueError(f"mode must be one of {TABLE_MODES}, not {mode!r}")
+    if partition_by:
+        df = df.hint("rebalance", *partition_by)
     writer = df.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)

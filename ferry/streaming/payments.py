@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState
 
+from ferry.operators.dedup import first_per_key
 from ferry.streaming.epochs import commit_epoch, last_commit, read_epochs, write_epoch
 
 
@@ -40,11 +41,12 @@ def _first_arrival_fn(order_col: str):
     def first_arrival(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         if state.exists:
             return
-        rows = pd.concat(list(batches), ignore_index=True)
+        parts = list(batches)
+        rows = parts[0] if len(parts) == 1 else pd.concat(parts, ignore_index=True)
         if rows.empty:
             return
         state.update((True,))
-        yield rows.sort_values(order_col, kind="stable").head(1)
+        yield rows if len(rows) == 1 else rows.iloc[[int(rows[order_col].to_numpy().argmin())]]
 
     return first_arrival
 
@@ -53,7 +55,9 @@ def first_arrivals(stream: DataFrame, key: str, order_col: str) -> DataFrame:
     """Pass on each key's first arrival only: within a micro-batch the row with
     the smallest ``order_col``, and nothing once the key has been seen. Seen keys
     live in the streaming state store, partitioned by key and checkpointed with
-    the query, so a restart never lets a key through twice."""
+    the query, so a restart never lets a key through twice. Each key costs one
+    Python call per micro-batch it appears in; for streams with very many keys
+    per micro-batch :class:`FirstArrivalDedup` is cheaper."""
     state_schema = T.StructType([T.StructField("seen", T.BooleanType())])
     return stream.groupBy(key).applyInPandasWithState(
         _first_arrival_fn(order_col), stream.schema, state_schema, "append", "NoTimeout"
@@ -74,6 +78,56 @@ def dedup_to_table(stream: DataFrame, key: str, order_col: str, target: str, che
     q.awaitTermination()
 
 
+class FirstArrivalDedup:
+    """Pass on each key's first arrival, micro-batch by micro-batch.
+
+    Within a micro-batch the row with the smallest ``order_col`` per key is the
+    candidate; candidates whose key was seen in an earlier micro-batch are dropped
+    by an anti-join with the seen-key table. Each micro-batch writes its passed
+    rows and its newly seen keys to ``epoch=<id>`` folders and then a commit
+    marker, so a replay after a restart rewrites exactly the same output and
+    never lets a key through twice. Only the key column of the seen table is
+    read, and the join runs on executors.
+    """
+
+    def __init__(self, root: str, key: str = "payment_id", order_col: str = "loaded_at"):
+        self.root, self.key, self.order_col = root, key, order_col
+
+    def __call__(self, micro: DataFrame, epoch_id: int) -> None:
+        spark = micro.sparkSession
+        prev_epoch, _ = last_commit(spark, self.root, epoch_id, _SEEN_COMMIT)
+        first = first_per_key(micro, self.key, self.order_col)
+        if prev_epoch is not None:
+            seen = (
+                spark.read.parquet(f"{self.root}/seen")
+                .where(F.col("epoch") <= F.lit(prev_epoch))
+                .select(self.key)
+            )
+            first = first.join(seen, self.key, "left_anti")
+        first = first.persist()
+        try:
+            write_epoch(first, self.root, "passed", epoch_id)
+            write_epoch(first.select(self.key), self.root, "seen", epoch_id)
+        finally:
+            first.unpersist()
+        commit_epoch(spark, self.root, epoch_id, {"done": True}, _SEEN_COMMIT)
+
+    def passed(self, spark: SparkSession, schema: T.StructType) -> DataFrame:
+        return read_epochs(spark, self.root, "passed", schema)
+
+
+_SEEN_COMMIT = T.StructType([T.StructField("done", T.BooleanType())])
+
+
+def dedup_stream(stream: DataFrame, root: str, checkpoint: str, key: str = "payment_id",
+                 order_col: str = "loaded_at") -> DataFrame:
+    """Run :class:`FirstArrivalDedup` over the whole stream; return the passed rows."""
+    job = FirstArrivalDedup(root, key, order_col)
+    q = stream.writeStream.foreachBatch(job).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    q.awaitTermination()
+    return job.passed(stream.sparkSession, stream.schema)
+
+
 DAILY_TOTALS_SCHEMA = T.StructType(
     [
         T.StructField("department_id", T.IntegerType()),

@@ -154,3 +154,21 @@ def test_expense_file_stream_matches_batch_parse(spark, scratch):
     assert loaded[1].note == 'said "ok", fine' and loaded[4].approved_by == "boss"
     bad = {(r.file_name, r.line_no) for r in job.quarantine(spark).collect()}
     assert bad == {("a/exp_1.csv", 4), ("a/exp_2.csv", 2), ("a/exp_2.csv", 4)}
+
+
+def test_seen_table_dedup_keeps_first_arrival_and_replays(spark, scratch):
+    landing = os.path.join(scratch, "landing")
+    b1 = [_pay(1, 1, 0, amount=5.0, load_hours=1), _pay(1, 1, 0, amount=6.0, load_hours=5), _pay(2, 1, 0, amount=7.0)]
+    b2 = [_pay(2, 2, 0, amount=8.0), _pay(3, 2, 1, amount=9.0), _pay(3, 2, 1, amount=9.0)]
+    _deliver(spark, landing, b1, PAYMENTS_SCHEMA, "b1")
+    root, cp = os.path.join(scratch, "state"), os.path.join(scratch, "cp")
+    stream = lambda: pay_streams.payment_stream(spark, landing, PAYMENTS_SCHEMA, files_per_trigger=1)
+    pay_streams.dedup_stream(stream(), root, cp)
+    _deliver(spark, landing, b2, PAYMENTS_SCHEMA, "b2")
+    out = pay_streams.dedup_stream(stream(), root, cp)
+    want = {1: 5.0, 2: 7.0, 3: 9.0}
+    assert sorted((r.payment_id, r.amount) for r in out.collect()) == sorted(want.items())
+    # Replaying micro-batch 1 after a restart changes nothing.
+    job = pay_streams.FirstArrivalDedup(root)
+    job(spark.createDataFrame(b2, PAYMENTS_SCHEMA), 1)
+    assert sorted((r.payment_id, r.amount) for r in job.passed(spark, PAYMENTS_SCHEMA).collect()) == sorted(want.items())
