@@ -32,8 +32,9 @@ def running_total(
     v = F.coalesce(F.col(value), F.lit(0).cast(df.schema[value].dataType))
     with_bucket = df.withColumn("__bucket", bucket)
     inner = Window.partitionBy(key, "__bucket").orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, 0)
-    local = with_bucket.withColumn("__local", F.sum(v).over(inner))
-    totals = with_bucket.groupBy(key, "__bucket").agg(F.sum(v).alias("__bucket_total"))
+    local = with_bucket.withColumn("__v", v).withColumn("__local", F.sum("__v").over(inner))
+    # local is already partitioned by (key, bucket): these totals need no new shuffle.
+    totals = local.groupBy(key, "__bucket").agg(F.sum("__v").alias("__bucket_total"))
     before = Window.partitionBy(key).orderBy("__bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.withColumn("__offset", F.coalesce(F.sum("__bucket_total").over(before), F.lit(0))).drop(
         "__bucket_total"
@@ -41,7 +42,7 @@ def running_total(
     return (
         local.join(offsets, on=[key, "__bucket"], how="left")
         .withColumn(out, F.col("__local") + F.col("__offset"))
-        .drop("__bucket", "__local", "__offset")
+        .drop("__bucket", "__local", "__offset", "__v")
     )
 
 
@@ -58,7 +59,7 @@ def previous_in_order(
     with_bucket = df.withColumn("__bucket", bucket)
     inner = Window.partitionBy(key, "__bucket").orderBy(ts, *tie_breakers)
     local = with_bucket.withColumn("__prev", F.lag(F.col(ts)).over(inner))
-    last = with_bucket.groupBy(key, "__bucket").agg(F.max(ts).alias("__bucket_last"))
+    last = local.groupBy(key, "__bucket").agg(F.max(ts).alias("__bucket_last"))
     before = Window.partitionBy(key).orderBy("__bucket")
     carried = last.withColumn("__carry", F.lag("__bucket_last").over(before)).drop("__bucket_last")
     return (
@@ -82,7 +83,7 @@ def max_before(
     with_bucket = df.withColumn("__bucket", bucket)
     inner = Window.partitionBy(key, "__bucket").orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
     local = with_bucket.withColumn("__local", F.max(value).over(inner))
-    tops = with_bucket.groupBy(key, "__bucket").agg(F.max(value).alias("__top"))
+    tops = local.groupBy(key, "__bucket").agg(F.max(value).alias("__top"))
     before = Window.partitionBy(key).orderBy("__bucket").rowsBetween(Window.unboundedPreceding, -1)
     carried = tops.withColumn("__carry", F.max("__top").over(before)).drop("__top")
     return (
