@@ -25,7 +25,7 @@ from ferry.plans.common import (
     PAYMENTS_SCHEMA,
     payments,
 )
-from ferry.session import new_run_folder
+from ferry.session import new_run_folder, path_exists
 from ferry.sinks.csv import write_csv
 from ferry.sinks.jdbc import write_jdbc
 from ferry.sinks.tables import fan_out, refuse_same_location, write_table
@@ -34,12 +34,6 @@ from ferry.sources.jdbc import read_jdbc_mapped, read_jdbc_query, read_jdbc_tabl
 from ferry.sources.parquet import table_path
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 def write_and_read_back(spark: SparkSession, df: DataFrame, label: str) -> DataFrame:
     """Overwrite a fresh table folder named for ``label`` with ``df`` and return the
     table read back."""
@@ -156,7 +150,7 @@ SELECT 2, 'masked_employee_copy', 'succeeded', (SELECT count(*) FROM employees)
 
 
 def _committed(spark: SparkSession, commits: str) -> int | None:
-    if not _exists(spark, commits):
+    if not path_exists(spark, commits):
         return None
     return spark.read.parquet(commits).select(F.max("batch_id")).first()[0]
 
@@ -225,7 +219,7 @@ INCREMENTAL_BATCH_LOAD_SQL = "SELECT * FROM payments"
 
 def _versions(spark: SparkSession, target_path: str):
     commits = f"{target_path}/_versions"
-    if not _exists(spark, commits):
+    if not path_exists(spark, commits):
         return None, None
     row = spark.read.parquet(commits).orderBy(F.col("version").desc()).first()
     return row["version"], row["batch_id"]

@@ -46,3 +46,10 @@ def shared_folder(spark: SparkSession) -> str:
 def new_run_folder(spark: SparkSession, label: str) -> str:
     """A fresh, unused folder path below the shared folder for one job run."""
     return f"{shared_folder(spark)}/ferry-{label}-{uuid.uuid4().hex[:12]}"
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, through the cluster's Hadoop file system."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
