@@ -373,7 +373,7 @@ FROM d GROUP BY batch_id
 """
 
 
-def batch_control_totals(spark: SparkSession, folder: str) -> DataFrame:
+def control_totals(df: DataFrame) -> DataFrame:
     """Per load batch: rows, distinct payment ids, amount total and paid_at range.
 
     The amount total is summed as an exact decimal of cents and returned as a
@@ -381,19 +381,99 @@ def batch_control_totals(spark: SparkSession, folder: str) -> DataFrame:
     order its rows are read in.
     """
     cents = F.col("amount").cast("decimal(18,2)")
+    return df.groupBy("batch_id").agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.count_distinct("payment_id").alias("n_payment_ids"),
+        F.sum(cents).cast("double").alias("sum_amount"),
+        F.min("paid_at").alias("min_paid_at"),
+        F.max("paid_at").alias("max_paid_at"),
+    )
+
+
+def batch_control_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Control totals per load batch of the payments table."""
+    return control_totals(payments(spark, folder))
+
+
+def reconcile_batches(source: DataFrame, target: DataFrame) -> DataFrame:
+    """Per load batch on either side: rows, distinct ids and amount total of the
+    source and of the target, and whether all three agree (a batch missing on
+    one side does not)."""
+    src = control_totals(source).select(
+        "batch_id",
+        F.col("n_rows").alias("source_rows"),
+        F.col("n_payment_ids").alias("source_ids"),
+        F.col("sum_amount").alias("source_amount"),
+    )
+    tgt = control_totals(target).select(
+        "batch_id",
+        F.col("n_rows").alias("target_rows"),
+        F.col("n_payment_ids").alias("target_ids"),
+        F.col("sum_amount").alias("target_amount"),
+    )
+    both = src.join(tgt, "batch_id", "full_outer")
+    same = (
+        F.col("source_rows").eqNullSafe(F.col("target_rows"))
+        & F.col("source_ids").eqNullSafe(F.col("target_ids"))
+        & F.col("source_amount").eqNullSafe(F.col("target_amount"))
+        & F.col("source_rows").isNotNull()
+        & F.col("target_rows").isNotNull()
+    )
+    return both.select(
+        "batch_id", "source_rows", "target_rows", "source_ids", "target_ids", "source_amount", "target_amount",
+        same.alias("matches"),
+    )
+
+
+def batch_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Load payments into a target batch by batch, then reconcile the target with
+    the source per batch."""
+    from ferry.plans.common import PAYMENTS_SCHEMA
+    from ferry.plans.loads import incremental_load, read_incremental
+    from ferry.session import new_run_folder
+
+    src = payments(spark, folder)
+    target = new_run_folder(spark, "payments_reconciled")
+    incremental_load(spark, src, target)
+    return reconcile_batches(src, read_incremental(spark, target, PAYMENTS_SCHEMA))
+
+
+BATCH_RECONCILIATION_SQL = """
+WITH t AS (SELECT batch_id, count(*) AS n, count(DISTINCT payment_id) AS ids,
+                  CAST(sum(CAST(amount AS DECIMAL(18,2))) AS DOUBLE) AS amount
+           FROM payments GROUP BY batch_id)
+SELECT batch_id, n AS source_rows, n AS target_rows, ids AS source_ids, ids AS target_ids,
+       amount AS source_amount, amount AS target_amount, true AS matches
+FROM t
+"""
+
+
+def region_monthly_spend(spark: SparkSession, folder: str) -> DataFrame:
+    """Current payments per department region (trimmed, lower-cased; NULL when the
+    department or its region is unknown) and month of payment: payments and
+    total amount. The 48-row department table joins by key; adaptive execution
+    broadcasts it."""
+    from ferry.functions.text import label_lower
+    from ferry.plans.common import departments
+
+    regions = departments(spark, folder).select("department_id", label_lower("region").alias("region"))
+    cur = current_payments(payments(spark, folder)).select("department_id", "paid_at", "amount")
     return (
-        payments(spark, folder)
-        .groupBy("batch_id")
-        .agg(
-            F.count(F.lit(1)).alias("n_rows"),
-            F.count_distinct("payment_id").alias("n_payment_ids"),
-            F.sum(cents).cast("double").alias("sum_amount"),
-            F.min("paid_at").alias("min_paid_at"),
-            F.max("paid_at").alias("max_paid_at"),
-        )
+        cur.join(regions, "department_id", "left")
+        .groupBy("region", month_start("paid_at").alias("month"))
+        .agg(F.count(F.lit(1)).alias("n_payments"), F.sum("amount").alias("total_amount"))
     )
 
 
+REGION_MONTHLY_SPEND_SQL = f"""
+WITH {CURRENT_PAYMENTS_CTE}
+SELECT lower(trim(d.region)) AS region, CAST(date_trunc('month', p.paid_at) AS DATE) AS month,
+       count(*) AS n_payments, sum(p.amount) AS total_amount
+FROM current_payments p LEFT JOIN departments d USING (department_id)
+GROUP BY 1, 2
+"""
+
+
 BATCH_CONTROL_TOTALS_SQL = """
 SELECT batch_id, count(*) AS n_rows, count(DISTINCT payment_id) AS n_payment_ids,
        sum(amount) AS sum_amount, min(paid_at) AS min_paid_at, max(paid_at) AS max_paid_at

@@ -145,3 +145,14 @@ def test_run_jobs_stops_at_first_failure(spark):
 
     report = loads.run_jobs(spark, [loads.Job("a", ok), loads.Job("b", broken), loads.Job("c", ok)]).collect()
     assert [(r.seq, r.job_name, r.status, r.rows_written) for r in report] == [(1, "a", "succeeded", 3), (2, "b", "failed", None)]
+
+
+def test_reconcile_batches_flags_differences(spark):
+    from ferry.plans.payments import reconcile_batches
+
+    src = _payment_rows(spark)
+    target = src.where("NOT (batch_id = 2 AND payment_id = 201)").where("batch_id <> 9")
+    got = {r.batch_id: r for r in reconcile_batches(src, target).collect()}
+    assert set(got) == set(range(1, 11))
+    assert [b for b, r in got.items() if not r.matches] == [2, 9]
+    assert got[9].target_rows is None and got[2].target_rows == got[2].source_rows - 1
