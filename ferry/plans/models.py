@@ -41,7 +41,7 @@ def salary_features(emps: DataFrame) -> DataFrame:
 
 #: Ridge penalties tried when fitting the salary model, in units of the label's
 #: standard deviation (MLlib divides the penalty by it internally).
-REG_PARAMS = [0.01, 0.1, 1.0, 10.0, 100.0]
+REG_PARAMS = [0.01, 0.1, 1.0, 10.0]
 
 
 def salary_pipeline() -> tuple[Pipeline, LinearRegression]:

@@ -476,6 +476,7 @@ GROUP BY 1, 2
 
 BATCH_CONTROL_TOTALS_SQL = """
 SELECT batch_id, count(*) AS n_rows, count(DISTINCT payment_id) AS n_payment_ids,
-       sum(amount) AS sum_amount, min(paid_at) AS min_paid_at, max(paid_at) AS max_paid_at
+       CAST(sum(CAST(amount AS DECIMAL(18,2))) AS DOUBLE) AS sum_amount,
+       min(paid_at) AS min_paid_at, max(paid_at) AS max_paid_at
 FROM payments GROUP BY batch_id
 """
