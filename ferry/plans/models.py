@@ -6,6 +6,7 @@ partitioned rows, and anomaly statistics are merged partial aggregates.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.feature import Imputer, OneHotEncoder, StringIndexer, VectorAssembler
@@ -63,20 +64,28 @@ def salary_pipeline() -> tuple[Pipeline, LinearRegression]:
 def fit_salary_model(features: DataFrame, seed: int = 11) -> PipelineModel:
     """Fit the pipeline on the rows that have a usable salary, choosing the ridge
     penalty by 3-fold cross-validation, so a weak signal shrinks towards the
-    mean instead of fitting noise."""
+    mean instead of fitting noise. The feature stages are fitted once and their
+    vectors cached (memory, spilling to disk); only the regression is refitted
+    per fold and penalty."""
     usable = features.where(F.col("label").isNotNull())
-    spread = usable.agg(F.stddev("label")).first()[0] or 1.0
     pipeline, reg = salary_pipeline()
-    grid = ParamGridBuilder().addGrid(reg.regParam, [r * spread for r in REG_PARAMS]).build()
-    search = CrossValidator(
-        estimator=pipeline,
-        estimatorParamMaps=grid,
-        evaluator=RegressionEvaluator(labelCol="label", predictionCol="prediction", metricName="rmse"),
-        numFolds=3,
-        parallelism=4,
-        seed=seed,
-    )
-    return search.fit(usable).bestModel
+    prep = Pipeline(stages=pipeline.getStages()[:-1]).fit(usable)
+    vectors = prep.transform(usable).select("features", "label").persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        spread = vectors.agg(F.stddev("label")).first()[0] or 1.0
+        grid = ParamGridBuilder().addGrid(reg.regParam, [r * spread for r in REG_PARAMS]).build()
+        search = CrossValidator(
+            estimator=reg,
+            estimatorParamMaps=grid,
+            evaluator=RegressionEvaluator(labelCol="label", predictionCol="prediction", metricName="rmse"),
+            numFolds=3,
+            parallelism=4,
+            seed=seed,
+        )
+        best = search.fit(vectors).bestModel
+    finally:
+        vectors.unpersist()
+    return PipelineModel(stages=list(prep.stages) + [best])
 
 
 def impute_salaries(features: DataFrame, model: PipelineModel) -> DataFrame:
