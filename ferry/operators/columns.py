@@ -48,7 +48,8 @@ def rename_columns(df: DataFrame, rename_cols: Mapping[str, str]) -> DataFrame:
     for old, new in (rename_cols or {}).items():
         if old not in current or old == new:
             continue
-        if new in current:
+        # Spark resolves names without regard to case, so 'ID' next to 'id' clashes.
+        if new.lower() in [c.lower() for c in current if c != old]:
             raise ValueError(f"renaming {old!r} to {new!r} would duplicate a column name")
         current[current.index(old)] = new
     if current == df.columns:
@@ -57,9 +58,10 @@ def rename_columns(df: DataFrame, rename_cols: Mapping[str, str]) -> DataFrame:
 
 
 def drop_columns(df: DataFrame, drop_cols: Iterable[str] | None) -> DataFrame:
-    """Remove columns; an empty or missing list changes nothing and unknown names
-    are ignored. Dropped columns are pruned from the scan by Catalyst."""
-    cols = [c for c in (drop_cols or []) if c in df.columns]
+    """Remove columns (names resolved as Spark resolves them); an empty or missing
+    list changes nothing and unknown names are ignored. Dropped columns are
+    pruned from the scan by Catalyst."""
+    cols = list(drop_cols or [])
     return df.drop(*cols) if cols else df
 
 

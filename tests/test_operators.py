@@ -100,6 +100,9 @@ def test_rename_columns_sequential(items):
     assert out.columns == ["id", "name", "memo", "score", "created"]
     with pytest.raises(ValueError):
         ops.rename_columns(items, {"id": "name"})
+    with pytest.raises(ValueError):
+        ops.rename_columns(items, {"id": "NAME"})
+    assert ops.rename_columns(items, {"id": "ID"}).columns[0] == "ID"
 
 
 def test_drop_columns(items):
