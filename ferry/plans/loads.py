@@ -149,10 +149,19 @@ SELECT 2, 'masked_employee_copy', 'succeeded', (SELECT count(*) FROM employees)
 # --- incremental loads by batch ------------------------------------------------------
 
 
-def _committed(spark: SparkSession, commits: str) -> int | None:
+_RUN_SCHEMA = T.StructType([T.StructField("start_batch", T.LongType()), T.StructField("batch_id", T.LongType())])
+
+
+def _committed_runs(spark: SparkSession, commits: str) -> list:
+    """Committed runs as (start_batch, last batch) rows, one per run: a small list."""
     if not path_exists(spark, commits):
-        return None
-    return spark.read.parquet(commits).select(F.max("batch_id")).first()[0]
+        return []
+    return spark.read.schema(_RUN_SCHEMA).parquet(commits).orderBy("start_batch").collect()
+
+
+def incremental_run_path(target_path: str, start_batch: int) -> str:
+    """The folder holding the rows of the run that starts at ``start_batch``."""
+    return f"{target_path}/data/from={int(start_batch)}"
 
 
 def incremental_load(
@@ -165,28 +174,30 @@ def incremental_load(
     """Append the batches above the target's highest committed batch, in order;
     return how many batches this run committed.
 
-    Rows land in ``<target>/data/<batch_col>=<b>`` with dynamic partition
-    overwrite, so a batch written by a run that stopped before committing is
-    replaced, not doubled, when the next run redoes it. After the write, the
-    highest batch is recorded in ``<target>/_commits``; readers see only
-    committed batches (:func:`read_incremental`).
+    A run writes its batches to one folder named by its first batch, in
+    overwrite mode, and then records (first batch, last batch) in
+    ``<target>/_commits``. The first pending batch follows from the committed
+    record alone, so a run that stopped before recording left a folder of the
+    same name, which the next run replaces: a batch is never doubled. Readers see
+    only recorded runs (:func:`read_incremental`).
     """
     commits = f"{target_path}/_commits"
-    done = _committed(spark, commits)
+    runs = _committed_runs(spark, commits)
+    done = max((r["batch_id"] for r in runs), default=None)
     pending = source if done is None else source.where(F.col(batch_col) > F.lit(done))
     ids = pending.select(batch_col).distinct()
     if max_batches is not None:
         chosen = [r[0] for r in ids.orderBy(batch_col).limit(int(max_batches)).collect()]
         if not chosen:
             return 0
-        upto, n = max(chosen), len(chosen)
+        start, upto, n = min(chosen), max(chosen), len(chosen)
     else:
-        upto, n = ids.select(F.max(batch_col), F.count(F.lit(1))).first()
+        start, upto, n = ids.select(F.min(batch_col), F.max(batch_col), F.count(F.lit(1))).first()
         if upto is None:
             return 0
     rows = pending.where(F.col(batch_col) <= F.lit(upto))
-    write_table(rows, f"{target_path}/data", "overwrite", partition_by=[batch_col], dynamic_overwrite=True)
-    record = spark.createDataFrame([(int(upto),)], T.StructType([T.StructField("batch_id", T.LongType())]))
+    write_table(rows, incremental_run_path(target_path, start), "overwrite")
+    record = spark.createDataFrame([(int(start), int(upto))], _RUN_SCHEMA)
     write_table(record, commits, "append")
     return n
 
@@ -194,15 +205,16 @@ def incremental_load(
 def read_incremental(
     spark: SparkSession, target_path: str, schema: T.StructType, batch_col: str = "batch_id"
 ) -> DataFrame:
-    """The committed rows of an incremental target, columns in ``schema`` order."""
-    done = _committed(spark, f"{target_path}/_commits")
-    data = spark.read.schema(schema).parquet(f"{target_path}/data")
-    if done is None:
-        return data.where(F.lit(False)).select(*schema.fieldNames())
-    return data.where(F.col(batch_col) <= F.lit(done)).select(*schema.fieldNames())
+    """The rows of the recorded runs of an incremental target, columns in
+    ``schema`` order."""
+    runs = _committed_runs(spark, f"{target_path}/_commits")
+    if not runs:
+        return spark.createDataFrame([], schema)
+    paths = [incremental_run_path(target_path, r["start_batch"]) for r in runs]
+    return spark.read.schema(schema).parquet(*paths).select(*schema.fieldNames())
 
 
-def incremental_batch_load(spark: SparkSession, folder: str, batches_per_run: int = 256) -> DataFrame:
+def incremental_batch_load(spark: SparkSession, folder: str, batches_per_run: int = 512) -> DataFrame:
     """Load payments batch by batch in runs of ``batches_per_run`` until nothing
     is left, then once more with nothing to do; return the target."""
     target = new_run_folder(spark, "payments_incremental")

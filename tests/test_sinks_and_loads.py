@@ -113,7 +113,7 @@ def test_incremental_load_redo_after_stop(spark, scratch):
     target = os.path.join(scratch, "inc")
     assert loads.incremental_load(spark, src, target, max_batches=3) == 3
     # A run that wrote batches 4-5 and stopped before recording them.
-    write_table(src.where("batch_id in (4, 5)"), f"{target}/data", "overwrite", ["batch_id"], dynamic_overwrite=True)
+    write_table(src.where("batch_id in (4, 5)"), loads.incremental_run_path(target, 4), "overwrite")
     assert loads.read_incremental(spark, target, PAYMENTS_SCHEMA).count() == src.where("batch_id <= 3").count()
     while loads.incremental_load(spark, src, target, max_batches=4):
         pass
