@@ -291,7 +291,7 @@ def read_merged(spark: SparkSession, target_path: str) -> DataFrame:
     return spark.read.parquet(f"{target_path}/v={version}")
 
 
-def merge_payment_batches(spark: SparkSession, folder: str, batches_per_run: int = 256) -> DataFrame:
+def merge_payment_batches(spark: SparkSession, folder: str, batches_per_run: int = 512) -> DataFrame:
     """Merge payments into a target keyed by payment_id, batches in ascending
     order in runs of ``batches_per_run``; return the final target."""
     target = new_run_folder(spark, "payments_merged")

@@ -156,3 +156,18 @@ def test_reconcile_batches_flags_differences(spark):
     assert set(got) == set(range(1, 11))
     assert [b for b, r in got.items() if not r.matches] == [2, 9]
     assert got[9].target_rows is None and got[2].target_rows == got[2].source_rows - 1
+
+
+def test_partitioned_export_prunes_to_one_pair(spark, scratch):
+    src = _payment_rows(spark).withColumn("paid_month", F.date_format("paid_at", "yyyy-MM"))
+    src = src.union(src.limit(2).withColumn("department_id", F.lit(None).cast("int")))
+    path = os.path.join(scratch, "by_month")
+    loads.partitioned_export(src, path, ["paid_month", "department_id"])
+    back = spark.read.parquet(path)
+    assert back.count() == src.count()
+    one = back.where((F.col("paid_month") == "2024-01") & (F.col("department_id") == 1))
+    plan = one._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters" in plan and "isnotnull(department_id" in plan
+    want = src.where((F.col("paid_month") == "2024-01") & (F.col("department_id") == 1))
+    assert one.count() == want.count()
+    assert back.where(F.col("department_id").isNull()).count() == 2
