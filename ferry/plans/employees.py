@@ -411,3 +411,44 @@ SELECT employee_id, first_name AS given_name, last_name AS family_name, email, d
        CAST(NULL AS TIMESTAMPTZ) AS synced_at, 'hr' AS source_system
 FROM employees WHERE department_id IS NOT NULL AND salary IS NOT NULL
 """
+
+
+# --- point-in-time views ------------------------------------------------------------
+
+
+def payment_salary_as_of(spark: SparkSession, folder: str) -> DataFrame:
+    """Each current salary payment with the payee's salary and department from
+    the employee version in force when it was paid (NULL before the payee's
+    first version or for unknown payees)."""
+    from ferry.operators.temporal import as_of_join
+    from ferry.plans.common import current_payments, payments
+
+    pays = current_payments(payments(spark, folder)).where(F.col("kind") == "salary").select(
+        "payment_id", "employee_id", "paid_at", "amount"
+    )
+    history = employee_history(employees(spark, folder))
+    joined = as_of_join(pays, history, "employee_id", "paid_at", columns=["salary", "department_id"])
+    return joined.select(
+        "payment_id",
+        "employee_id",
+        "paid_at",
+        "amount",
+        F.col("valid_from").alias("version_from"),
+        F.col("salary").alias("salary_then"),
+        F.col("department_id").alias("department_then"),
+    )
+
+
+PAYMENT_SALARY_AS_OF_SQL = """
+WITH p AS (SELECT * FROM payments
+           QUALIFY row_number() OVER (PARTITION BY payment_id ORDER BY loaded_at DESC) = 1),
+v AS (SELECT DISTINCT ON (employee_id, updated_at) employee_id, updated_at, department_id, salary FROM employees),
+h AS (SELECT employee_id, updated_at AS valid_from,
+             lead(updated_at) OVER (PARTITION BY employee_id ORDER BY updated_at) AS valid_to,
+             department_id, salary FROM v)
+SELECT p.payment_id, p.employee_id, p.paid_at, p.amount, h.valid_from AS version_from,
+       h.salary AS salary_then, h.department_id AS department_then
+FROM p LEFT JOIN h ON p.employee_id = h.employee_id AND h.valid_from <= p.paid_at
+                  AND (h.valid_to IS NULL OR p.paid_at < h.valid_to)
+WHERE p.kind = 'salary'
+"""

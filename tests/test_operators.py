@@ -270,3 +270,25 @@ def test_null_profile(spark, items):
 def test_schema_types_of_profile(items):
     types = dict(null_profile(items, "items").dtypes)
     assert types["n_rows"] == "bigint" and types["n_distinct"] == "bigint"
+
+
+def test_as_of_join_matches_brute_force(spark):
+    from ferry.operators.temporal import as_of_join
+
+    rnd = random.Random(4)
+    base = dt.datetime(2024, 1, 1)
+    versions, events = [], []
+    for k in range(1, 6):
+        starts = sorted({base + dt.timedelta(days=rnd.randint(0, 60)) for _ in range(3)})
+        for i, s in enumerate(starts):
+            versions.append((k, s, starts[i + 1] if i + 1 < len(starts) else None, float(k * 100 + i)))
+    for j in range(300):
+        k = 1 if j % 3 == 0 else rnd.randint(1, 7)  # key 1 is hot, 6 and 7 have no versions
+        events.append((j, k, base + dt.timedelta(days=rnd.randint(-5, 70), hours=rnd.randint(0, 23))))
+    ev = spark.createDataFrame(events, "id long, k long, ts timestamp_ntz")
+    vs = spark.createDataFrame(versions, "k long, valid_from timestamp_ntz, valid_to timestamp_ntz, v double")
+    got = {r.id: r.v for r in as_of_join(ev, vs, "k", "ts", columns=["v"]).collect()}
+    assert len(got) == len(events)
+    for i, k, ts in events:
+        want = [v for kk, f, t, v in versions if kk == k and f <= ts and (t is None or ts < t)]
+        assert got[i] == (want[0] if want else None)
