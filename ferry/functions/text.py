@@ -25,3 +25,15 @@ def label_lower(c: Column | str) -> Column:
 def month_start(ts: Column | str) -> Column:
     """The first day of the calendar month of a date or timestamp, as a date."""
     return F.trunc(F.to_date(_col(ts)), "month")
+
+
+def cents(c: Column | str) -> Column:
+    """A two-decimal amount as an exact decimal of cents (rounded half up)."""
+    return _col(c).cast("decimal(18,2)")
+
+
+def exact_sum(c: Column | str) -> Column:
+    """Sum of two-decimal amounts computed exactly in cents and returned as a
+    double: the same value whatever order or partitioning the rows come in.
+    NULL when there is no non-NULL amount."""
+    return F.sum(cents(c)).cast("double")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ferry.functions.text import exact_sum
 from ferry.operators.columns import add_typed_null_columns as add_typed_nulls
 from ferry.operators.hierarchy import walk_to_root
 from ferry.operators.joins import join_all
@@ -95,7 +96,7 @@ def department_subtree_totals(spark: SparkSession, folder: str) -> DataFrame:
         current_payments(payments(spark, folder))
         .where(F.col("department_id").isNotNull())
         .groupBy("department_id")
-        .agg(F.sum("amount").alias("own"))
+        .agg(exact_sum("amount").alias("own"))
     )
     walked = _walk(deps)
     with_own = deps.select("department_id").join(own, "department_id", "left").select(
@@ -107,7 +108,7 @@ def department_subtree_totals(spark: SparkSession, folder: str) -> DataFrame:
         .join(with_own, "department_id")
     )
     rolled = pairs.groupBy("ancestor").agg(
-        F.sum("own_amount").alias("subtree_amount"),
+        exact_sum("own_amount").alias("subtree_amount"),
         (F.count(F.lit(1)) - 1).alias("n_descendants"),
     )
     return with_own.join(rolled, with_own["department_id"] == rolled["ancestor"], "left").select(
@@ -118,11 +119,12 @@ def department_subtree_totals(spark: SparkSession, folder: str) -> DataFrame:
 DEPARTMENT_SUBTREE_TOTALS_SQL = (
     _DEPT_WALK_SQL.replace("WITH RECURSIVE eff AS", f"WITH RECURSIVE {CURRENT_PAYMENTS_CTE}, eff AS")
     + """,
-own AS (SELECT d.department_id, coalesce(sum(p.amount), 0.0) AS own_amount
+own AS (SELECT d.department_id, coalesce(CAST(sum(CAST(p.amount AS DECIMAL(18,2))) AS DOUBLE), 0.0) AS own_amount
         FROM departments d LEFT JOIN current_payments p USING (department_id)
         GROUP BY d.department_id),
 pairs AS (SELECT department_id, unnest(seen) AS ancestor FROM ends WHERE NOT looped),
-rolled AS (SELECT p.ancestor, sum(o.own_amount) AS subtree_amount, count(*) - 1 AS n_descendants
+rolled AS (SELECT p.ancestor, CAST(sum(CAST(o.own_amount AS DECIMAL(18,2))) AS DOUBLE) AS subtree_amount,
+                  count(*) - 1 AS n_descendants
            FROM pairs p JOIN own o USING (department_id) GROUP BY p.ancestor)
 SELECT o.department_id, o.own_amount, r.subtree_amount, r.n_descendants
 FROM own o LEFT JOIN rolled r ON o.department_id = r.ancestor
@@ -168,12 +170,13 @@ def join_then_summarise(spark: SparkSession, folder: str) -> DataFrame:
     return (
         joined.where(F.col("currency") == "EUR")
         .groupBy("department_id", "name")
-        .agg(F.count(F.lit(1)).alias("n_payments"), F.sum("amount").alias("total_amount"))
+        .agg(F.count(F.lit(1)).alias("n_payments"), exact_sum("amount").alias("total_amount"))
     )
 
 
 JOIN_THEN_SUMMARISE_SQL = """
-SELECT department_id, d.name, count(*) AS n_payments, sum(p.amount) AS total_amount
+SELECT department_id, d.name, count(*) AS n_payments,
+       CAST(sum(CAST(p.amount AS DECIMAL(18,2))) AS DOUBLE) AS total_amount
 FROM payments p JOIN departments d USING (department_id)
 WHERE p.currency = 'EUR' GROUP BY department_id, d.name
 """

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ferry.functions.text import code_upper, month_start
+from ferry.functions.text import cents, code_upper, exact_sum, month_start
 from ferry.operators.columns import copy_column, rename_columns, set_constants
 from ferry.operators.dedup import dedup_by_key, distinct_rows
 from ferry.operators.filters import filter_equals
@@ -173,7 +173,7 @@ def monthly_department_spend(spark: SparkSession, folder: str) -> DataFrame:
         .groupBy("department_id", "month", "currency")
         .agg(
             F.count(F.lit(1)).alias("n_payments"),
-            F.sum("amount").alias("total_amount"),
+            exact_sum("amount").alias("total_amount"),
             F.count(F.when(F.col("kind") == "refund", 1)).alias("n_refunds"),
         )
     )
@@ -183,7 +183,8 @@ MONTHLY_DEPARTMENT_SPEND_SQL = f"""
 WITH {CURRENT_PAYMENTS_CTE}
 SELECT department_id, CAST(date_trunc('month', paid_at) AS DATE) AS month,
        upper(trim(currency)) AS currency, count(*) AS n_payments,
-       sum(amount) AS total_amount, count(*) FILTER (WHERE kind = 'refund') AS n_refunds
+       CAST(sum(CAST(amount AS DECIMAL(18,2))) AS DOUBLE) AS total_amount,
+       count(*) FILTER (WHERE kind = 'refund') AS n_refunds
 FROM current_payments
 GROUP BY 1, 2, 3
 """
@@ -195,13 +196,14 @@ def currency_totals(spark: SparkSession, folder: str) -> DataFrame:
     return (
         cur.select(code_upper("currency").alias("currency"), "amount")
         .groupBy("currency")
-        .agg(F.count(F.lit(1)).alias("n_payments"), F.sum("amount").alias("total_amount"))
+        .agg(F.count(F.lit(1)).alias("n_payments"), exact_sum("amount").alias("total_amount"))
     )
 
 
 CURRENCY_TOTALS_SQL = f"""
 WITH {CURRENT_PAYMENTS_CTE}
-SELECT upper(trim(currency)) AS currency, count(*) AS n_payments, sum(amount) AS total_amount
+SELECT upper(trim(currency)) AS currency, count(*) AS n_payments,
+       CAST(sum(CAST(amount AS DECIMAL(18,2))) AS DOUBLE) AS total_amount
 FROM current_payments GROUP BY 1
 """
 
@@ -214,18 +216,18 @@ def employee_payment_pivot(spark: SparkSession, folder: str) -> DataFrame:
     number of payments. A single aggregation with one conditional sum per kind,
     pre-aggregated per task, so the hot clearing account is cheap."""
     cur = current_payments(payments(spark, folder)).where(F.col("employee_id").isNotNull())
-    sums = [F.sum(F.when(F.col("kind") == k, F.col("amount"))).alias(f"{k}_total") for k in PAYMENT_KINDS]
+    sums = [exact_sum(F.when(F.col("kind") == k, F.col("amount"))).alias(f"{k}_total") for k in PAYMENT_KINDS]
     return cur.groupBy("employee_id").agg(*sums, F.count(F.lit(1)).alias("n_payments"))
 
 
 EMPLOYEE_PAYMENT_PIVOT_SQL = f"""
 WITH {CURRENT_PAYMENTS_CTE}
 SELECT employee_id,
-       sum(amount) FILTER (WHERE kind = 'salary') AS salary_total,
-       sum(amount) FILTER (WHERE kind = 'expense') AS expense_total,
-       sum(amount) FILTER (WHERE kind = 'bonus') AS bonus_total,
-       sum(amount) FILTER (WHERE kind = 'refund') AS refund_total,
-       sum(amount) FILTER (WHERE kind = 'advance') AS advance_total,
+       CAST(sum(CAST(amount AS DECIMAL(18,2))) FILTER (WHERE kind = 'salary') AS DOUBLE) AS salary_total,
+       CAST(sum(CAST(amount AS DECIMAL(18,2))) FILTER (WHERE kind = 'expense') AS DOUBLE) AS expense_total,
+       CAST(sum(CAST(amount AS DECIMAL(18,2))) FILTER (WHERE kind = 'bonus') AS DOUBLE) AS bonus_total,
+       CAST(sum(CAST(amount AS DECIMAL(18,2))) FILTER (WHERE kind = 'refund') AS DOUBLE) AS refund_total,
+       CAST(sum(CAST(amount AS DECIMAL(18,2))) FILTER (WHERE kind = 'advance') AS DOUBLE) AS advance_total,
        count(*) AS n_payments
 FROM current_payments WHERE employee_id IS NOT NULL GROUP BY employee_id
 """
@@ -236,17 +238,18 @@ def running_balance_per_employee(spark: SparkSession, folder: str) -> DataFrame:
     (paid_at, payment_id) order. Each payee's rows are split by day, so a payee
     with a large share of all payments still spreads over many tasks."""
     cur = current_payments(payments(spark, folder)).where(F.col("employee_id").isNotNull())
-    cur = cur.select("payment_id", "employee_id", "paid_at", "amount")
+    cur = cur.select("payment_id", "employee_id", "paid_at", "amount", cents("amount").alias("__cents"))
     return running_total(
-        cur, "employee_id", ["paid_at", "payment_id"], "amount", F.to_date("paid_at"), out="running_total"
-    ).select("payment_id", "employee_id", "paid_at", "amount", "running_total")
+        cur, "employee_id", ["paid_at", "payment_id"], "__cents", F.to_date("paid_at"), out="__run"
+    ).select("payment_id", "employee_id", "paid_at", "amount", F.col("__run").cast("double").alias("running_total"))
 
 
 RUNNING_BALANCE_PER_EMPLOYEE_SQL = f"""
 WITH {CURRENT_PAYMENTS_CTE}
 SELECT payment_id, employee_id, paid_at, amount,
-       sum(coalesce(amount, 0)) OVER (PARTITION BY employee_id ORDER BY paid_at, payment_id
-                                      ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS running_total
+       CAST(sum(coalesce(CAST(amount AS DECIMAL(18,2)), 0)) OVER (
+           PARTITION BY employee_id ORDER BY paid_at, payment_id
+           ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS DOUBLE) AS running_total
 FROM current_payments WHERE employee_id IS NOT NULL
 """
 
@@ -294,7 +297,7 @@ def top_payees_per_department(spark: SparkSession, folder: str, k: int = 5) -> D
     )
     totals = (
         cur.groupBy("department_id", "employee_id")
-        .agg(F.sum("amount").alias("total_amount"))
+        .agg(exact_sum("amount").alias("total_amount"))
         .where(F.col("total_amount").isNotNull())
     )
     top = top_k_per_group(totals, "department_id", "total_amount", k, "employee_id")
@@ -303,7 +306,8 @@ def top_payees_per_department(spark: SparkSession, folder: str, k: int = 5) -> D
 
 TOP_PAYEES_PER_DEPARTMENT_SQL = f"""
 WITH {CURRENT_PAYMENTS_CTE},
-t AS (SELECT department_id, employee_id, sum(amount) AS total_amount FROM current_payments
+t AS (SELECT department_id, employee_id,
+             CAST(sum(CAST(amount AS DECIMAL(18,2))) AS DOUBLE) AS total_amount FROM current_payments
       WHERE department_id IS NOT NULL AND employee_id IS NOT NULL GROUP BY 1, 2
       HAVING sum(amount) IS NOT NULL),
 r AS (SELECT *, row_number() OVER (PARTITION BY department_id
@@ -461,14 +465,14 @@ def region_monthly_spend(spark: SparkSession, folder: str) -> DataFrame:
     return (
         cur.join(regions, "department_id", "left")
         .groupBy("region", month_start("paid_at").alias("month"))
-        .agg(F.count(F.lit(1)).alias("n_payments"), F.sum("amount").alias("total_amount"))
+        .agg(F.count(F.lit(1)).alias("n_payments"), exact_sum("amount").alias("total_amount"))
     )
 
 
 REGION_MONTHLY_SPEND_SQL = f"""
 WITH {CURRENT_PAYMENTS_CTE}
 SELECT lower(trim(d.region)) AS region, CAST(date_trunc('month', p.paid_at) AS DATE) AS month,
-       count(*) AS n_payments, sum(p.amount) AS total_amount
+       count(*) AS n_payments, CAST(sum(CAST(p.amount AS DECIMAL(18,2))) AS DOUBLE) AS total_amount
 FROM current_payments p LEFT JOIN departments d USING (department_id)
 GROUP BY 1, 2
 """
