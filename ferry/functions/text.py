@@ -28,12 +28,18 @@ def month_start(ts: Column | str) -> Column:
 
 
 def cents(c: Column | str) -> Column:
-    """A two-decimal amount as an exact decimal of cents (rounded half up)."""
-    return _col(c).cast("decimal(18,2)")
+    """A two-decimal amount as a whole number of cents (a long)."""
+    return F.round(_col(c) * F.lit(100)).cast("long")
+
+
+def from_cents(c: Column | str) -> Column:
+    """Whole cents back to an amount: the correctly rounded double."""
+    return _col(c) / F.lit(100.0)
 
 
 def exact_sum(c: Column | str) -> Column:
-    """Sum of two-decimal amounts computed exactly in cents and returned as a
-    double: the same value whatever order or partitioning the rows come in.
-    NULL when there is no non-NULL amount."""
-    return F.sum(cents(c)).cast("double")
+    """Sum of two-decimal amounts computed exactly as whole cents and returned
+    as a double: the same value whatever order or partitioning the rows come in.
+    Long sums keep Spark's fast hash aggregation. NULL when there is no
+    non-NULL amount."""
+    return from_cents(F.sum(cents(c)))

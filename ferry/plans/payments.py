@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ferry.functions.text import cents, code_upper, exact_sum, month_start
+from ferry.functions.text import cents, code_upper, exact_sum, from_cents, month_start
 from ferry.operators.columns import copy_column, rename_columns, set_constants
 from ferry.operators.dedup import dedup_by_key, distinct_rows
 from ferry.operators.filters import filter_equals
@@ -241,7 +241,7 @@ def running_balance_per_employee(spark: SparkSession, folder: str) -> DataFrame:
     cur = cur.select("payment_id", "employee_id", "paid_at", "amount", cents("amount").alias("__cents"))
     return running_total(
         cur, "employee_id", ["paid_at", "payment_id"], "__cents", F.to_date("paid_at"), out="__run"
-    ).select("payment_id", "employee_id", "paid_at", "amount", F.col("__run").cast("double").alias("running_total"))
+    ).select("payment_id", "employee_id", "paid_at", "amount", from_cents("__run").alias("running_total"))
 
 
 RUNNING_BALANCE_PER_EMPLOYEE_SQL = f"""
@@ -380,15 +380,14 @@ FROM d GROUP BY batch_id
 def control_totals(df: DataFrame) -> DataFrame:
     """Per load batch: rows, distinct payment ids, amount total and paid_at range.
 
-    The amount total is summed as an exact decimal of cents and returned as a
-    double, so any correct copy of the table gives the identical value whatever
-    order its rows are read in.
+    The amount total is summed exactly as whole cents and returned as a double,
+    so any correct copy of the table gives the identical value whatever order
+    its rows are read in.
     """
-    cents = F.col("amount").cast("decimal(18,2)")
     return df.groupBy("batch_id").agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.count_distinct("payment_id").alias("n_payment_ids"),
-        F.sum(cents).cast("double").alias("sum_amount"),
+        exact_sum("amount").alias("sum_amount"),
         F.min("paid_at").alias("min_paid_at"),
         F.max("paid_at").alias("max_paid_at"),
     )
