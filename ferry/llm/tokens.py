@@ -9,8 +9,8 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Iterable, Iterator
-from itertools import batched
+from array import array
+from collections.abc import Iterator
 from math import ceil
 from zlib import crc32
 
@@ -30,52 +30,67 @@ END_ID = 0
 #: Bytes of text for each file, and tokens after which a block ends.
 FILE_BYTES = 48 << 20
 BLOCK_TOKENS = 1 << 16
-#: Words whose ids an encoder remembers, and the longest of them.
-REMEMBERED = 200_000
-REMEMBERED_LENGTH = 40
-
-_BLANK_AFTER_SPACE = re.compile(r" (?!\S)")
-_WORD_START = re.compile(r" (?=\S)")
-
+#: Pieces whose ids an encoder remembers, twice, and the longest of them.
+REMEMBERED = 150_000
+REMEMBERED_LENGTH = 20
+
+_LATIN = r"A-Za-z\xC0-\xD6\xD8-\xF6\xF8-\u024F"
+#: Texts of Latin letters and printable ASCII, and the pieces into which the tokenizer
+#: splits them before merging: the pattern published with this vocabulary.
+_PLAIN = re.compile(rf"[\t-\r -~{_LATIN}]*")
+_PIECE = re.compile(
+    rf"'s|'t|'re|'ve|'m|'ll|'d| ?[{_LATIN}]+| ?[0-9]+| ?[!-/:-@\[-`{{-~]+|\s+(?!\S)|\s+")
+#: A piece always begins at a space with a visible character behind it.
+_WORD_START = re.compile(r"(?= \S)")
+
+
+def _byte_letters() -> dict[int, str]:
+    """The letter by which byte-level BPE writes each byte: printable Latin-1
+    characters are themselves, the others count up from U+0100."""
+    printable = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+    others = [byte for byte in range(256) if byte not in printable]
+    return {byte: chr(byte) for byte in printable} | {byte: chr(256 + n) for n, byte in enumerate(others)}
+
+
+class _Pieces(dict):
+    """Ids (unsigned 32-bit integers) of pieces, merged by the tokenizer when they
+    are new; pieces not met for long are forgotten."""
+
+    letters = _byte_letters()
+
+    def __init__(self, tokenizer: Tokenizer) -> None:
+        self.merge, self.older = tokenizer.model.tokenize, {}
+
+    def __missing__(self, piece: str) -> bytes:
+        ids = self.older.get(piece)
+        if ids is None:
+            written = piece.encode().decode("latin-1").translate(self.letters)
+            ids = array("I", [token.id for token in self.merge(written)]).tobytes()
+        if len(piece) <= REMEMBERED_LENGTH:
+            if len(self) >= REMEMBERED:
+                self.older = dict(self)
+                self.clear()
+            self[piece] = ids
+        return ids
 
-class WordEncoder:
-    """Encodes whole texts word by word, asking the tokenizer once for each word.
 
-    For byte-level BPE that splits texts before every space that a non-blank
-    character follows: the ids of a text are those of its words, one after another.
-    """
+class TextEncoder:
+    """Encodes whole texts with byte-level BPE, merging each frequent piece once."""
 
     def __init__(self, model: str) -> None:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core already
         self.tokenizer = Tokenizer.from_str(model)
         self.tokenizer.encode_special_tokens = True
-        self.known: dict[str, dict[str, bytes]] = {"": {}, " ": {}}
-
-    def _learn(self, words: Iterable[str], before: str) -> dict[str, bytes]:
-        """Make the ids (unsigned 32-bit integers) of words after ``before`` known."""
-        known = self.known[before]
-        if len(known) > REMEMBERED:
-            known.clear()
-        new = list(set(words).difference(known))
-        encoded = self.tokenizer.encode_batch_fast([before + word for word in new], add_special_tokens=False)
-        known.update((word, np.array(found.ids, "<u4").tobytes()) for word, found in zip(new, encoded))
-        return known
-
-    def encode(self, texts: list[str]) -> list[np.ndarray]:
-        """The ids of each text."""
-        split = [
-            _WORD_START.split(text) if _BLANK_AFTER_SPACE.search(text) else text.split(" ") for text in texts
-        ]
-        firsts = self._learn((words[0] for words in split), "")
-        others = self._learn((word for words in split for word in words[1:]), " ")
-        ids = [
-            np.frombuffer(firsts[words[0]] + b"".join(map(others.__getitem__, words[1:])), "<u4")
-            for words in split
-        ]
-        for known in (firsts, others):
-            for word in [word for words in split for word in words if len(word) > REMEMBERED_LENGTH]:
-                known.pop(word, None)
-        return ids
+        self.pieces = _Pieces(self.tokenizer)
+
+    def _bytes(self, text: str) -> bytes:
+        if _PLAIN.fullmatch(text):
+            return b"".join(map(self.pieces.__getitem__, _PIECE.findall(text)))
+        return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+
+    def encode(self, text: str) -> np.ndarray:
+        """The ids of a text; one with other characters is encoded word by word."""
+        parts = [text] if _PLAIN.fullmatch(text) else _WORD_START.split(text)
+        return np.frombuffer(b"".join(map(self._bytes, parts)), "<u4")
 
 
 def write_token_files(documents: DataFrame, tokenizer_file: str, path: str) -> None:
@@ -96,14 +111,12 @@ def write_token_files(documents: DataFrame, tokenizer_file: str, path: str) -> N
     )
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, end = WordEncoder(model), np.array([END_ID], "<u4")
+        encoder, end = TextEncoder(model), np.array([END_ID], "<u4")
 
         def encoded() -> Iterator[tuple[int | None, np.ndarray]]:
             for batch in batches:
-                rows = zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist())
-                for some in batched(rows, 64):
-                    for (doc_id, _), ids in zip(some, encoder.encode([text for _, text in some])):
-                        yield doc_id, np.concatenate([ids, end])
+                for doc_id, text in zip(batch.column("doc_id"), batch.column("text")):
+                    yield doc_id.as_py(), np.concatenate([encoder.encode(text.as_py()), end])
 
         for block in write_blocks(encoded(), bits, BLOCK_TOKENS, TaskContext.get().partitionId()):
             yield pa.RecordBatch.from_pydict({"block": pa.array([block], pa.binary())})

@@ -44,19 +44,17 @@ def test_random_access(tmp_path):
 
 def odd_texts():
     made = random.Random(3)
-    parts = ["word", "été", "it's", "don't", " ", " ", " ", "  ", "\n", "\t", " ", " ", "\x1c", "123", "?!", "日本", "<|endoftext|>", "\r\n", "🙂"]
+    parts = ["word", "été", "Straße,", "o'clock", "ends.\nNext", "x***", "a\n\nb", "'s", "²", "it's", "don't", " ", " ", " ", "  ", "\n", "\t", " ", " ", "\x1c", "123", "?!", "日本", "<|endoftext|>", "\r\n", "🙂"]
     return ["".join(made.choices(parts, k=made.randint(0, 40))) for _ in range(600)] + ["x" * 5_000, " ", ""]
 
 
-def test_words_encode_like_whole_texts(tokenizer_file, monkeypatch):
+def test_ids_are_those_of_the_tokenizer(tokenizer_file, monkeypatch):
     monkeypatch.setattr(tokens, "REMEMBERED", 50)
     tokenizer = Tokenizer.from_file(tokenizer_file)
-    encoder = tokens.WordEncoder(tokenizer.to_str())
+    encoder = tokens.TextEncoder(tokenizer.to_str())
     tokenizer.encode_special_tokens = True
-    texts = odd_texts()
-    for at in range(0, len(texts), 50):
-        for text, ids in zip(texts[at : at + 50], encoder.encode(texts[at : at + 50])):
-            assert ids.tolist() == tokenizer.encode(text, add_special_tokens=False).ids, repr(text)
+    for text in odd_texts() * 2:
+        assert encoder.encode(text).tolist() == tokenizer.encode(text, add_special_tokens=False).ids, repr(text)
 
 
 def test_files_hold_every_document_in_order(spark, monkeypatch, tokenizer_file):
