@@ -28,18 +28,21 @@ def month_start(ts: Column | str) -> Column:
 
 
 def cents(c: Column | str) -> Column:
-    """A two-decimal amount as a whole number of cents (a long)."""
-    return F.round(_col(c) * F.lit(100)).cast("long")
+    """The whole cents of an amount, as a long. NaN and amounts from ten billion up
+    count 0 here and entirely as :func:`beyond_cents`."""
+    amount = _col(c)
+    return F.when(F.abs(amount) < 1e10, F.round(amount * 100).cast("long")).when(amount.isNotNull(), F.lit(0))
 
 
-def from_cents(c: Column | str) -> Column:
-    """Whole cents back to an amount: the correctly rounded double."""
-    return _col(c) / F.lit(100.0)
+def beyond_cents(c: Column | str) -> Column:
+    """What :func:`cents` leaves of an amount: fractions of a cent, or all of it.
+    Exactly 0 for ordinary two-decimal amounts."""
+    return _col(c) - cents(c) / 100.0
 
 
 def exact_sum(c: Column | str) -> Column:
-    """Sum of two-decimal amounts computed exactly as whole cents and returned
-    as a double: the same value whatever order or partitioning the rows come in.
-    Long sums keep Spark's fast hash aggregation. NULL when there is no
-    non-NULL amount."""
-    return from_cents(F.sum(cents(c)))
+    """Sum of amounts as a double. Whole cents are summed exactly as longs, so the
+    total of two-decimal amounts is the same whatever order or partitioning the
+    rows come in; anything finer or larger is added without rounding. NULL when
+    there is no non-NULL amount."""
+    return F.sum(cents(c)) / 100.0 + F.sum(beyond_cents(c))

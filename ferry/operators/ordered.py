@@ -19,31 +19,32 @@ def running_total(
     df: DataFrame,
     key: str,
     order_cols: Sequence[str],
-    value: str,
+    value: str | Sequence[str],
     bucket: Column,
-    out: str = "running_total",
+    out: str | Sequence[str] = "running_total",
 ) -> DataFrame:
     """Add ``out``: per ``key``, the sum of ``value`` over rows up to and including
-    this one in ``order_cols`` order (a NULL value adds 0).
+    this one in ``order_cols`` order (a NULL value adds 0). Several values, each with
+    its own ``out``, are summed in one go.
 
     ``bucket`` must be non-decreasing along ``order_cols`` within a key (for
     example the date of the first order column).
     """
-    v = F.coalesce(F.col(value), F.lit(0).cast(df.schema[value].dataType))
+    values, outs = ([value], [out]) if isinstance(value, str) else (list(value), list(out))
     with_bucket = df.withColumn("__bucket", bucket)
     inner = Window.partitionBy(key, "__bucket").orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, 0)
-    local = with_bucket.withColumn("__v", v).withColumn("__local", F.sum("__v").over(inner))
+    local = with_bucket.withColumns(
+        {o: F.coalesce(F.sum(v).over(inner), F.lit(0).cast(df.schema[v].dataType)) for v, o in zip(values, outs)}
+    )
     # local is already partitioned by (key, bucket): these totals need no new shuffle.
-    totals = local.groupBy(key, "__bucket").agg(F.sum("__v").alias("__bucket_total"))
+    totals = local.groupBy(key, "__bucket").agg(*[F.sum(v).alias(f"__sum_{v}") for v in values])
     before = Window.partitionBy(key).orderBy("__bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.withColumn("__offset", F.coalesce(F.sum("__bucket_total").over(before), F.lit(0))).drop(
-        "__bucket_total"
-    )
-    return (
-        local.join(offsets, on=[key, "__bucket"], how="left")
-        .withColumn(out, F.col("__local") + F.col("__offset"))
-        .drop("__bucket", "__local", "__offset", "__v")
+    offsets = totals.select(
+        key, "__bucket", *[F.coalesce(F.sum(f"__sum_{v}").over(before), F.lit(0)).alias(f"__before_{v}") for v in values]
     )
+    joined = local.join(offsets, on=[key, "__bucket"], how="left")
+    summed = joined.withColumns({o: F.col(o) + F.col(f"__before_{v}") for v, o in zip(values, outs)})
+    return summed.drop("__bucket", *[f"__before_{v}" for v in values])
 
 
 def previous_in_order(

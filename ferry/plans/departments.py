@@ -37,9 +37,9 @@ FROM departments
 """
 
 
-def _walk(deps: DataFrame) -> DataFrame:
+def _walk(deps: DataFrame, stop_at_cycles: bool = False) -> DataFrame:
     return walk_to_root(
-        deps.select("department_id", "parent_id"), "department_id", "parent_id", self_parent_is_root=False
+        deps.select("department_id", "parent_id"), "department_id", "parent_id", stop_at_cycles=stop_at_cycles
     )
 
 
@@ -89,7 +89,7 @@ def department_subtree_totals(spark: SparkSession, folder: str) -> DataFrame:
 
     Each department's chain (itself up to its root) is exploded into
     (department, ancestor-or-self) pairs and the own amounts are summed per
-    ancestor; departments on a loop get NULL subtree values.
+    ancestor; departments on a loop get NULL subtree values, those below it do not.
     """
     deps = departments(spark, folder)
     own = (
@@ -98,7 +98,7 @@ def department_subtree_totals(spark: SparkSession, folder: str) -> DataFrame:
         .groupBy("department_id")
         .agg(exact_sum("amount").alias("own"))
     )
-    walked = _walk(deps)
+    walked = _walk(deps, stop_at_cycles=True)
     with_own = deps.select("department_id").join(own, "department_id", "left").select(
         "department_id", F.coalesce("own", F.lit(0.0)).alias("own_amount")
     )
@@ -122,7 +122,9 @@ DEPARTMENT_SUBTREE_TOTALS_SQL = (
 own AS (SELECT d.department_id, coalesce(CAST(sum(CAST(p.amount AS DECIMAL(18,2))) AS DOUBLE), 0.0) AS own_amount
         FROM departments d LEFT JOIN current_payments p USING (department_id)
         GROUP BY d.department_id),
-pairs AS (SELECT department_id, unnest(seen) AS ancestor FROM ends WHERE NOT looped),
+loops AS (SELECT department_id FROM walk WHERE depth > 0 AND cur = department_id),
+pairs AS (SELECT department_id, cur AS ancestor FROM walk
+          WHERE department_id NOT IN (FROM loops) AND cur NOT IN (FROM loops)),
 rolled AS (SELECT p.ancestor, CAST(sum(CAST(o.own_amount AS DECIMAL(18,2))) AS DOUBLE) AS subtree_amount,
                   count(*) - 1 AS n_descendants
            FROM pairs p JOIN own o USING (department_id) GROUP BY p.ancestor)

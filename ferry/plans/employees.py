@@ -201,9 +201,18 @@ FROM e WHERE email IS NOT NULL AND email <> '' GROUP BY email HAVING count(DISTI
 # --- management chains ------------------------------------------------------------
 
 
-def _chains(spark: SparkSession, folder: str, with_chain: bool) -> tuple[DataFrame, DataFrame]:
+def _chains(spark: SparkSession, folder: str, for_reports: bool) -> tuple[DataFrame, DataFrame]:
+    """Current employees, and their management chains. For counting reports, chains
+    list all managers and end below a cycle instead of being left out."""
     cur = current_employees(employees(spark, folder)).select("employee_id", "manager_id")
-    walked = walk_to_root(cur, "employee_id", "manager_id", self_parent_is_root=True, with_chain=with_chain)
+    walked = walk_to_root(
+        cur,
+        "employee_id",
+        "manager_id",
+        self_parent_is_root=True,
+        with_chain=for_reports,
+        stop_at_cycles=for_reports,
+    )
     return cur, walked
 
 
@@ -211,7 +220,7 @@ def management_chain(spark: SparkSession, folder: str) -> DataFrame:
     """For each current employee: the top of their management chain and the
     number of levels up to it. A manager that is missing, the employee itself or
     not a current employee ends the chain; a chain that loops gives NULLs."""
-    cur, walked = _chains(spark, folder, with_chain=False)
+    cur, walked = _chains(spark, folder, for_reports=False)
     return cur.join(walked.withColumnRenamed("node", "employee_id"), "employee_id").select(
         "employee_id",
         "manager_id",
@@ -252,14 +261,14 @@ FROM eff e JOIN ends n USING (employee_id)
 
 def reporting_span(spark: SparkSession, folder: str) -> DataFrame:
     """For each manager in the current organisation: direct reports and all
-    reports below them. Chains that loop are counted nowhere.
+    reports below them. Employees on a loop are counted nowhere.
 
     Each employee's chain (itself up to its top manager) is exploded into
     (employee, manager above) pairs -- as many rows as the organisation has
     levels per employee -- and counted per manager with a map-side
     pre-aggregation, so the top of a large organisation is not one hot task.
     """
-    _, walked = _chains(spark, folder, with_chain=True)
+    _, walked = _chains(spark, folder, for_reports=True)
     ok = walked.where(F.col("root").isNotNull())
     above = ok.select(F.explode(F.slice("chain", 2, 1 << 30)).alias("manager"))
     direct = ok.where(F.size("chain") >= 2).select(F.element_at("chain", 2).alias("manager"))
@@ -273,10 +282,10 @@ def reporting_span(spark: SparkSession, folder: str) -> DataFrame:
 REPORTING_SPAN_SQL = (
     _CHAIN_SQL
     + """,
-good AS (SELECT employee_id, seen FROM ends WHERE NOT looped),
-pairs AS (SELECT employee_id, unnest(seen[2:]) AS manager FROM good),
-direct AS (SELECT seen[2] AS manager, count(*) AS direct_reports FROM good WHERE len(seen) >= 2
-           GROUP BY 1)
+loops AS (SELECT employee_id FROM walk WHERE levels > 0 AND cur = employee_id),
+pairs AS (SELECT employee_id, cur AS manager, levels FROM walk
+          WHERE levels > 0 AND employee_id NOT IN (FROM loops) AND cur NOT IN (FROM loops)),
+direct AS (SELECT manager, count(*) AS direct_reports FROM pairs WHERE levels = 1 GROUP BY 1)
 SELECT d.manager AS employee_id, d.direct_reports, t.total_reports
 FROM direct d JOIN (SELECT manager, count(*) AS total_reports FROM pairs GROUP BY 1) t USING (manager)
 """

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ferry.functions.text import cents, code_upper, exact_sum, from_cents, month_start
+from ferry.functions.text import beyond_cents, cents, code_upper, exact_sum, month_start
 from ferry.operators.columns import copy_column, rename_columns, set_constants
 from ferry.operators.dedup import dedup_by_key, distinct_rows
 from ferry.operators.filters import filter_equals
@@ -238,10 +238,16 @@ def running_balance_per_employee(spark: SparkSession, folder: str) -> DataFrame:
     (paid_at, payment_id) order. Each payee's rows are split by day, so a payee
     with a large share of all payments still spreads over many tasks."""
     cur = current_payments(payments(spark, folder)).where(F.col("employee_id").isNotNull())
-    cur = cur.select("payment_id", "employee_id", "paid_at", "amount", cents("amount").alias("__cents"))
-    return running_total(
-        cur, "employee_id", ["paid_at", "payment_id"], "__cents", F.to_date("paid_at"), out="__run"
-    ).select("payment_id", "employee_id", "paid_at", "amount", from_cents("__run").alias("running_total"))
+    amount = F.struct(cents("amount").alias("cents"), beyond_cents("amount").alias("beyond"))
+    cur = cur.select("payment_id", "employee_id", "paid_at", "amount", amount.alias("__parts")).select(
+        "*", "__parts.*"
+    )
+    total = running_total(
+        cur, "employee_id", ["paid_at", "payment_id"], ["cents", "beyond"], F.to_date("paid_at"), ["__c", "__b"]
+    )
+    return total.select(
+        "payment_id", "employee_id", "paid_at", "amount", (F.col("__c") / 100.0 + F.col("__b")).alias("running_total")
+    )
 
 
 RUNNING_BALANCE_PER_EMPLOYEE_SQL = f"""
@@ -322,13 +328,12 @@ def duplicate_payment_report(spark: SparkSession, folder: str) -> DataFrame:
     """Payment ids loaded more than once: rows, distinct whole rows, distinct
     amounts and the first and last load time.
 
-    Whole rows are counted once per distinct value first (a map-side
-    pre-aggregation collapses re-sent copies), then the narrow per-id summary is
-    shuffled by payment_id.
+    One shuffle by payment_id serves both steps: counting the copies of each
+    distinct row, and summing up the rows of each id.
     """
-    rows = payments(spark, folder).groupBy(*PAYMENT_COLUMNS).agg(F.count(F.lit(1)).alias("__copies"))
+    rows = payments(spark, folder).repartition("payment_id").groupBy(*PAYMENT_COLUMNS)
     return (
-        rows.groupBy("payment_id")
+        rows.agg(F.count(F.lit(1)).alias("__copies")).groupBy("payment_id")
         .agg(
             F.sum("__copies").alias("n_rows"),
             F.count(F.lit(1)).alias("n_versions"),

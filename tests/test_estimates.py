@@ -67,6 +67,18 @@ def test_heavy_payees_bounds(spark, folder):
         assert abs(est - exact[e]) <= 0.001 * n
 
 
+def test_sample_does_not_depend_on_file_splits(spark, folder):
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    samples = []
+    try:
+        for size in ("64m", "256k"):
+            spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+            samples.append(sorted(map(str, payments.stratified_payment_sample(spark, folder).collect())))
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert samples[0] == samples[1] and samples[0]
+
+
 def test_stratified_sample_bounds_and_repeatable(spark, folder):
     a = payments.stratified_payment_sample(spark, folder)
     b = payments.stratified_payment_sample(spark, folder)

@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ferry import operators as ops
+from ferry.functions.text import exact_sum
 from ferry.operators.hierarchy import walk_to_root
 from ferry.operators.ordered import max_before, previous_in_order, running_total
 from ferry.operators.profile import null_profile
@@ -213,6 +214,34 @@ def test_walk_to_root_matches_brute_force(spark, self_root):
     assert got == _walk_brute(parents, self_root)
 
 
+def test_walk_ends_above_nodes_that_hang_below_a_cycle(spark):
+    # made-up tree: 1 and 2 manage each other, 3 is below them, 4 and 5 below 3; 7 is its own parent
+    parents = [(1, 2), (2, 1), (3, 2), (4, 3), (5, 4), (6, None), (7, 7), (8, 7)]
+    parents += [(i, i - 1 if i > 100 else 5) for i in range(100, 400)]
+    df = spark.createDataFrame(parents, "id long, parent long")
+    got = {r.node: (r.root, r.chain) for r in walk_to_root(df, "id", "parent", stop_at_cycles=True).collect()}
+    assert len(got) == len(parents)
+    assert [got[i] for i in (1, 2, 7)] == [(None, None)] * 3
+    assert got[5] == (3, [5, 4, 3]) and got[6] == (6, [6]) and got[8] == (8, [8])
+    assert got[399][0] == 3 and len(got[399][1]) == 303
+    assert {r.node: r.root for r in walk_to_root(df, "id", "parent").collect()}[5] is None
+
+
+def test_exact_sum_keeps_what_is_no_whole_cent(spark):
+    rows = [("a", 0.004)] * 3 + [("b", 0.1)] * 10 + [("c", 1.0), ("c", float("nan")), ("d", None), ("e", 3e15), ("e", 0.25)]
+    df = spark.createDataFrame(rows, "k string, v double")
+    got = {r.k: r.s for r in df.groupBy("k").agg(exact_sum("v").alias("s")).collect()}
+    assert math.isclose(got["a"], 0.012) and got["b"] == 1.0 and math.isnan(got["c"])
+    assert got["d"] is None and got["e"] == 3e15 + 0.25
+
+
+def test_join_refuses_names_that_differ_in_case_only(spark):
+    one, two = spark.createDataFrame([(1, "a")], "id int, name string"), spark.createDataFrame([(1, "b")], "ID int, Name string")
+    with pytest.raises(ValueError):
+        ops.join_all([one, two], "id")
+    assert ops.join_all([one, two.withColumnRenamed("Name", "other")], "id").count() == 1
+
+
 def _ordered_frame(spark, n=600):
     rnd = random.Random(3)
     base = dt.datetime(2024, 1, 1)
