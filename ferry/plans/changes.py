@@ -92,7 +92,13 @@ def snapshot_state(emps: DataFrame) -> DataFrame:
     )
 
 
-def apply_changes(state: DataFrame, changes: DataFrame, after_change_id: int | None = None) -> DataFrame:
+def last_changes(changes: DataFrame) -> DataFrame:
+    """Each employee's last insert, update or delete, change_id deciding; operations
+    compare case-insensitively and others are ignored."""
+    return latest_per_key(unique_changes(changes.where(F.upper("op").isin("I", "U", "D"))), "employee_id", "change_id")
+
+
+def apply_changes(state: DataFrame, changes: DataFrame) -> DataFrame:
     """Apply changes in ascending change_id to a current-employee table.
 
     Operations compare case-insensitively: I and U write the after-image
@@ -100,12 +106,8 @@ def apply_changes(state: DataFrame, changes: DataFrame, after_change_id: int | N
     ignored, as is a change_id delivered twice. Only an employee's last change
     decides its final row, so the merge is one aggregation of the changes and
     one full outer join with the state, whatever the number of changes.
-    Changes at or below ``after_change_id`` were applied before and are skipped.
     """
-    ch = changes.where(F.upper("op").isin("I", "U", "D"))
-    if after_change_id is not None:
-        ch = ch.where(F.col("change_id") > F.lit(after_change_id))
-    last = latest_per_key(unique_changes(ch), "employee_id", "change_id").select(
+    last = last_changes(changes).select(
         "employee_id",
         F.upper("op").alias("__op"),
         F.col("change_id").alias("__cid"),

@@ -3,13 +3,9 @@ per department under a watermark."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState
 
 from ferry.operators.dedup import first_per_key
 from ferry.streaming.epochs import commit_epoch, last_commit, read_epochs, write_epoch
@@ -37,47 +33,6 @@ def ingest(stream: DataFrame, target: str, checkpoint: str) -> None:
     q.awaitTermination()
 
 
-def _first_arrival_fn(order_col: str):
-    def first_arrival(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.exists:
-            return
-        parts = list(batches)
-        rows = parts[0] if len(parts) == 1 else pd.concat(parts, ignore_index=True)
-        if rows.empty:
-            return
-        state.update((True,))
-        yield rows if len(rows) == 1 else rows.iloc[[int(rows[order_col].to_numpy().argmin())]]
-
-    return first_arrival
-
-
-def first_arrivals(stream: DataFrame, key: str, order_col: str) -> DataFrame:
-    """Pass on each key's first arrival only: within a micro-batch the row with
-    the smallest ``order_col``, and nothing once the key has been seen. Seen keys
-    live in the streaming state store, partitioned by key and checkpointed with
-    the query, so a restart never lets a key through twice. Each key costs one
-    Python call per micro-batch it appears in; for streams with very many keys
-    per micro-batch :class:`FirstArrivalDedup` is cheaper."""
-    state_schema = T.StructType([T.StructField("seen", T.BooleanType())])
-    return stream.groupBy(key).applyInPandasWithState(
-        _first_arrival_fn(order_col), stream.schema, state_schema, "append", "NoTimeout"
-    )
-
-
-def dedup_to_table(stream: DataFrame, key: str, order_col: str, target: str, checkpoint: str) -> None:
-    """Append each key's first arrival to a Parquet table, exactly once."""
-    q = (
-        first_arrivals(stream, key, order_col)
-        .writeStream.format("parquet")
-        .option("path", target)
-        .option("checkpointLocation", checkpoint)
-        .outputMode("append")
-        .trigger(availableNow=True)
-        .start()
-    )
-    q.awaitTermination()
-
-
 class FirstArrivalDedup:
     """Pass on each key's first arrival, micro-batch by micro-batch.
 
@@ -86,30 +41,32 @@ class FirstArrivalDedup:
     by an anti-join with the seen-key table. Each micro-batch writes its passed
     rows and its newly seen keys to ``epoch=<id>`` folders and then a commit
     marker, so a replay after a restart rewrites exactly the same output and
-    never lets a key through twice. Only the key column of the seen table is
-    read, and the join runs on executors.
+    never lets a key through twice. Seen keys are filed by ranges of
+    ``keys_per_range`` whole numbers, and a micro-batch reads only the ranges that
+    it brings keys of, not the whole history.
     """
 
-    def __init__(self, root: str, key: str = "payment_id", order_col: str = "loaded_at"):
-        self.root, self.key, self.order_col = root, key, order_col
+    def __init__(
+        self, root: str, key: str = "payment_id", order_col: str = "loaded_at", keys_per_range: int = 1 << 20
+    ):
+        self.root, self.key, self.order_col, self.keys_per_range = root, key, order_col, keys_per_range
 
     def __call__(self, micro: DataFrame, epoch_id: int) -> None:
         spark = micro.sparkSession
         prev_epoch, _ = last_commit(spark, self.root, epoch_id, _SEEN_COMMIT)
         first = first_per_key(micro, self.key, self.order_col)
+        id_range = F.floor(F.col(self.key) / self.keys_per_range).alias("id_range")
         if prev_epoch is not None:
+            ranges = [row.id_range for row in micro.select(id_range).distinct().collect()]
             seen = (
                 spark.read.parquet(f"{self.root}/seen")
-                .where(F.col("epoch") <= F.lit(prev_epoch))
+                .where((F.col("epoch") <= F.lit(prev_epoch)) & F.col("id_range").isin(ranges))
                 .select(self.key)
             )
             first = first.join(seen, self.key, "left_anti")
-        first = first.persist()
-        try:
-            write_epoch(first, self.root, "passed", epoch_id)
-            write_epoch(first.select(self.key), self.root, "seen", epoch_id)
-        finally:
-            first.unpersist()
+        write_epoch(first, self.root, "passed", epoch_id)
+        passed = spark.read.schema(micro.schema).parquet(f"{self.root}/passed/epoch={epoch_id}")
+        write_epoch(passed.select(self.key, id_range), self.root, "seen", epoch_id, ["id_range"])
         commit_epoch(spark, self.root, epoch_id, {"done": True}, _SEEN_COMMIT)
 
     def passed(self, spark: SparkSession, schema: T.StructType) -> DataFrame:

@@ -52,19 +52,24 @@ def test_ingest_resumes_exactly_once(spark, scratch):
     assert spark.read.parquet(target).count() == 9
 
 
-def test_dedup_keeps_first_arrival(spark, scratch):
-    landing = os.path.join(scratch, "landing")
-    # payment 1 is corrected later in the same batch; payment 2 re-arrives next batch
-    b1 = [_pay(1, 1, 0, amount=5.0, load_hours=1), _pay(1, 1, 0, amount=6.0, load_hours=5), _pay(2, 1, 0, amount=7.0)]
-    b2 = [_pay(2, 2, 0, amount=8.0), _pay(3, 2, 1, amount=9.0)]
-    _deliver(spark, landing, b1, PAYMENTS_SCHEMA, "b1")
-    stream = lambda: pay_streams.payment_stream(spark, landing, PAYMENTS_SCHEMA, files_per_trigger=1)
-    target, cp = os.path.join(scratch, "t"), os.path.join(scratch, "cp")
-    pay_streams.dedup_to_table(stream(), "payment_id", "loaded_at", target, cp)
-    _deliver(spark, landing, b2, PAYMENTS_SCHEMA, "b2")
-    pay_streams.dedup_to_table(stream(), "payment_id", "loaded_at", target, cp)
-    got = {r.payment_id: r.amount for r in spark.read.parquet(target).collect()}
-    assert got == {1: 5.0, 2: 7.0, 3: 9.0}
+def test_daily_totals_survive_restart_and_replay(spark, scratch):
+    rows = [_pay(b * 10 + j, b, b - 1 + j * 0.3, amount=float(j), dept=j % 2) for b in range(1, 9) for j in range(4)]
+    landing, root, cp = (os.path.join(scratch, n) for n in ("landing", "state", "cp"))
+    stream = lambda: pay_streams.payment_stream(spark, landing, PAYMENTS_SCHEMA, files_per_trigger=2)
+    job = pay_streams.DailyDepartmentTotals(root)
+
+    def run():
+        query = stream().writeStream.foreachBatch(job).option("checkpointLocation", cp)
+        query.trigger(availableNow=True).start().awaitTermination()
+
+    for delivery in (range(1, 5), range(5, 9)):  # the stream stops in between
+        for b in delivery:
+            _deliver(spark, landing, [r for r in rows if r[8] == b], PAYMENTS_SCHEMA, f"b{b}")
+        run()
+    job(spark.createDataFrame([r for r in rows if r[8] in (7, 8)], PAYMENTS_SCHEMA), 3)  # the last one again
+    job.finish(spark)
+    got = {(r.department_id, r.day): (r.n_payments, r.total_amount) for r in job.result(spark).collect()}
+    assert got == _daily_brute(rows)
 
 
 def _daily_brute(rows, delay_days=3):
@@ -119,6 +124,12 @@ def test_change_merge_replay_is_idempotent(spark, scratch):
     job = change_streams.ChangeMerge(root)
     job(spark.createDataFrame(batch2, schema), 1)
     assert sorted(tuple(r) for r in job.current(spark).collect()) == got
+    # A full version in between leaves the result as it is.
+    compacting = change_streams.ChangeMerge(root + "_full", compact_every=1)
+    compacting.start(initial)
+    for epoch, batch in enumerate((batch1, batch2, batch2)):
+        compacting(spark.createDataFrame(batch, schema), epoch)
+    assert sorted(tuple(r) for r in compacting.current(spark).collect()) == got
     whole = apply_changes(initial, spark.createDataFrame(batch1 + batch2, schema))
     assert sorted(tuple(r) for r in whole.collect()) == got
 
@@ -154,6 +165,12 @@ def test_expense_file_stream_matches_batch_parse(spark, scratch):
     assert loaded[1].note == 'said "ok", fine' and loaded[4].approved_by == "boss"
     bad = {(r.file_name, r.line_no) for r in job.quarantine(spark).collect()}
     assert bad == {("a/exp_1.csv", 4), ("a/exp_2.csv", 2), ("a/exp_2.csv", 4)}
+    # A restart finds nothing new, and a replayed micro-batch replaces its own output.
+    expenses = sorted(job.expenses(spark).collect())
+    again = expense_streams.ingest_expense_files(stream, os.path.join(scratch, "tables"), os.path.join(scratch, "cp"))
+    first = [(name, text.encode()) for name, text in sorted(files.items())[:1]]
+    again(spark.createDataFrame(first, "file_name string, content binary"), 0)
+    assert sorted(again.expenses(spark).collect()) == expenses
 
 
 def test_seen_table_dedup_keeps_first_arrival_and_replays(spark, scratch):
