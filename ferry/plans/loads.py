@@ -7,6 +7,7 @@ returns its target read back, which is what a reader of the target would see.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 
@@ -34,6 +35,9 @@ from ferry.sources.jdbc import read_jdbc_mapped, read_jdbc_query, read_jdbc_tabl
 from ferry.sources.parquet import table_path
 
 
+logger = logging.getLogger(__name__)
+
+
 def write_and_read_back(spark: SparkSession, df: DataFrame, label: str) -> DataFrame:
     """Overwrite a fresh table folder named for ``label`` with ``df`` and return the
     table read back."""
@@ -123,7 +127,9 @@ def run_jobs(spark: SparkSession, jobs: Sequence[Job]) -> DataFrame:
     for seq, job in enumerate(jobs, start=1):
         try:
             written = job.run(spark, **job.params).count()
-        except Exception:
+        except Exception as error:
+            # The type only: messages can hold connection strings.
+            logger.error("job %s failed with %s", job.name, type(error).__name__)
             report.append((seq, job.name, "failed", None))
             break
         report.append((seq, job.name, "succeeded", written))
@@ -152,11 +158,13 @@ SELECT 2, 'masked_employee_copy', 'succeeded', (SELECT count(*) FROM employees)
 _RUN_SCHEMA = T.StructType([T.StructField("start_batch", T.LongType()), T.StructField("batch_id", T.LongType())])
 
 
-def _committed_runs(spark: SparkSession, commits: str) -> list:
-    """Committed runs as (start_batch, last batch) rows, one per run: a small list."""
+def committed_batches(spark: SparkSession, target_path: str) -> DataFrame:
+    """(start_batch, batch_id) of every committed batch: the run that loaded it, named
+    by its first batch, and the batch."""
+    commits = f"{target_path}/_commits"
     if not path_exists(spark, commits):
-        return []
-    return spark.read.schema(_RUN_SCHEMA).parquet(commits).orderBy("start_batch").collect()
+        return spark.createDataFrame([], _RUN_SCHEMA)
+    return spark.read.schema(_RUN_SCHEMA).parquet(commits)
 
 
 def incremental_run_path(target_path: str, start_batch: int) -> str:
@@ -174,16 +182,14 @@ def incremental_load(
     """Append the batches above the target's highest committed batch, in order;
     return how many batches this run committed.
 
-    A run writes its batches to one folder named by its first batch, in
-    overwrite mode, and then records (first batch, last batch) in
+    A run is the unit of restart. It writes its batches to one folder named by its
+    first batch, in overwrite mode, and then records each of them in one file of
     ``<target>/_commits``. The first pending batch follows from the committed
     record alone, so a run that stopped before recording left a folder of the
     same name, which the next run replaces: a batch is never doubled. Readers see
     only recorded runs (:func:`read_incremental`).
     """
-    commits = f"{target_path}/_commits"
-    runs = _committed_runs(spark, commits)
-    done = max((r["batch_id"] for r in runs), default=None)
+    done = committed_batches(spark, target_path).agg(F.max("batch_id")).first()[0]
     pending = source if done is None else source.where(F.col(batch_col) > F.lit(done))
     ids = pending.select(batch_col).distinct()
     if max_batches is not None:
@@ -197,8 +203,9 @@ def incremental_load(
             return 0
     rows = pending.where(F.col(batch_col) <= F.lit(upto))
     write_table(rows, incremental_run_path(target_path, start), "overwrite")
-    record = spark.createDataFrame([(int(start), int(upto))], _RUN_SCHEMA)
-    write_table(record, commits, "append")
+    loaded = ids.where(F.col(batch_col) <= F.lit(upto))
+    record = loaded.select(F.lit(int(start)).alias("start_batch"), F.col(batch_col).cast("long").alias("batch_id"))
+    write_table(record.coalesce(1), f"{target_path}/_commits", "append")
     return n
 
 
@@ -207,11 +214,12 @@ def read_incremental(
 ) -> DataFrame:
     """The rows of the recorded runs of an incremental target, columns in
     ``schema`` order."""
-    runs = _committed_runs(spark, f"{target_path}/_commits")
-    if not runs:
+    if not path_exists(spark, f"{target_path}/data"):
         return spark.createDataFrame([], schema)
-    paths = [incremental_run_path(target_path, r["start_batch"]) for r in runs]
-    return spark.read.schema(schema).parquet(*paths).select(*schema.fieldNames())
+    with_run = T.StructType([*schema.fields, T.StructField("from", T.LongType())])
+    runs = committed_batches(spark, target_path).select(F.col("start_batch").alias("from")).distinct()
+    rows = spark.read.schema(with_run).parquet(f"{target_path}/data")
+    return rows.join(runs, "from", "left_semi").select(*schema.fieldNames())
 
 
 def incremental_batch_load(spark: SparkSession, folder: str, batches_per_run: int = 512) -> DataFrame:
@@ -229,12 +237,31 @@ INCREMENTAL_BATCH_LOAD_SQL = "SELECT * FROM payments"
 # --- merges keyed by payment_id ------------------------------------------------------
 
 
-def _versions(spark: SparkSession, target_path: str):
-    commits = f"{target_path}/_versions"
-    if not path_exists(spark, commits):
-        return None, None
-    row = spark.read.parquet(commits).orderBy(F.col("version").desc()).first()
-    return row["version"], row["batch_id"]
+_MERGE_SCHEMA = T.StructType(
+    [T.StructField(n, T.LongType()) for n in ("version", "batch_id", "id_range")]
+)
+
+#: Keys of one range of a merged target; a run rewrites only the ranges it touches.
+KEYS_PER_RANGE = 1 << 20
+
+
+def merge_commits(spark: SparkSession, target_path: str) -> DataFrame:
+    """(version, batch_id, id_range): for each run the ranges that it rewrote and the
+    last batch merged by then."""
+    path = f"{target_path}/_versions"
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], _MERGE_SCHEMA)
+    return spark.read.schema(_MERGE_SCHEMA).parquet(path)
+
+
+def read_merged(spark: SparkSession, target_path: str, schema: T.StructType) -> DataFrame:
+    """The rows of a merged target: each key range in its latest committed version."""
+    if not path_exists(spark, f"{target_path}/data"):
+        return spark.createDataFrame([], schema)
+    latest = merge_commits(spark, target_path).groupBy("id_range").agg(F.max("version").alias("version"))
+    parts = T.StructType([*schema.fields, _MERGE_SCHEMA["version"], _MERGE_SCHEMA["id_range"]])
+    rows = spark.read.schema(parts).parquet(f"{target_path}/data")
+    return rows.join(latest, ["version", "id_range"], "left_semi").select(*schema.fieldNames())
 
 
 def merge_batches(
@@ -246,17 +273,20 @@ def merge_batches(
     batch_col: str = "batch_id",
     max_batches: int | None = None,
     replay_from: int | None = None,
+    keys_per_range: int = KEYS_PER_RANGE,
 ) -> int:
     """Upsert the batches after the last merged one into a keyed target.
 
     Per key the row with the greatest ``order_col`` wins, whether it is already in
     the target or arrives now, which is the result of applying the batches one by
     one in order; because that rule is idempotent, applying a batch again
-    (``replay_from``) changes nothing. Each run writes a new version folder and
-    then records (version, last batch) in ``<target>/_versions``; an interrupted
-    run leaves the previous version current. Returns the number of batches merged.
+    (``replay_from``) changes nothing. The target is laid out by ranges of the key.
+    Each run writes the ranges that its rows fall into as a new version and then
+    records them in ``<target>/_versions``; an interrupted run leaves the previous
+    versions current. Superseded versions stay until the table's owner removes them.
+    Returns the number of batches merged.
     """
-    version, done = _versions(spark, target_path)
+    version, done = merge_commits(spark, target_path).agg(F.max("version"), F.max("batch_id")).first()
     start = done if replay_from is None else replay_from - 1
     pending = source if start is None else source.where(F.col(batch_col) > F.lit(start))
     ids = pending.select(batch_col).distinct()
@@ -269,28 +299,19 @@ def merge_batches(
         upto, n = ids.select(F.max(batch_col), F.count(F.lit(1))).first()
         if upto is None:
             return 0
-    incoming = pending.where(F.col(batch_col) <= F.lit(upto))
-    if version is not None:
-        incoming = spark.read.parquet(f"{target_path}/v={version}").unionByName(incoming)
-    merged = latest_per_key(incoming, key, order_col)
+    id_range = F.floor(F.col(key) / keys_per_range).alias("id_range")
+    incoming = pending.where(F.col(batch_col) <= F.lit(upto)).select("*", id_range)
+    touched = incoming.select("id_range").distinct()
+    held = read_merged(spark, target_path, source.schema).select("*", id_range).join(touched, "id_range", "left_semi")
+    merged = latest_per_key(held.select(*incoming.columns).unionByName(incoming), key, order_col)
     new_version = 0 if version is None else version + 1
-    write_table(merged, f"{target_path}/v={new_version}", "overwrite")
+    write_table(merged, f"{target_path}/data/version={new_version}", "overwrite", partition_by=["id_range"])
     last = upto if done is None else max(int(done), int(upto))
-    record = spark.createDataFrame(
-        [(new_version, last)],
-        T.StructType([T.StructField("version", T.LongType()), T.StructField("batch_id", T.LongType())]),
-    )
-    write_table(record, f"{target_path}/_versions", "append")
+    record = touched.select(F.lit(new_version).alias("version"), F.lit(last).alias("batch_id"), "id_range")
+    write_table(record.select(*[F.col(c).cast("long") for c in record.columns]).coalesce(1), f"{target_path}/_versions", "append")
     return n
 
 
-def read_merged(spark: SparkSession, target_path: str) -> DataFrame:
-    version, _ = _versions(spark, target_path)
-    if version is None:
-        raise ValueError("the target has no merged version yet")
-    return spark.read.parquet(f"{target_path}/v={version}")
-
-
 def merge_payment_batches(spark: SparkSession, folder: str, batches_per_run: int = 512) -> DataFrame:
     """Merge payments into a target keyed by payment_id, batches in ascending
     order in runs of ``batches_per_run``; return the final target."""
@@ -298,7 +319,7 @@ def merge_payment_batches(spark: SparkSession, folder: str, batches_per_run: int
     src = payments(spark, folder)
     while merge_batches(spark, src, target, max_batches=batches_per_run):
         pass
-    return read_merged(spark, target).select(*PAYMENT_COLUMNS)
+    return read_merged(spark, target, PAYMENTS_SCHEMA)
 
 
 MERGE_PAYMENT_BATCHES_SQL = """
@@ -364,28 +385,22 @@ def route_not_null(
     spark: SparkSession,
     df: DataFrame,
     required: Sequence[str],
-    target_path: str,
-    quarantine_path: str,
-) -> tuple[DataFrame, dict[str, int]]:
+    path: str,
+) -> tuple[DataFrame, DataFrame]:
     """Send rows missing any ``required`` value to a quarantine table and the rest
-    to the target table. Returns both tables read back with a ``destination``
-    column, and the row count of each table."""
+    to the target table, in one pass.
+
+    The tables are the folders ``destination=target`` and ``destination=quarantine``
+    of ``<path>/tables``. Returns both read back with their ``destination``, and the
+    row count of each, which is also written to ``<path>/row_counts``."""
     missing = F.lit(False)
     for c in required:
         missing = missing | F.col(c).isNull()
-    tagged = df.withColumn("__bad", missing)
-    fan_out(
-        tagged,
-        [
-            lambda t: write_table(t.where(~F.col("__bad")).drop("__bad"), target_path, "overwrite"),
-            lambda t: write_table(t.where(F.col("__bad")).drop("__bad"), quarantine_path, "overwrite"),
-        ],
-    )
-    good = spark.read.parquet(target_path)
-    bad = spark.read.parquet(quarantine_path)
-    counts = {"target": good.count(), "quarantine": bad.count()}
-    out = union_all([good.withColumn("destination", F.lit("target")), bad.withColumn("destination", F.lit("quarantine"))])
-    return out, counts
+    routed = df.withColumn("destination", F.when(missing, "quarantine").otherwise("target"))
+    routed.write.mode("overwrite").partitionBy("destination").parquet(f"{path}/tables")
+    back = spark.read.schema(routed.schema).parquet(f"{path}/tables")
+    write_table(back.groupBy("destination").agg(F.count(F.lit(1)).alias("n_rows")), f"{path}/row_counts", "overwrite")
+    return back, spark.read.parquet(f"{path}/row_counts")
 
 
 def validate_payments_not_null(spark: SparkSession, folder: str) -> DataFrame:
@@ -395,8 +410,7 @@ def validate_payments_not_null(spark: SparkSession, folder: str) -> DataFrame:
         spark,
         payments(spark, folder),
         REQUIRED_PAYMENT_COLUMNS,
-        new_run_folder(spark, "payments_valid"),
-        new_run_folder(spark, "payments_quarantine"),
+        new_run_folder(spark, "payments_routed"),
     )
     return out
 

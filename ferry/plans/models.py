@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ferry.functions.text import code_upper, label_lower
+from ferry.plans.loads import write_and_read_back
 from ferry.plans.common import current_employees, current_payments, employees, payments
 
 _DAY_MICROS = 86_400_000_000
@@ -146,7 +147,8 @@ def score_payments(pays: DataFrame, emps: DataFrame, review_share: float = 0.01)
 
     amount_score is a robust z-score: the distance from the median amount of the
     payment's kind and currency in units of 1.4826 x the median absolute
-    deviation (approximate quantiles, merged across tasks), capped at 10. Flags:
+    deviation (approximate quantiles, merged across tasks), on a logarithmic scale
+    so that it keeps rising without drowning the other signals. Flags:
     paid on a weekend, paid between 22:00 and 06:00, loaded more than two days
     after payment, payee unknown, payee's current status terminated, charged to a
     department other than the payee's, and the same payee paid the same amount
@@ -156,15 +158,19 @@ def score_payments(pays: DataFrame, emps: DataFrame, review_share: float = 0.01)
     """
     cur = current_payments(pays).withColumn("__cur", code_upper("currency"))
     med = cur.groupBy("kind", "__cur").agg(F.percentile_approx("amount", 0.5, 10000).alias("__med"))
-    with_med = cur.join(med, ["kind", "__cur"], "left")
+    med = med.select(F.struct("kind", "__cur").alias("__of"), "__med")
+    cur = cur.withColumn("__of", F.struct("kind", "__cur"))
+    with_med = cur.join(med, "__of", "left")
     mad = (
-        with_med.select("kind", "__cur", F.abs(F.col("amount") - F.col("__med")).alias("__dev"))
-        .groupBy("kind", "__cur")
+        with_med.select("__of", F.abs(F.col("amount") - F.col("__med")).alias("__dev"))
+        .groupBy("__of")
         .agg(F.percentile_approx("__dev", 0.5, 10000).alias("__mad"))
     )
     spread = F.greatest(F.lit(1.4826) * F.col("__mad"), F.lit(0.01))
     distance = F.abs(F.col("amount") - F.col("__med")) / spread
-    amount_score = F.when(distance.isNotNull(), F.least(distance, F.lit(10.0)))
+    # Small enough, once its size is known, to be sent to every task.
+    typical = write_and_read_back(pays.sparkSession, med.join(mad, "__of"), "typical_amounts")
+    amount_score = F.log1p(distance)
     home = current_employees(emps).select(
         F.col("employee_id").alias("__emp"),
         F.col("department_id").alias("__home_dept"),
@@ -180,7 +186,7 @@ def score_payments(pays: DataFrame, emps: DataFrame, review_share: float = 0.01)
     hour = F.hour("paid_at")
     delay = F.timestamp_diff("MICROSECOND", F.col("paid_at"), F.col("loaded_at"))
     scored = (
-        with_med.join(mad, ["kind", "__cur"], "left")
+        cur.join(typical, "__of", "left")
         .join(home, F.col("employee_id") == F.col("__emp"), "left")
         .withColumn("__day", day)
         .join(repeats, ["employee_id", "amount", "__day"], "left")
@@ -206,6 +212,7 @@ def score_payments(pays: DataFrame, emps: DataFrame, review_share: float = 0.01)
     for flag in [k for k in w if k != "amount"]:
         score = score + F.col(flag).cast("double") * w[flag]
     scored = scored.withColumn("score", score)
+    scored = write_and_read_back(pays.sparkSession, scored, "payment_scores")
     cut = scored.select(F.percentile_approx("score", 1 - review_share, 10000)).scalar()
     return scored.withColumn("flagged", (F.col("score") > 0) & (F.col("score") >= cut))
 

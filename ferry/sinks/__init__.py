@@ -4,6 +4,6 @@ folder behind (JDBC writes commit per partition; see :mod:`ferry.sinks.jdbc`).""
 
 from ferry.sinks.csv import write_csv
 from ferry.sinks.jdbc import write_jdbc
-from ferry.sinks.tables import fan_out, refuse_same_location, same_location, write_table
+from ferry.sinks.tables import TableSink, fan_out, refuse_same_location, same_location, write_table
 
-__all__ = ["fan_out", "refuse_same_location", "same_location", "write_csv", "write_jdbc", "write_table"]
+__all__ = ["TableSink", "fan_out", "refuse_same_location", "same_location", "write_csv", "write_jdbc", "write_table"]

@@ -4,21 +4,28 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 TABLE_MODES = ("append", "overwrite", "ignore", "error", "errorifexists")
 
 
 def _normal(path: str) -> str:
-    p = path[len("file:") :] if path.startswith("file:") else path
-    return os.path.normpath(p).rstrip("/")
+    """The full address of a path: with a session, as its file systems understand it."""
+    spark = SparkSession.getActiveSession()
+    if spark is None:
+        return os.path.normpath(path.removeprefix("file:"))
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    system = hadoop.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return system.makeQualified(hadoop).toString().rstrip("/")
 
 
 def same_location(a: str, b: str) -> bool:
-    """Whether two table paths name the same folder."""
-    return _normal(a) == _normal(b)
+    """Whether two table paths name the same folder, or one lies inside the other."""
+    one, two = _normal(a) + "/", _normal(b) + "/"
+    return one.startswith(two) or two.startswith(one)
 
 
 def refuse_same_location(source: str, target: str) -> None:
@@ -28,6 +35,26 @@ def refuse_same_location(source: str, target: str) -> None:
         raise ValueError(f"target {target!r} is the job's own source")
 
 
+@dataclass(frozen=True)
+class TableSink:
+    """A Parquet table folder as the sink of a job."""
+
+    path: str
+    mode: str = "error"
+
+    def __call__(self, df: DataFrame) -> None:
+        write_table(df, self.path, self.mode)
+
+
+def refuse_own_source(tables: Sequence[DataFrame], sinks: Sequence[Callable[[DataFrame], None]]) -> None:
+    """Raise when a table sink would overwrite files that one of ``tables`` reads."""
+    targets = [s.path for s in sinks if isinstance(s, TableSink) and s.mode == "overwrite"]
+    folders = {os.path.dirname(f) for t in tables for f in t.inputFiles()} if targets else ()
+    for target in targets:
+        for folder in folders:
+            refuse_same_location(folder, target)
+
+
 def write_table(
     df: DataFrame,
     path: str,

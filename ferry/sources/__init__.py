@@ -5,7 +5,7 @@ from ferry.sources.jdbc import (
     read_jdbc_mapped,
     read_jdbc_query,
     read_jdbc_table,
-    with_range_partitions,
+    range_options,
 )
 from ferry.sources.parquet import read_table, table_path
 
@@ -18,5 +18,5 @@ __all__ = [
     "read_jdbc_table",
     "read_table",
     "table_path",
-    "with_range_partitions",
+    "range_options",
 ]

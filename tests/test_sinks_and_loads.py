@@ -13,8 +13,11 @@ from pyspark.sql.utils import AnalysisException
 
 from ferry.plans import loads
 from ferry.plans.common import PAYMENTS_SCHEMA
-from ferry.sinks import fan_out, refuse_same_location, write_csv, write_jdbc, write_table
+from ferry.plans.shapes import run_job
+from ferry.sinks import TableSink, fan_out, refuse_same_location, write_csv, write_jdbc, write_table
+from ferry.sinks.jdbc import same_table
 from ferry.sources import read_csv_exact, read_jdbc_mapped, read_jdbc_query, read_jdbc_table
+from ferry.sources.jdbc import jdbc_options
 
 AWKWARD = [(1, ""), (2, None), (3, " p "), (4, "a\nb"), (5, 'q"r,s'), (6, "b\\c"), (7, "\\N-like \t tab é")]
 
@@ -74,7 +77,60 @@ def test_jdbc_round_trip_and_modes(spark):
 def test_refuse_same_location():
     with pytest.raises(ValueError):
         refuse_same_location("/data/t/", "file:/data/t")
+    for source, target in (("/data/t", "/data"), ("/data", "/data/t/u"), ("file:///data/./t", "/data//t")):
+        with pytest.raises(ValueError):
+            refuse_same_location(source, target)
     refuse_same_location("/data/t", "/data/u")
+    refuse_same_location("/data/t", "/data/t2")
+
+
+def test_same_database_table():
+    url = "jdbc:postgresql://db:5432/hr"
+    assert same_table(url, "payments", f"{url}?user=x", "public.Payments")
+    assert same_table(url, '"public"."payments"', f"{url}/", "public.payments")
+    assert not same_table(url, "archive.payments", url, "public.payments")
+    assert not same_table(url, "payments", "jdbc:postgresql://db:5432/test", "payments")
+
+
+def test_jdbc_range_bounds_of_every_type():
+    def bounds(lower, upper, **more):
+        return jdbc_options("jdbc:x", {"partitionColumn": "c", "lowerBound": lower, "upperBound": upper, "numPartitions": 4, **more})
+
+    assert bounds(1, 9)["lowerBound"] == "1"
+    assert bounds(dt.date(2024, 1, 2), dt.date(2024, 3, 1))["lowerBound"] == "2024-01-02"
+    assert bounds(dt.datetime(2024, 1, 2, 3, 4), dt.datetime(2025, 1, 1))["lowerBound"] == "2024-01-02 03:04:00"
+    assert bounds("2024-01-02", "2024-02-01", fetchsize=5)["fetchsize"] == "5"
+    assert int(jdbc_options("jdbc:x", {})["fetchsize"]) > 0
+    with pytest.raises(ValueError):
+        bounds(dt.date(2024, 3, 1), dt.date(2024, 1, 2))
+    with pytest.raises(ValueError):
+        bounds(1, None)
+
+
+def test_run_job_refuses_to_overwrite_its_source(spark, scratch):
+    source = os.path.join(scratch, "in", "t")
+    write_table(spark.range(5), source)
+    for target in (source, os.path.join(scratch, "in")):
+        with pytest.raises(ValueError):
+            run_job([spark.read.parquet(source)], sinks=[TableSink(target, "overwrite")])
+    run_job([spark.read.parquet(source)], sinks=[TableSink(os.path.join(scratch, "out"), "overwrite")])
+    assert spark.read.parquet(source).count() == spark.read.parquet(os.path.join(scratch, "out")).count() == 5
+
+
+def test_exact_csv_keeps_texts_that_look_like_null(spark, scratch):
+    # made-up texts around the marker that stands for NULL
+    texts = [None, "", "\\N", "\\\\N", "\\\\\\N", "N", "x\\N", "\\N\n", '"\\N"']
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    write_csv(df, os.path.join(scratch, "c"))
+    back = read_csv_exact(spark, os.path.join(scratch, "c"), df.schema)
+    assert [r.t for r in back.orderBy("i").collect()] == texts
+
+
+def test_routing_reports_row_counts(spark, scratch):
+    df = spark.createDataFrame([(1, None), (2, 5), (None, 6), (2, 5)], "a int, b int")
+    routed, counts = loads.route_not_null(spark, df, ["a", "b"], scratch + "/r")
+    assert {r.destination: r.n_rows for r in counts.collect()} == {"target": 2, "quarantine": 2}
+    assert sorted(map(str, routed.where("destination = 'target'").drop("destination").collect())) == ["Row(a=2, b=5)"] * 2
 
 
 def test_copy_refuses_own_source(spark, scratch):
@@ -119,6 +175,7 @@ def test_incremental_load_redo_after_stop(spark, scratch):
         pass
     assert loads.incremental_load(spark, src, target) == 0
     back = loads.read_incremental(spark, target, PAYMENTS_SCHEMA)
+    assert sorted(r.batch_id for r in loads.committed_batches(spark, target).collect()) == list(range(1, 11))
     assert back.columns == src.columns
     assert sorted(back.collect()) == sorted(src.collect())
 
@@ -128,14 +185,26 @@ def test_merge_batches_replay_is_noop(spark, scratch):
     target = os.path.join(scratch, "merge")
     while loads.merge_batches(spark, src, target, max_batches=4):
         pass
-    first = sorted(loads.read_merged(spark, target).collect())
+    first = sorted(loads.read_merged(spark, target, PAYMENTS_SCHEMA).collect())
     assert len(first) == 50
     assert loads.merge_batches(spark, src, target, replay_from=2, max_batches=6) == 6
-    assert sorted(loads.read_merged(spark, target).collect()) == first
+    assert sorted(loads.read_merged(spark, target, PAYMENTS_SCHEMA).collect()) == first
     by_id = {r.payment_id: r for r in first}
     assert by_id[src.collect()[7].payment_id].amount == 99.0
 
 
+def test_merge_rewrites_only_touched_ranges(spark, scratch):
+    src = _payment_rows(spark)  # ids 100 to 1004, ten for each batch
+    target = os.path.join(scratch, "ranges")
+    while loads.merge_batches(spark, src, target, max_batches=2, keys_per_range=200):
+        pass
+    ranges = {}
+    for r in loads.merge_commits(spark, target).collect():
+        ranges.setdefault(r.version, set()).add(r.id_range)
+    assert ranges[0] == {0, 1} and ranges[4] == {4, 5}
+    assert loads.read_merged(spark, target, PAYMENTS_SCHEMA).count() == 50
+
+
 def test_run_jobs_stops_at_first_failure(spark):
     def ok(spark):
         return spark.range(3)
