@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -13,7 +13,7 @@ from ferry.operators import columns as col_ops
 from ferry.operators import filters as row_ops
 from ferry.operators.grouping import group_aggregate, group_having
 from ferry.operators.hierarchy import walk_to_root
-from ferry.plans.common import CURRENT_EMPLOYEES_CTE, current_employees, departments, employees
+from ferry.plans.common import CURRENT_EMPLOYEES_CTE, EMPLOYEE_COLUMNS, current_employees, departments, employees
 
 # --- column and row cleaning --------------------------------------------------
 
@@ -461,3 +461,63 @@ FROM p LEFT JOIN h ON p.employee_id = h.employee_id AND h.valid_from <= p.paid_a
                   AND (h.valid_to IS NULL OR p.paid_at < h.valid_to)
 WHERE p.kind = 'salary'
 """
+
+# --- state at two points in time -------------------------------------------------
+
+
+def state_diff(emps: DataFrame, old: dt.datetime, new: dt.datetime) -> DataFrame:
+    """Who was added to the employee table between two times, and which columns
+    changed for the others.
+
+    The state at a time is each employee's version with the greatest updated_at
+    before it. Two NULLs are equal, as are two NaNs. Both states come from one
+    aggregation of the versions.
+    """
+    values = [c for c in emps.columns if c not in ("employee_id", "updated_at")]
+
+    def state(time: dt.datetime) -> Column:
+        version = F.struct("updated_at", *values)
+        return F.max(F.when(F.col("updated_at") < F.lit(time).cast("timestamp_ntz"), version))
+
+    states = emps.groupBy("employee_id").agg(state(old).alias("old"), state(new).alias("new"))
+    differing = F.filter(
+        F.array(*[F.when(~F.col(f"old.{c}").eqNullSafe(F.col(f"new.{c}")), F.lit(c)) for c in values]),
+        lambda name: name.isNotNull(),
+    )
+    added = F.col("old").isNull()
+    return (
+        states.where("new is not null")
+        .select(
+            "employee_id",
+            F.when(added, "added").otherwise("changed").alias("change"),
+            F.when(~added, differing).alias("changed_columns"),
+        )
+        .where(F.col("changed_columns").isNull() | (F.size("changed_columns") > 0))
+    )
+
+
+def employee_state_diff(
+    spark: SparkSession,
+    folder: str,
+    old: dt.datetime = dt.datetime(2024, 7, 1),
+    new: dt.datetime = dt.datetime(2025, 1, 1),
+) -> DataFrame:
+    """The employee table of 1 July 2024 against that of 1 January 2025."""
+    return state_diff(employees(spark, folder), old, new)
+
+
+_STATE_VALUES = [c for c in EMPLOYEE_COLUMNS if c not in ("employee_id", "updated_at")]
+
+EMPLOYEE_STATE_DIFF_SQL = f"""
+WITH o AS (SELECT * FROM employees WHERE updated_at < TIMESTAMP '2024-07-01'
+           QUALIFY row_number() OVER (PARTITION BY employee_id ORDER BY updated_at DESC) = 1),
+n AS (SELECT * FROM employees WHERE updated_at < TIMESTAMP '2025-01-01'
+      QUALIFY row_number() OVER (PARTITION BY employee_id ORDER BY updated_at DESC) = 1),
+d AS (SELECT n.employee_id, o.employee_id IS NULL AS added,
+             list_filter([{", ".join(f"CASE WHEN o.{c} IS DISTINCT FROM n.{c} THEN '{c}' END" for c in _STATE_VALUES)}],
+                         lambda c: c IS NOT NULL) AS cols
+      FROM n LEFT JOIN o USING (employee_id))
+SELECT employee_id, CASE WHEN added THEN 'added' ELSE 'changed' END AS change,
+       CASE WHEN NOT added THEN cols END AS changed_columns
+FROM d WHERE added OR len(cols) > 0
+"""

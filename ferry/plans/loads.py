@@ -8,13 +8,15 @@ returns its target read back, which is what a reader of the target would see.
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Sequence
+import secrets
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ferry.functions.pseudonyms import pseudonym
 from ferry.operators.columns import null_columns
 from ferry.operators.dedup import latest_per_key
 from ferry.operators.filters import filter_equals
@@ -24,11 +26,12 @@ from ferry.plans.common import (
     EMPLOYEES_SCHEMA,
     PAYMENT_COLUMNS,
     PAYMENTS_SCHEMA,
+    employees,
     payments,
 )
 from ferry.session import new_run_folder, path_exists
 from ferry.sinks.csv import write_csv
-from ferry.sinks.jdbc import write_jdbc
+from ferry.sinks.jdbc import refuse_same_table, write_jdbc
 from ferry.sinks.tables import fan_out, refuse_same_location, write_table
 from ferry.sources.csv import read_csv_exact
 from ferry.sources.jdbc import read_jdbc_mapped, read_jdbc_query, read_jdbc_table
@@ -94,6 +97,37 @@ SELECT employee_id, first_name, last_name, email, department_id, manager_id, sal
 FROM employees
 """
 
+#: Columns with personal text in the tables that hold people.
+PERSONAL_TEXT = ("first_name", "last_name", "email", "description")
+
+
+def pseudonymised_copies(
+    spark: SparkSession, folder: str, target_path: str, key: bytes
+) -> tuple[DataFrame, DataFrame]:
+    """Copy payments and employees for a test system: ids of people become pseudonyms
+    that are the same in both copies, and personal text is blanked.
+
+    The copies go to ``<target>/payments`` and ``<target>/employees`` and are returned
+    as read back.
+    """
+    pays = null_columns(payments(spark, folder), ["description"])
+    pays = pays.withColumn("employee_id", pseudonym("employee_id", key)).withColumnRenamed("employee_id", "payee")
+    staff = null_columns(employees(spark, folder), PERSONAL_TEXT)
+    staff = staff.withColumns({c: pseudonym(c, key) for c in ("employee_id", "manager_id")})
+    copies = []
+    for name, copy in (("payments", pays), ("employees", staff)):
+        write_table(copy, f"{target_path}/{name}", "overwrite")
+        copies.append(spark.read.schema(copy.schema).parquet(f"{target_path}/{name}"))
+    return copies[0], copies[1]
+
+
+def pseudonymised_copy(spark: SparkSession, folder: str, key: bytes | None = None) -> DataFrame:
+    """The payments copy for a test system; without a ``key``, a new one is drawn and
+    thrown away, so nobody can undo the pseudonyms."""
+    target = new_run_folder(spark, "pseudonymised")
+    return pseudonymised_copies(spark, folder, target, key or secrets.token_bytes(32))[0]
+
+
 # --- job sequences ------------------------------------------------------------------
 
 
@@ -527,6 +561,49 @@ def partitioned_extract(
 PARTITIONED_PAYMENT_EXTRACT_SQL = "SELECT payment_id, amount FROM payments"
 
 
+def copy_database_table(
+    spark: SparkSession,
+    source: tuple[str, str],
+    target_url: str,
+    plain: str,
+    masked: str,
+    mask: Sequence[str] = ("description",),
+    options: Mapping[str, object] | None = None,
+    **ranges: object,
+) -> DataFrame:
+    """Copy a database table into two tables of a target database, replacing them: one
+    unchanged, one with the ``mask`` columns blanked.
+
+    ``source`` is (url, table name). It is read once, in parallel ranges given by
+    ``partitionColumn``, ``lowerBound``, ``upperBound`` and ``numPartitions``, which
+    filter nothing. ``options`` go to every connection. A target that is the source is
+    refused before anything is read. Returns both targets read back, named in ``target``.
+    """
+    for table_name in (plain, masked):
+        refuse_same_table(*source, target_url, table_name)
+    options = {"preferTimestampNTZ": "true", **(options or {})}
+    rows = read_jdbc_table(spark, *source, **options, **ranges)
+    fan_out(
+        rows,
+        [
+            lambda df: write_jdbc(df, target_url, plain, "overwrite", **options),
+            lambda df: write_jdbc(null_columns(df, mask), target_url, masked, "overwrite", **options),
+        ],
+    )
+    back = [
+        read_jdbc_table(spark, target_url, name, **options).select(F.lit(label).alias("target"), "*")
+        for label, name in (("plain", plain), ("masked", masked))
+    ]
+    return union_all([_conform(df, T.StructType([df.schema["target"], *rows.schema.fields])) for df in back])
+
+
+DATABASE_COPY_SQL = """
+SELECT 'plain' AS target, * FROM payments
+UNION ALL
+SELECT 'masked', * REPLACE (CAST(NULL AS VARCHAR) AS description) FROM payments
+"""
+
+
 def import_csv_to_jdbc(
     spark: SparkSession, csv_path: str, schema: T.StructType, url: str, table_name: str, **options: object
 ) -> DataFrame:

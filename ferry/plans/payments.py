@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ferry.functions.text import beyond_cents, cents, code_upper, exact_sum, month_start
@@ -488,3 +488,55 @@ SELECT batch_id, count(*) AS n_rows, count(DISTINCT payment_id) AS n_payment_ids
        min(paid_at) AS min_paid_at, max(paid_at) AS max_paid_at
 FROM payments GROUP BY batch_id
 """
+
+# --- restated months --------------------------------------------------------------
+
+
+def month_restatement(pays: DataFrame, closing_days: int = 5) -> DataFrame:
+    """Per department and month of payment: the total known when the month was
+    closed, the total known now, and how many payments came or changed since.
+
+    A month closes ``closing_days`` days after it ends. At any time a payment counts
+    with the row of its payment_id that was loaded last by then.
+    """
+    rows = pays.select("payment_id", "department_id", "amount", "paid_at", "loaded_at")
+    rows = rows.dropDuplicates(["payment_id", "loaded_at"])
+    month = month_start("paid_at")
+    close = F.date_add(F.add_months(month, 1), closing_days).cast("timestamp_ntz")
+    later = F.lead("loaded_at").over(Window.partitionBy("payment_id").orderBy("loaded_at"))
+    seen = rows.select("department_id", "amount", "loaded_at", month.alias("month"), close.alias("close"), later.alias("later"))
+    in_time = F.col("loaded_at") < F.col("close")
+    closed = in_time & (F.col("later").isNull() | (F.col("later") >= F.col("close")))
+    current = F.col("later").isNull()
+    return (
+        seen.where(closed | current)
+        .groupBy("department_id", "month")
+        .agg(
+            F.coalesce(exact_sum(F.when(closed, F.col("amount"))), F.lit(0.0)).alias("closed_total"),
+            F.coalesce(exact_sum(F.when(current, F.col("amount"))), F.lit(0.0)).alias("current_total"),
+            F.count_if(current & ~in_time).alias("n_restated"),
+        )
+    )
+
+
+def month_close_restatement(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly department totals as closed and as known now."""
+    return month_restatement(payments(spark, folder))
+
+
+MONTH_CLOSE_RESTATEMENT_SQL = """
+WITH r AS (SELECT DISTINCT payment_id, department_id, amount, paid_at, loaded_at,
+                  CAST(date_trunc('month', paid_at) AS DATE) AS month,
+                  date_trunc('month', paid_at) + INTERVAL 1 MONTH + INTERVAL 5 DAY AS close
+           FROM payments),
+f AS (SELECT *, loaded_at < close AND NOT EXISTS (
+                    SELECT 1 FROM r s WHERE s.payment_id = r.payment_id
+                                        AND s.loaded_at > r.loaded_at AND s.loaded_at < r.close) AS closed,
+             loaded_at = max(loaded_at) OVER (PARTITION BY payment_id) AS current
+      FROM r)
+SELECT department_id, month,
+       coalesce(CAST(sum(CAST(amount AS DECIMAL(18,2))) FILTER (WHERE closed) AS DOUBLE), 0.0) AS closed_total,
+       coalesce(CAST(sum(CAST(amount AS DECIMAL(18,2))) FILTER (WHERE current) AS DOUBLE), 0.0) AS current_total,
+       count(*) FILTER (WHERE current AND loaded_at >= close) AS n_restated
+FROM f WHERE closed OR current GROUP BY ALL
+"""

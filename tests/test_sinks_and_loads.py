@@ -12,12 +12,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from ferry.plans import loads
-from ferry.plans.common import PAYMENTS_SCHEMA
+from ferry.plans.common import PAYMENTS_SCHEMA, employees, payments
 from ferry.plans.shapes import run_job
 from ferry.sinks import TableSink, fan_out, refuse_same_location, write_csv, write_jdbc, write_table
 from ferry.sinks.jdbc import same_table
 from ferry.sources import read_csv_exact, read_jdbc_mapped, read_jdbc_query, read_jdbc_table
-from ferry.sources.jdbc import jdbc_options
+from ferry.sources.jdbc import jdbc_options, timestamp_slices
 
 AWKWARD = [(1, ""), (2, None), (3, " p "), (4, "a\nb"), (5, 'q"r,s'), (6, "b\\c"), (7, "\\N-like \t tab é")]
 
@@ -101,6 +101,9 @@ def test_jdbc_range_bounds_of_every_type():
     assert bounds(dt.datetime(2024, 1, 2, 3, 4), dt.datetime(2025, 1, 1))["lowerBound"] == "2024-01-02 03:04:00"
     assert bounds("2024-01-02", "2024-02-01", fetchsize=5)["fetchsize"] == "5"
     assert int(jdbc_options("jdbc:x", {})["fetchsize"]) > 0
+    slices = timestamp_slices("c", dt.datetime(2024, 1, 1), dt.datetime(2024, 1, 5), 4)
+    assert len(slices) == 4 and slices[0] == "c < {ts '2024-01-02 00:00:00.000000'} OR c IS NULL"
+    assert slices[-1] == "c >= {ts '2024-01-04 00:00:00.000000'}"
     with pytest.raises(ValueError):
         bounds(dt.date(2024, 3, 1), dt.date(2024, 1, 2))
     with pytest.raises(ValueError):
@@ -240,3 +243,16 @@ def test_partitioned_export_prunes_to_one_pair(spark, scratch):
     want = src.where((F.col("paid_month") == "2024-01") & (F.col("department_id") == 1))
     assert one.count() == want.count()
     assert back.where(F.col("department_id").isNull()).count() == 2
+
+
+def test_pseudonyms_are_consistent_and_need_the_key(spark, odd, scratch):
+    pays, staff = loads.pseudonymised_copies(spark, odd, f"{scratch}/a", b"made-up key")
+    source_pays, source_staff = payments(spark, odd), employees(spark, odd)
+    assert pays.columns == [c.replace("employee_id", "payee") for c in source_pays.columns]
+    joined = pays.join(staff, pays["payee"] == staff["employee_id"]).count()
+    assert joined == source_pays.join(source_staff, "employee_id").count() > 0
+    counts = pays.agg(F.count_distinct("payee"), F.count("payee"), F.count("description")).first()
+    assert counts[:2] == source_pays.agg(F.count_distinct("employee_id"), F.count("employee_id")).first()[:] and counts[2] == 0
+    first = lambda key, name: sorted(
+        str(r.payee) for r in loads.pseudonymised_copies(spark, odd, f"{scratch}/{name}", key)[0].collect())
+    assert first(b"made-up key", "b") == sorted(str(r.payee) for r in pays.collect()) != first(b"another", "c")
