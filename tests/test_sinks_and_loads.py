@@ -17,6 +17,7 @@ from ferry.plans.shapes import run_job
 from ferry.sinks import TableSink, fan_out, refuse_same_location, write_csv, write_jdbc, write_table
 from ferry.sinks.jdbc import same_table
 from ferry.sources import read_csv_exact, read_jdbc_mapped, read_jdbc_query, read_jdbc_table
+from ferry.sources.csv import read_csv_by_header
 from ferry.sources.jdbc import jdbc_options, timestamp_slices
 
 AWKWARD = [(1, ""), (2, None), (3, " p "), (4, "a\nb"), (5, 'q"r,s'), (6, "b\\c"), (7, "\\N-like \t tab é")]
@@ -256,3 +257,20 @@ def test_pseudonyms_are_consistent_and_need_the_key(spark, odd, scratch):
     first = lambda key, name: sorted(
         str(r.payee) for r in loads.pseudonymised_copies(spark, odd, f"{scratch}/{name}", key)[0].collect())
     assert first(b"made-up key", "b") == sorted(str(r.payee) for r in pays.collect()) != first(b"another", "c")
+
+
+def test_files_with_different_headers_keep_all_columns(spark, scratch):
+    # made-up expense files: a byte-order mark, another column order, an extra column
+    files = {
+        "a/1.csv": "id,amount\n1,2.5\n2,3\n",
+        "a/2.csv": "\ufeffid,amount\r\n3,4\r\n",
+        "b/3.csv": "amount,approved_by,id\nn/a,boss,4\n",
+    }
+    for name, text in files.items():
+        os.makedirs(os.path.dirname(f"{scratch}/{name}"), exist_ok=True)
+        with open(f"{scratch}/{name}", "w", encoding="utf-8", newline="") as file:
+            file.write(text)
+    found = read_csv_by_header(spark, scratch, recursiveFileLookup="true", pathGlobFilter="*.csv")
+    rows = sorted((int(r.id), r.amount, r.approved_by, r.source_file[-7:]) for r in found.collect())
+    assert [r[2] for r in rows] == [None, None, None, "boss"]
+    assert rows[3] == (4, "n/a", "boss", "b/3.csv") and [r[0] for r in rows] == [1, 2, 3, 4]
