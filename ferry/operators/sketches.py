@@ -6,12 +6,10 @@ task before anything is shuffled.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 
 def approx_distinct_by(df: DataFrame, keys: Sequence[str], col: str, rsd: float = 0.01) -> DataFrame:
@@ -45,54 +43,25 @@ def approx_quantiles_by(
     return agg.select(*keys, "n_values", *[F.col("__q")[i].alias(n) for i, n in enumerate(names)])
 
 
-def _misra_gries(counters: int):
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts = None
-        for pdf in batches:
-            vc = pdf["item"].value_counts()
-            counts = vc if counts is None else counts.add(vc, fill_value=0)
-            if len(counts) > 4 * counters:
-                counts = _shrink(counts, counters)
-        if counts is not None and len(counts):
-            counts = _shrink(counts, counters)
-            yield pd.DataFrame({"item": counts.index.to_numpy(), "est": counts.to_numpy().astype("int64")})
+#: Values a heavy-hitter sketch follows at a time. Its estimates are off by less than
+#: four rows in as many, here 0.02 % of all rows.
+ITEMS_TRACKED = 20_000
 
-    return summarise
 
-
-def _shrink(counts: pd.Series, counters: int) -> pd.Series:
-    """Keep at most ``counters`` items, lowering every count by the
-    (counters+1)-th largest: each estimate then undercounts by at most
-    n / (counters + 1), n being the rows seen."""
-    if len(counts) <= counters:
-        return counts
-    ordered = counts.sort_values(ascending=False)
-    cut = ordered.iloc[counters]
-    kept = ordered.iloc[:counters] - cut
-    return kept[kept > 0]
-
-
-def heavy_hitters(df: DataFrame, col: str, min_share: float, counters: int = 2000) -> DataFrame:
+def heavy_hitters(df: DataFrame, col: str, min_share: float) -> DataFrame:
     """Values of ``col`` that occur in at least ``min_share`` of all rows, with
-    estimated counts.
+    estimated counts (``est``).
 
-    Each task keeps a Misra-Gries summary of ``counters`` items (Arrow batches
-    through ``mapInPandas``); summaries are added up per item by a shuffle of at
-    most ``counters`` rows per task. Every estimate undercounts by at most
-    N / (counters + 1), N being all rows (NULLs included, never reported), so
-    reporting ``est >= (min_share - 1 / (counters + 1)) * N`` keeps every value at
-    ``min_share`` and drops every value below ``min_share - 1 / (counters + 1)``.
+    One pass with Spark's frequent-items sketch, merged across tasks. Rows with NULL
+    count as rows but are never reported. Values a little below ``min_share`` may
+    appear too, by no more than the sketch's error.
     """
-    item_type = df.schema[col].dataType
-    schema = T.StructType([T.StructField("item", item_type), T.StructField("est", T.LongType())])
-    n = df.select(F.count(F.lit(1))).scalar()
-    summaries = df.select(F.col(col).alias("item")).where(F.col("item").isNotNull()).mapInPandas(
-        _misra_gries(counters), schema
-    )
-    slack = 1.0 / (counters + 1)
-    return (
-        summaries.groupBy("item")
-        .agg(F.sum("est").alias("est"))
-        .where(F.col("est") >= F.lit(min_share - slack) * n)
-        .select(F.col("item").alias(col), "est")
+    slack = 4 / ITEMS_TRACKED
+    most = int(1 / (min_share - 2 * slack)) + 1  # no more values can have that share
+    found = df.agg(
+        F.count(F.lit(1)).alias("n"),
+        F.expr(f"approx_top_k(`{col}`, {most + 1}, {ITEMS_TRACKED})").alias("top"),
+    ).select("n", F.explode("top").alias("item"))
+    return found.where((F.col("item.count") >= (min_share - slack) * F.col("n")) & F.col("item.item").isNotNull()).select(
+        F.col("item.item").alias(col), F.col("item.count").cast("long").alias("est")
     )
