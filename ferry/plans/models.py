@@ -6,31 +6,43 @@ partitioned rows, and anomaly statistics are merged partial aggregates.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.feature import Imputer, OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ferry.functions.text import code_upper, label_lower
-from ferry.plans.loads import write_and_read_back
 from ferry.plans.common import current_employees, current_payments, employees, payments
+from ferry.plans.loads import write_and_read_back
+from ferry.sources.parquet import read_table
 
 _DAY_MICROS = 86_400_000_000
 
 
 def salary_features(emps: DataFrame) -> DataFrame:
-    """Model inputs per current employee: department and normalised status as
-    categories (missing ones as their own category), tenure in years at the
-    version's update time, and ``label`` -- the salary when it is a number."""
-    cur = current_employees(emps)
-    tenure = F.months_between(F.to_date("updated_at"), F.col("hired_on")) / F.lit(12.0)
+    """Model inputs per current employee, with the tenure at the version's update."""
+    return _features(current_employees(emps), "employee_id", F.to_date("updated_at"))
+
+
+def staff_features(staff: DataFrame, extracted_on: dt.date) -> DataFrame:
+    """Model inputs per person of a staff register, with the tenure on the day of the
+    extract. Repeated rows count once."""
+    return _features(staff.distinct(), "staff_id", F.lit(extracted_on))
+
+
+def _features(people: DataFrame, id_col: str, on: Column) -> DataFrame:
+    """Department and normalised status as categories (missing ones as their own
+    category), tenure in years, and ``label`` -- the salary when it is a number."""
+    tenure = F.months_between(on, F.col("hired_on")) / F.lit(12.0)
     usable = F.col("salary").isNotNull() & ~F.isnan("salary")
-    return cur.select(
-        "employee_id",
+    return people.select(
+        id_col,
         "department_id",
         "status",
         F.coalesce(F.col("department_id").cast("string"), F.lit("none")).alias("dept_cat"),
@@ -90,11 +102,11 @@ def fit_salary_model(features: DataFrame, seed: int = 11) -> PipelineModel:
 
 
 def impute_salaries(features: DataFrame, model: PipelineModel) -> DataFrame:
-    """Every employee with the model's prediction and the salary to load: the
+    """Every person with the model's prediction and the salary to load: the
     known salary where usable, else the prediction."""
     scored = model.transform(features)
     return scored.select(
-        "employee_id",
+        features.columns[0],
         "department_id",
         "status",
         "tenure_years",
@@ -112,6 +124,17 @@ def salary_imputation(spark: SparkSession, folder: str) -> DataFrame:
     return impute_salaries(features, fit_salary_model(features))
 
 
+#: The day on which the subsidiary's staff register was extracted.
+STAFF_EXTRACTED_ON = dt.date(2025, 12, 31)
+
+
+def staff_salary_imputation(spark: SparkSession, folder: str) -> DataFrame:
+    """The subsidiary's staff with missing or NaN salaries filled by a model of its own
+    pay scales, ready to be merged into one payroll."""
+    features = staff_features(read_table(spark, folder, "subsidiary_staff"), STAFF_EXTRACTED_ON)
+    return impute_salaries(features, fit_salary_model(features))
+
+
 def holdout_rmse(features: DataFrame, fraction: float = 0.2, seed: int = 7) -> tuple[float, float]:
     """(model RMSE, RMSE of the training mean) on a held-out share of the rows
     with a usable salary."""

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from ferry.functions.csv_fields import csv_fields
 from ferry.plans import models, payments
 from ferry.plans.common import CURRENT_PAYMENTS_CTE
+from ferry.sources.parquet import read_table
 from tests.support import duck
 
 FOLDERS = ["sf001", "odd"]
@@ -149,6 +150,14 @@ def test_salary_model_beats_mean_on_learnable_rows(spark):
     assert filled.where("salary_filled IS NULL").count() == 0
 
 
+def test_staff_salaries_are_predicted_well(spark, sf001):
+    staff = read_table(spark, sf001, "subsidiary_staff")
+    features = models.staff_features(staff, models.STAFF_EXTRACTED_ON)
+    model_rmse, mean_rmse = models.holdout_rmse(features)
+    assert model_rmse < 0.5 * mean_rmse
+    assert features.count() == staff.select("staff_id").distinct().count()
+
+
 def test_salary_model_not_worse_than_mean_on_tables(spark, sf001):
     from ferry.plans.common import employees
 
