@@ -109,9 +109,9 @@ def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         items, texts = batch.column("item_words").to_pylist(), batch.column("words").to_pylist()
         coverage = [covered_tokens(item, text, SEED_WORDS) / len(item) for item, text in zip(items, texts)]
+        names = ["doc_id", "checksum", "item_id"]
         made = pa.RecordBatch.from_arrays(
-            [batch.column("doc_id"), batch.column("checksum"), batch.column("item_id"), pa.array(coverage, pa.float64())],
-            ["doc_id", "checksum", "item_id", "coverage"])
+            [*map(batch.column, names), pa.array(coverage, pa.float64())], [*names, "coverage"])
         yield made.filter(pa.array([share >= COVERAGE for share in coverage], pa.bool_()))
 
 

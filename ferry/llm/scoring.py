@@ -302,9 +302,10 @@ def score_texts(documents: DataFrame, held_out: Column, sizes: Sizes = Sizes())
     rows = documents.select(
         "doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), F.col("text").cast("binary"))
     name, buckets = f"chunks_{uuid4().hex}", min(100_000, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    cut = rows.mapInArrow(lambda batches: _cut_into_chunks(batches, sizes.chunk), _CHUNKS)
     (
-        rows.mapInArrow(lambda batches: _cut_into_chunks(batches, sizes.chunk), _CHUNKS).write.option("compression", "uncompressed")
-        .option("path", new_run_folder(spark, "chunks")).bucketBy(buckets, "chunk").saveAsTable(name)
+        cut.write.option("compression", "uncompressed").option("path", new_run_folder(spark, "chunks"))
+        .bucketBy(buckets, "chunk").saveAsTable(name)
     )
     chunks = spark.table(name)
     parts = max(1, ceil(chunks.count() * sizes.chunk / sizes.partition))
