@@ -24,7 +24,6 @@ from ferry.operators.joins import union_all
 from ferry.plans.common import (
     DEPARTMENTS_SCHEMA,
     EMPLOYEES_SCHEMA,
-    PAYMENT_COLUMNS,
     PAYMENTS_SCHEMA,
     employees,
     payments,
