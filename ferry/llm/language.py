@@ -17,7 +17,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ferry.llm.texts import documents_table, per_text
+from ferry.llm.texts import documents_table, per_text, stored
 
 #: Hashed trigrams fall into two to this power of dimensions.
 DIMENSION_BITS = 12
@@ -96,7 +96,8 @@ def fit_centroids(labelled: DataFrame) -> Centroids | None:
         .select("doc_id", "lang").withColumn("place", F.row_number().over(order))
         .where(F.col("place") <= EXAMPLES).select("doc_id", "lang").distinct()
     )
-    texts = labelled.select("doc_id", "text", "lang").join(chosen, ["doc_id", "lang"], "left_semi")
+    # Stored, so that its small size is known and the texts need not be shuffled.
+    texts = labelled.select("doc_id", "text", "lang").join(stored(chosen, "examples"), ["doc_id", "lang"], "left_semi")
 
     def count(rows: Iterator[tuple]) -> Iterator[tuple]:
         for doc_id, lang, raw in rows:
