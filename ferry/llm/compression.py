@@ -110,8 +110,9 @@ def keep_good_texts(documents: DataFrame) -> DataFrame:
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         packer = zstandard.ZstdCompressor(level=3)
         for batch in batches:
-            texts = batch.column(place).cast(pa.binary()).to_pylist()
-            yield batch.filter(pa.array([_judge(raw, packer)[6] for raw in texts], pa.bool_()))
+            texts = batch.column(place).cast(pa.binary())
+            yield batch.filter(pa.array([_judge(raw.as_py(), packer)[6] for raw in texts], pa.bool_()))
+        pa.default_memory_pool().release_unused()
 
     return documents.mapInArrow(keep, documents.schema)
 

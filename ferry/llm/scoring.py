@@ -24,7 +24,7 @@ from xxhash import xxh64_intdigest
 
 from ferry.llm.arrays import packed, unpacked
 from ferry.llm.katz import LARGEST, Words, backoff, discounted, discounts
-from ferry.llm.texts import documents_table, stored
+from ferry.llm.texts import batch_rows, documents_table, stored
 from ferry.session import new_run_folder
 
 
@@ -106,7 +106,7 @@ def _cut_into_chunks(batches: Iterator[pa.RecordBatch], most: int) -> Iterator[p
         return _table([row], _CHUNKS).to_batches()[0]
 
     for batch in batches:
-        for doc_id, out, raw in zip(*(column.to_pylist() for column in batch.columns)):
+        for doc_id, out, raw in batch_rows(batch):
             words = (raw or b"").lower().split()
             texts.append(np.append(np.fromiter(map(xxh64_intdigest, words), np.uint64, len(words)), END))
             doc_ids.append(doc_id)

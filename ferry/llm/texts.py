@@ -23,6 +23,11 @@ def documents_table(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/documents.parquet")
 
 
+def batch_rows(batch: pa.RecordBatch) -> Iterator[tuple]:
+    """The rows of a batch, one at a time: its texts are never all copied at once."""
+    return zip(*((value.as_py() for value in column) for column in batch.columns))
+
+
 def per_text(
     documents: DataFrame,
     schema: str,
@@ -39,12 +44,13 @@ def per_text(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = zip(*(column.to_pylist() for column in batch.columns))
-            made = list(zip(*compute(rows)))
+            made = list(zip(*compute(batch_rows(batch))))
             if made:
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(v, f.type) for v, f in zip(made, arrow)], schema=arrow
                 )
+        # The worker lives on for other tasks; what it no longer needs goes back.
+        pa.default_memory_pool().release_unused()
 
     picked = documents.select(*columns, F.col("text").cast("binary").alias("text"))
     return picked.mapInArrow(run, fields)

@@ -27,11 +27,12 @@ from ferry.session import new_run_folder
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 END_ID = 0
-#: Bytes of text for each file, and tokens after which a block ends.
-FILE_BYTES = 48 << 20
+#: Bytes of text for each file, which a task reads back whole, and tokens after which a
+#: block ends.
+FILE_BYTES = 16 << 20
 BLOCK_TOKENS = 1 << 16
 #: Pieces whose ids an encoder remembers, twice, and the longest of them.
-REMEMBERED = 150_000
+REMEMBERED = 100_000
 REMEMBERED_LENGTH = 20
 
 _LATIN = r"A-Za-z\xC0-\xD6\xD8-\xF6\xF8-\u024F"
@@ -120,6 +121,7 @@ def write_token_files(documents: DataFrame, tokenizer_file: str, path: str) -> N
 
         for block in write_blocks(encoded(), bits, BLOCK_TOKENS, TaskContext.get().partitionId()):
             yield pa.RecordBatch.from_pydict({"block": pa.array([block], pa.binary())})
+        pa.default_memory_pool().release_unused()
 
     blocks = ordered.mapInArrow(encode, "block binary")
     # Spark's text writer writes the bytes of a string unchanged, then the separator.
@@ -136,7 +138,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for content in batch.column("content"):
-                file = TokenFile(content.as_py())
+                file = TokenFile(np.frombuffer(content.as_buffer(), np.uint8))
                 for number in range(len(file.offsets)):
                     doc_ids, lengths, ids = file.block(number)
                     ends = np.cumsum(lengths)
