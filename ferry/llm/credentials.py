@@ -2,8 +2,9 @@
 
 Assignments to names such as ``password``, access keys and long hexadecimal runs
 are found by pattern. Their values are labelled examples, from which one automaton
-for each kind learns the format; every other credential-like run of characters is
-then scored by the automata, which finds keys that stand without a telling name.
+for each kind learns the format; every other credential-like run of characters, and the
+parts of it, are then scored by the automata, which finds keys that stand without a
+telling name.
 """
 
 from __future__ import annotations
@@ -32,7 +33,11 @@ LEARNED = "format"
 #: Text that must occur, in lower case, where a kind can match at all.
 _HINTS = {"assign": (b"password", b"passwd", b"secret", b"token", b"apikey", b"api_key")}
 #: Runs that may be secrets: long, with a letter and a digit.
-CANDIDATE = re.compile(rb"[A-Za-z0-9+/_.=-]{16,}")
+LEAST_LENGTH = 16
+CANDIDATE = re.compile(rb"[A-Za-z0-9+/_.=-]{%d,}" % LEAST_LENGTH)
+#: What lies between equals signs in a run, with the signs behind it: they may be padding.
+_ASSIGNED = re.compile(rb"([^=]+)=*")
+_PUNCTUATION = b"+/_.-"
 _DIGITS = re.compile(rb"[0-9]")
 _LETTERS = re.compile(rb"[A-Za-z]")
 _CONTINUATIONS = bytes(range(0x80, 0xC0))
@@ -61,14 +66,34 @@ def pattern_spans(raw: bytes) -> list[tuple[int, int, int, bytes]]:
     return sorted(found, key=lambda span: (span[0], span[2]))
 
 
+def run_parts(run: bytes) -> set[tuple[int, int]]:
+    """(start, end) of all that may be the secret in a run: the run itself and what lies
+    between its equals signs, each with and without padding and punctuation around it."""
+    parts = {(0, len(run))}
+    for match in _ASSIGNED.finditer(run):
+        start, value = match.start(), match[1]
+        parts |= {match.span(), match.span(1)}
+        for edge in (b".", _PUNCTUATION):
+            parts.add((start + len(value) - len(value.lstrip(edge)), start + len(value.rstrip(edge))))
+    return parts
+
+
 def candidate_spans(raw: bytes, taken: list[tuple]) -> list[tuple[int, int, bytes]]:
-    """(start, end, run) of possible secrets that touch none of the spans taken."""
-    return [
-        (match.start(), match.end(), match[0])
-        for match in CANDIDATE.finditer(raw)
-        if _DIGITS.search(match[0]) and _LETTERS.search(match[0])
-        and not any(start < match.end() and match.start() < end for start, end, *_ in taken)
-    ]
+    """(start, end, part) of possible secrets that touch none of the spans taken, in
+    order of start, longer ones first."""
+    found = []
+    for match in CANDIDATE.finditer(raw):
+        if not (_DIGITS.search(match[0]) and _LETTERS.search(match[0])):
+            continue
+        near = [span for span in taken if span[0] < match.end() and match.start() < span[1]]
+        for start, end in sorted(run_parts(match[0]), key=lambda part: (part[0], -part[1])):
+            part, a, b = match[0][start:end], match.start() + start, match.start() + end
+            if (
+                len(part) >= LEAST_LENGTH and _DIGITS.search(part) and _LETTERS.search(part)
+                and not any(span[0] < b and a < span[1] for span in near)
+            ):
+                found.append((a, b, part))
+    return found
 
 
 def code_points(raw: bytes, places: list[int]) -> dict[int, int]:
@@ -118,10 +143,20 @@ def learn_formats(examples: DataFrame) -> list[tuple[Automaton, float]]:
     return learned
 
 
+def fitting_parts(parts: list[dict], formats: list[tuple[Automaton, float]]) -> list[dict]:
+    """The parts that fit a format; of those that overlap, the first."""
+    found, end = [], 0
+    for part in parts:
+        if part["start"] >= end and any(a.score(part["secret"]) >= least for a, least in formats):
+            found.append(part)
+            end = part["end"]
+    return found
+
+
 def find_secrets(documents: DataFrame) -> DataFrame:
     """All secrets of every document: (doc_id, spans, added).
 
-    ``spans`` are the pattern matches and ``added`` the runs whose likelihood under
+    ``spans`` are the pattern matches and ``added`` the runs, or parts of runs, whose likelihood under
     a learned format is at least that of its own examples; both are arrays of
     (kind, start, end, secret) in code points, ends exclusive. Null and empty texts
     have none; repeated rows each return; without any pattern match nothing is
@@ -137,10 +172,7 @@ def find_secrets(documents: DataFrame) -> DataFrame:
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             doc_ids, spans, runs = batch.columns
-            added = [
-                [run for run in found if any(a.score(run["secret"]) >= least for a, least in formats)]
-                for found in runs.to_pylist()
-            ]
+            added = [fitting_parts(parts, formats) for parts in runs.to_pylist()]
             yield pa.RecordBatch.from_arrays([doc_ids, spans, pa.array(added, arrow[2].type)], schema=arrow)
 
     return scanned.mapInArrow(score, schema)

@@ -66,6 +66,18 @@ def test_every_base_span_is_found_and_bare_keys_are_added(spark, tmp_path):
     assert next(r for r in found if r.doc_id == 100)[1:4] == (1, 1, 2)
 
 
+def test_bare_keys_are_found_whatever_touches_them(spark):
+    rows = corpus()
+    key = next(r for r in rows if r[0] == 101)[1].split()[2]
+    around = [("AWS_ACCESS_KEY=", ""), ("", "."), ("export A1=", "..."), ("x=y=", "=-"), ("(_", "_)"), ("", "=" + key)]
+    rows += [(200 + i, f"é {before}{key}{after} end", None) for i, (before, after) in enumerate(around)]
+    found = {r.doc_id: r.added for r in find_secrets(spark.createDataFrame(rows, SCHEMA)).collect()}
+    for i, (before, after) in enumerate(around):
+        first = found[200 + i][0]
+        assert (first.start, first.end, first.secret) == (2 + len(before), 2 + len(before) + len(key), key)
+        assert len(found[200 + i]) == 1 + after.count(key)
+
+
 def test_no_examples_and_no_rows(spark):
     plain = spark.createDataFrame([(1, "nothing here but mail2.example-site.com", None)], SCHEMA)
     assert [tuple(r) for r in find_secrets(plain).collect()] == [(1, [], [])]
