@@ -1,10 +1,11 @@
 """URL filter: hand-written rules first, then path templates learned per host.
 
-The paths of a host form a tree. Level by level, segments that vary (numbers, or a
-parent with very many different children) become wildcards, and branches whose
-share of blocked pages does not differ from their siblings' by more than chance are
-merged. Every page then has a template, and a template is rejected when its
-labelled pages, smoothed, are hardly ever good ones.
+The paths of a host form a tree. Level by level, numbers become wildcards, and branches
+whose share of blocked pages does not differ from their siblings' by more than chance
+are merged. Branches that differ stay apart, and so do words without labelled pages:
+how many siblings a branch has never changes its verdict. Every page then has a
+template, and a template is rejected when its labelled pages, smoothed, are hardly ever
+good ones.
 """
 
 from __future__ import annotations
@@ -27,8 +28,6 @@ RULES = (
     ("block", "net/fr/"),
 )
 
-#: A parent with more different children has a wildcard instead.
-MOST_CHILDREN = 50
 #: Levels of the tree; all that lies deeper is one wildcard.
 LEVELS = 8
 #: Chance at which two equal shares would be told apart.
@@ -62,21 +61,33 @@ def matching_rule(rules: Sequence[tuple[str, str]], host: str = "host", path: st
     return F.array_max(F.array(*found))
 
 
+def _chance(count: Column, other: Column) -> Column:
+    """Largest difference by chance between two shares, taken of so many pages each."""
+    width = F.lit(sqrt(0.5 * log(2 / CONFIDENCE)))
+    return F.try_divide(width, F.sqrt(count)) + F.try_divide(width, F.sqrt(other))
+
+
 def _grow(tree: DataFrame, level: int) -> DataFrame:
     """Extend all templates by one generalised segment."""
     tree = tree.withColumn("next", F.get("segments", F.lit(level)))
     node = ["host", "template"]
     branches = tree.where("next is not null").groupBy(*node, "next").agg(
-        F.sum("allowed").alias("good"), F.sum("blocked").alias("bad"))
+        F.sum("allowed").alias("good"), F.sum("blocked").alias("bad"),
+        F.count("*").alias("paths"), F.count_if(F.col("allowed") + F.col("blocked") > 0).alias("known"))
     siblings = branches.groupBy(*node).agg(
-        F.count("*").alias("children"), F.sum("good").alias("all_good"), F.sum("bad").alias("all_bad"))
+        F.sum("good").alias("all_good"), F.sum("bad").alias("all_bad"),
+        F.sum("paths").alias("all_paths"), F.sum("known").alias("all_known"))
     labelled, all_labelled = F.col("good") + F.col("bad"), F.col("all_good") + F.col("all_bad")
-    bound = sqrt(0.5 * log(2 / CONFIDENCE)) * (1 / F.sqrt(labelled) + 1 / F.sqrt(all_labelled))
-    similar = F.when(labelled > 0, F.abs(F.col("bad") / labelled - F.col("all_bad") / all_labelled) <= bound)
+    difference = F.abs(F.try_divide("bad", labelled) - F.try_divide("all_bad", all_labelled))
+    differs = difference > _chance(labelled, all_labelled)
+    # Without labels, although too many of the paths beside it have some.
+    others = F.col("all_paths") - F.col("paths")
+    left_out = F.try_divide("all_known", others) > _chance(F.col("paths"), others)
     steps = branches.join(siblings, node).select(
         *node, "next",
-        F.when(F.col("next").rlike("[0-9]") | (F.col("children") > MOST_CHILDREN), "*")
-        .when(similar, "~").otherwise(F.col("next")).alias("step"))
+        F.when(F.when(labelled > 0, differs).otherwise(left_out), F.col("next"))
+        .when(F.col("next").rlike("[0-9]"), "*")
+        .when(labelled > 0, "~").otherwise(F.col("next")).alias("step"))
     return tree.join(steps, [*node, "next"], "left").select(
         "host", "path", "segments", "allowed", "blocked", F.concat_ws("/", "template", "step").alias("template"))
 

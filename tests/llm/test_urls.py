@@ -47,9 +47,10 @@ def test_varied_levels_become_wildcards(spark):
     found = {(r.host, r.path): r for r in path_templates(
         spark.createDataFrame(rows, "host string, path string, verdict string")).collect()}
     assert len(found) == len(rows)
-    # Over fifty different children: the first level is a wildcard that all of them share.
-    assert found["h.org", "/ads/999/view"].template == found["h.org", "/news/3/view"].template
-    assert found["h.org", "/ads/999/view"].purity == 0.5
+    # However many children the first level has, blocked and good branches stay apart.
+    assert found["h.org", "/ads/999/view"].template == found["h.org", "/ads/3/view"].template
+    assert found["h.org", "/ads/999/view"].purity < 0.1 < 0.9 < found["h.org", "/news/3/view"].purity
+    assert found["h.org", "/userab/home"].purity == 0.5
     assert found["other.org", "/ads/1/view"].purity == 0.5
     assert found["h.org", "/" + "a/" * 20].template.endswith("/**")
 
@@ -62,5 +63,26 @@ def test_blocked_branches_merge_and_good_ones_stay_apart(spark):
     assert found["/x/900"].purity < 0.1 < 0.9 < found["/good/900"].purity
 
 
+def test_verdicts_do_not_depend_on_the_number_of_siblings(spark):
+    words = [a + b for a in "ghijklmn" for b in "abcdefgh"]
+    urls = {
+        f"http://h{count}.net/{word}/{i}" for count in (50, 51, 64)
+        for word in ["es", "fr", "en", *words[: count - 3]] for i in range(5)
+    }
+    found = judge_urls(spark.createDataFrame([(i, url, "", None) for i, url in enumerate(urls)], SCHEMA)).collect()
+    assert len(found) == 5 * (50 + 51 + 64)
+    for row in found:
+        assert row.verdict == ("block" if row.path[:4] in ("/es/", "/fr/") else "allow"), row
+
+
+def test_numbers_with_many_paths_but_no_labels_stay_out_of_a_blocked_wildcard(spark):
+    branches = (("v1", "block", 40), ("v2", None, 60), ("v3", None, 1))
+    rows = [("h.org", f"/{name}/{i}", verdict) for name, verdict, count in branches for i in range(count)]
+    found = {r.path: r.purity for r in path_templates(
+        spark.createDataFrame(rows, "host string, path string, verdict string")).collect()}
+    assert found["/v1/0"] == found["/v3/0"] < 0.1
+    assert found["/v2/0"] == 0.5
+
+
 def test_no_rows(spark):
     assert judge_urls(spark.createDataFrame([], SCHEMA)).count() == 0
