@@ -28,8 +28,6 @@ RULES = (
     ("block", "net/fr/"),
 )
 
-#: Levels of the tree; all that lies deeper is one wildcard.
-LEVELS = 8
 #: Chance at which two equal shares would be told apart.
 CONFIDENCE = 0.05
 #: Least smoothed share of allowed pages: (allowed + 1) / (labelled + 2).
@@ -67,11 +65,20 @@ def _chance(count: Column, other: Column) -> Column:
     return F.try_divide(width, F.sqrt(count)) + F.try_divide(width, F.sqrt(other))
 
 
+def _generalised(segment: Column, labelled: Column) -> Column:
+    """What stands for a segment that does not differ from those beside it."""
+    return F.when(segment.rlike("[0-9]"), "*").when(labelled > 0, "~").otherwise(segment)
+
+
 def _grow(tree: DataFrame, level: int) -> DataFrame:
-    """Extend all templates by one generalised segment."""
+    """Extend all templates by one generalised segment, or by all that are left where a
+    path is alone: nothing beside it can differ. ``growing`` tells which go on.
+
+    All paths of ``tree`` have more than ``level`` segments.
+    """
     tree = tree.withColumn("next", F.get("segments", F.lit(level)))
     node = ["host", "template"]
-    branches = tree.where("next is not null").groupBy(*node, "next").agg(
+    branches = tree.groupBy(*node, "next").agg(
         F.sum("allowed").alias("good"), F.sum("blocked").alias("bad"),
         F.count("*").alias("paths"), F.count_if(F.col("allowed") + F.col("blocked") > 0).alias("known"))
     siblings = branches.groupBy(*node).agg(
@@ -84,12 +91,16 @@ def _grow(tree: DataFrame, level: int) -> DataFrame:
     others = F.col("all_paths") - F.col("paths")
     left_out = F.try_divide("all_known", others) > _chance(F.col("paths"), others)
     steps = branches.join(siblings, node).select(
-        *node, "next",
+        *node, "next", "all_paths",
         F.when(F.when(labelled > 0, differs).otherwise(left_out), F.col("next"))
-        .when(F.col("next").rlike("[0-9]"), "*")
-        .when(labelled > 0, "~").otherwise(F.col("next")).alias("step"))
-    return tree.join(steps, [*node, "next"], "left").select(
-        "host", "path", "segments", "allowed", "blocked", F.concat_ws("/", "template", "step").alias("template"))
+        .otherwise(_generalised(F.col("next"), labelled)).alias("step"))
+    alone, rest = F.col("all_paths") == 1, F.slice("segments", level + 1, F.size("segments"))
+    remaining = F.transform(rest, lambda s: _generalised(s, F.col("allowed") + F.col("blocked")))
+    return tree.join(steps, [*node, "next"]).select(
+        "host", "path", "segments", "allowed", "blocked",
+        F.concat_ws("/", "template", F.when(alone, F.array_join(remaining, "/")).otherwise(F.col("step")))
+        .alias("template"),
+        (~alone & (F.size("segments") > level + 1)).alias("growing"))
 
 
 def path_templates(labelled: DataFrame) -> DataFrame:
@@ -106,14 +117,14 @@ def path_templates(labelled: DataFrame) -> DataFrame:
     tree = stored(
         labelled.groupBy("host", "path").agg(count("allow").alias("allowed"), count("block").alias("blocked"))
         .withColumn("segments", F.filter(F.split("path", "/"), lambda s: s != ""))
-        .withColumn("template", F.lit("")),
+        .withColumn("template", F.lit("")).withColumn("growing", F.size("segments") > 0),
         "paths",
     )
-    depth = tree.agg(F.max(F.size("segments"))).first()[0] or 0
-    for level in range(min(depth, LEVELS)):
-        tree = stored(_grow(tree, level), "paths")
-    deeper = F.when(F.size("segments") > LEVELS, "**")
-    tree = tree.withColumn("template", F.concat_ws("/", "template", deeper))
+    grown, level = tree.where("not growing"), 0
+    while not (growing := tree.where("growing")).isEmpty():
+        tree = stored(_grow(growing, level), "paths")
+        grown, level = grown.unionByName(tree.where("not growing")), level + 1
+    tree = grown
     purity = tree.groupBy("host", "template").agg(
         ((F.sum("allowed") + 1) / (F.sum("allowed") + F.sum("blocked") + 2)).alias("purity"))
     return tree.join(purity, ["host", "template"]).select("host", "path", "template", "purity")

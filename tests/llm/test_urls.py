@@ -52,7 +52,7 @@ def test_varied_levels_become_wildcards(spark):
     assert found["h.org", "/ads/999/view"].purity < 0.1 < 0.9 < found["h.org", "/news/3/view"].purity
     assert found["h.org", "/userab/home"].purity == 0.5
     assert found["other.org", "/ads/1/view"].purity == 0.5
-    assert found["h.org", "/" + "a/" * 20].template.endswith("/**")
+    assert found["h.org", "/" + "a/" * 20].template == "/" + "/".join("a" * 20)
 
 
 def test_blocked_branches_merge_and_good_ones_stay_apart(spark):
@@ -84,5 +84,15 @@ def test_numbers_with_many_paths_but_no_labels_stay_out_of_a_blocked_wildcard(sp
     assert found["/v2/0"] == 0.5
 
 
+def test_branches_that_part_deep_down_are_told_apart(spark):
+    deep = "/a" * 10
+    rows = [("h.org", f"{deep}/{name}/{i}", v) for name, v in (("ads", "block"), ("news", "allow")) for i in range(40)]
+    rows += [("h.org", f"{deep}/ads/900", None), ("h.org", f"{deep}/news/900", None), ("h.org", deep, None)]
+    found = {r.path: r for r in path_templates(
+        spark.createDataFrame(rows, "host string, path string, verdict string")).collect()}
+    assert len(found) == len(rows)
+    assert found[f"{deep}/ads/900"].purity < 0.1 < 0.9 < found[f"{deep}/news/900"].purity
+
+
 def test_no_rows(spark):
     assert judge_urls(spark.createDataFrame([], SCHEMA)).count() == 0
