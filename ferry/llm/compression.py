@@ -1,7 +1,7 @@
 """Quality rules by compression: how far a text shrinks tells junk from prose.
 
 Repeated text shrinks to almost nothing and random text hardly at all. Each
-document is compressed as a whole and in fixed chunks; both ratios (bytes before
+document is compressed as a whole and in equal chunks; both ratios (bytes before
 over bytes after) must stay inside limits that depend on the length, because
 short texts never shrink as far as long ones.
 """
@@ -19,7 +19,8 @@ from ferry.llm.texts import documents_table, per_text
 
 #: Ratios allowed for texts under so many bytes: (bytes, lowest, highest).
 LIMITS = ((1_024, 1.1, 3.0), (4_096, 1.3, 3.5), (16_384, 1.4, 4.2), (float("inf"), 1.4, 5.0))
-CHUNK_BYTES = 4_096
+#: Least length of a chunk. Noise in shorter ones would pass, as the limits are wider there.
+CHUNK_BYTES = 1_024
 #: Largest share of chunks that may lie outside their limits.
 BAD_CHUNKS = 0.3
 MIN_WORDS = 50
@@ -61,18 +62,18 @@ def ratio_within(size: int, packed: int) -> bool:
 def compression_verdict(raw: bytes, packer: zstandard.ZstdCompressor) -> tuple[float, float, bool]:
     """(whole ratio, share of chunks outside their limits, verdict) of a text.
 
-    Only full chunks count; an empty text has ratio 0 and fails.
+    The chunks cover the whole text and are equally long, to a byte: as many as have
+    ``CHUNK_BYTES`` each, or one for a shorter text. An empty text has ratio 0 and fails.
     """
     if not raw:
         return 0.0, 0.0, False
     packed = len(packer.compress(raw))
-    chunks = range(0, len(raw) - CHUNK_BYTES + 1, CHUNK_BYTES)
-    bad = sum(
-        not ratio_within(CHUNK_BYTES, len(packer.compress(raw[at : at + CHUNK_BYTES])))
-        for at in chunks
-    )
-    share = bad / len(chunks) if chunks else 0.0
-    return len(raw) / packed, share, ratio_within(len(raw), packed) and share <= BAD_CHUNKS
+    good, count = ratio_within(len(raw), packed), len(raw) // CHUNK_BYTES
+    if count < 2:
+        return len(raw) / packed, float(not good), good
+    cuts = [len(raw) * number // count for number in range(count + 1)]
+    bad = sum(not ratio_within(b - a, len(packer.compress(raw[a:b]))) for a, b in zip(cuts, cuts[1:]))
+    return len(raw) / packed, bad / count, good and bad <= BAD_CHUNKS * count
 
 
 def _judge(raw: bytes | None, packer: zstandard.ZstdCompressor) -> tuple:

@@ -1,6 +1,7 @@
 """Compression bands and word statistics against brute force on small texts."""
 
 import random
+import string
 
 import zstandard
 
@@ -51,6 +52,18 @@ def test_repetition_and_noise_are_outside_the_bands():
     assert not compression_verdict(b"", packer)[2]
 
 
+def test_noise_is_found_wherever_it_stands():
+    """The noise is made up for the test."""
+    packer, made = zstandard.ZstdCompressor(level=3), random.Random(4)
+    for size in (1_500, 3_000, 4_096, 9_000):
+        good = prose(6, size)[:size]
+        noise = "".join(made.choices(string.ascii_letters + string.digits + "+/", k=size))
+        assert compression_verdict(good.encode(), packer)[1:] == (0, True)
+        for text in (good + noise, noise + good):
+            ratio, share, kept = compression_verdict(text.encode(), packer)
+            assert ratio > 1.4 and 0.3 < share < 0.7 and not kept, size
+
+
 def test_odd_rows_are_judged_and_kept_rows_stay_whole(spark):
     good = prose(5)
     rows = [(1, good, "x"), (1, good, "x"), (2, None, None), (3, "", ""), (None, good, None), (4, "hm " * 900, "y")]
