@@ -80,7 +80,9 @@ class TextEncoder:
 
     def __init__(self, model: str) -> None:
         self.tokenizer = Tokenizer.from_str(model)
-        self.tokenizer.encode_special_tokens = True
+        added = [re.escape(token.content) for token in self.tokenizer.get_added_tokens_decoder().values()]
+        #: Tokens that the tokenizer takes out of a text before it splits the rest.
+        self.added = re.compile("|".join(added) or r"(?!)")
         self.pieces = _Pieces(self.tokenizer)
 
     def _bytes(self, text: str) -> bytes:
@@ -89,7 +91,10 @@ class TextEncoder:
         return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
     def encode(self, text: str) -> np.ndarray:
-        """The ids of a text; one with other characters is encoded word by word."""
+        """The ids of a text; one with other characters is encoded word by word, and one
+        with added tokens by the tokenizer alone."""
+        if self.added.search(text):
+            return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
         parts = [text] if _PLAIN.fullmatch(text) else _WORD_START.split(text)
         return np.frombuffer(b"".join(map(self._bytes, parts)), "<u4")
 

@@ -52,7 +52,7 @@ def test_ids_are_those_of_the_tokenizer(tokenizer_file, monkeypatch):
     monkeypatch.setattr(tokens, "REMEMBERED", 50)
     tokenizer = Tokenizer.from_file(tokenizer_file)
     encoder = tokens.TextEncoder(tokenizer.to_str())
-    tokenizer.encode_special_tokens = True
+    assert encoder.encode("<|endoftext|>").tolist() == [tokenizer.token_to_id("<|endoftext|>")]
     for text in odd_texts() * 2:
         assert encoder.encode(text).tolist() == tokenizer.encode(text, add_special_tokens=False).ids, repr(text)
 
@@ -64,7 +64,6 @@ def test_files_hold_every_document_in_order(spark, monkeypatch, tokenizer_file):
     rows += [(None, "no id", None, None), (700, None, None, None), (701, "twice", None, None), (701, "twice", None, None)]
     found = tokens.encode_documents(spark.createDataFrame(rows, SCHEMA).repartition(3), tokenizer_file).collect()
     tokenizer = Tokenizer.from_file(tokenizer_file)
-    tokenizer.encode_special_tokens = True
     expected, start = [], 0
     for doc_id, text, *_ in sorted(rows, key=lambda row: -1 if row[0] is None else row[0]):
         ids = tokenizer.encode(text or "", add_special_tokens=False).ids + [0]
