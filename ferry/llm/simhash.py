@@ -59,14 +59,16 @@ def fingerprint(raw: bytes | None, width: int = SHINGLE_WORDS) -> int:
     return int(bits.view("<i8")[0])
 
 
-def fingerprints(documents: DataFrame, width: int = SHINGLE_WORDS) -> DataFrame:
-    """(doc_id, bits) of every document."""
+def fingerprints(
+    documents: DataFrame, width: int = SHINGLE_WORDS, columns: tuple[str, ...] = ("doc_id",)
+) -> DataFrame:
+    """(columns..., bits) of every document; the columns hold long integers."""
 
     def compute(rows: Iterator[tuple]) -> Iterator[tuple]:
-        for doc_id, raw in rows:
-            yield doc_id, fingerprint(raw, width)
+        for *values, raw in rows:
+            yield *values, fingerprint(raw, width)
 
-    return per_text(documents, "doc_id long, bits long", compute)
+    return per_text(documents, ", ".join(f"{name} long" for name in (*columns, "bits")), compute, columns)
 
 
 def _file_under_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -112,6 +114,18 @@ def near_fingerprints(distinct: DataFrame) -> DataFrame:
     return pairs.unionByName(stars.where("a <> b")).distinct()
 
 
+def _grouped(documents: DataFrame, width: int, columns: tuple[str, ...]) -> DataFrame:
+    """(columns..., bits, root, component_id) of every document; each group has its own
+    root, while groups may share a component_id where doc_ids repeat."""
+    marked = stored(fingerprints(documents, width, columns), "fingerprints")
+    firsts = stored(marked.groupBy("bits").agg(F.min("doc_id").alias("first")), "distinct")
+    roots = component_roots(near_fingerprints(firsts.select("bits")))
+    rooted = firsts.join(roots.select(F.col("a").alias("bits"), F.col("b").alias("root")), "bits", "left")
+    rooted = rooted.withColumn("root", F.coalesce("root", "bits"))
+    smallest = rooted.groupBy("root").agg(F.min("first").alias("component_id"))
+    groups = rooted.join(smallest, "root").select("bits", "root", "component_id")
+    return marked.join(groups, "bits").select(*columns, "bits", "root", "component_id")
+
 def near_duplicate_groups(documents: DataFrame, width: int = SHINGLE_WORDS) -> DataFrame:
     """(doc_id, fingerprint, component_id) of every document.
 
@@ -122,29 +136,31 @@ def near_duplicate_groups(documents: DataFrame, width: int = SHINGLE_WORDS) -> D
     each return; a group without any doc_id has a null component_id. Only
     ``doc_id`` and ``text`` are read.
     """
-    marked = stored(fingerprints(documents, width), "fingerprints")
-    firsts = stored(marked.groupBy("bits").agg(F.min("doc_id").alias("first")), "distinct")
-    roots = component_roots(near_fingerprints(firsts.select("bits")))
-    rooted = firsts.join(roots.select(F.col("a").alias("bits"), F.col("b").alias("root")), "bits", "left")
-    rooted = rooted.withColumn("root", F.coalesce("root", "bits"))
-    smallest = rooted.groupBy("root").agg(F.min("first").alias("component_id"))
-    groups = rooted.join(smallest, "root").select("bits", "component_id")
-    return marked.join(groups, "bits").select(
+    return _grouped(documents, width, ("doc_id",)).select(
         "doc_id", F.lpad(F.lower(F.hex("bits")), 16, "0").alias("fingerprint"), "component_id")
 
 
 def keep_one_of_each_group(documents: DataFrame, width: int = SHINGLE_WORDS) -> DataFrame:
     """The documents without those that have a near duplicate of smaller doc_id.
 
-    Rows that repeat a doc_id are reduced to one. Rows without a doc_id cannot be
-    told apart and all stay.
+    Different texts may share a doc_id: a row is known by its doc_id and a checksum of
+    its text, and of equal doc_ids in a group the smallest checksum stays. Rows that
+    repeat both are reduced to one. Rows without a doc_id cannot be told apart and all
+    stay.
     """
-    groups = stored(near_duplicate_groups(documents, width), "groups")
-    if not groups.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").isEmpty():
-        named = documents.where("doc_id is not null").dropDuplicates(["doc_id"])
-        documents = named.unionByName(documents.where("doc_id is null"))
-    later = groups.where("doc_id > component_id").select("doc_id")
-    return documents.join(later, "doc_id", "left_anti").select(*documents.columns)
+    summed = documents.select("doc_id", "text", F.xxhash64("text").alias("checksum"))
+    named = stored(_grouped(summed, width, ("doc_id", "checksum")), "groups").where("doc_id is not null")
+    later = named.where("doc_id > component_id").select("doc_id", "checksum")
+    if not named.groupBy("doc_id").count().where("count > 1").isEmpty():
+        once = documents.where("doc_id is not null").dropDuplicates(["doc_id", "text"])
+        documents = once.unionByName(documents.where("doc_id is null"))
+        smallest = named.where("doc_id = component_id")
+        first = smallest.groupBy("root").agg(F.min("checksum").alias("first"))
+        later = later.unionByName(
+            smallest.join(first, "root").where("checksum > first").select("doc_id", "checksum"))
+    later = later.toDF("later_id", "later_checksum")
+    same = (documents["doc_id"] == later["later_id"]) & (F.xxhash64(documents["text"]) == later["later_checksum"])
+    return documents.join(later, same, "left_anti")
 
 
 def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:

@@ -92,3 +92,11 @@ def test_empty_table(spark):
     empty = spark.createDataFrame([], SCHEMA)
     assert simhash.near_duplicate_groups(empty).count() == 0
     assert simhash.keep_one_of_each_group(empty).count() == 0
+
+
+def test_different_texts_under_one_id_are_kept(spark):
+    copied, near, other, third = ("".join(f"{word}{n} " for n in range(60)) for word in ("a", "b", "c", "d"))
+    rows = [(1, copied), (5, copied), (5, other), (5, other), (5, third), (7, near), (7, near.upper()), (None, other)]
+    kept = simhash.keep_one_of_each_group(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    found = sorted((row.doc_id or 0, row.text.lower()) for row in kept)
+    assert found == [(0, other), (1, copied), (5, other), (5, third), (7, near)]
