@@ -17,6 +17,21 @@ def _q(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def _places(df: DataFrame, columns: Iterable[str], name: str) -> list[int]:
+    """Positions of the columns that a name means to Spark: case matters only with
+    ``spark.sql.caseSensitive``."""
+    exact = df.sparkSession.conf.get("spark.sql.caseSensitive") == "true"
+    return [n for n, c in enumerate(columns) if c == name or not exact and c.lower() == name.lower()]
+
+
+def _known(df: DataFrame, name: str) -> T.StructField | None:
+    """The existing column that a name means, or None; several of that name raise."""
+    found = _places(df, df.columns, name)
+    if len(found) > 1:
+        raise ValueError(f"column name {name!r} is ambiguous")
+    return df.schema.fields[found[0]] if found else None
+
+
 def null_columns(df: DataFrame, column_names: Iterable[str]) -> DataFrame:
     """Set every value of the named columns to NULL, keeping type and position.
 
@@ -41,17 +56,18 @@ def null_columns(df: DataFrame, column_names: Iterable[str]) -> DataFrame:
 def rename_columns(df: DataFrame, rename_cols: Mapping[str, str]) -> DataFrame:
     """Rename columns old -> new, one after another in the caller's order.
 
-    ``{'a': 'z', 'z': 'y'}`` ends with ``y``. Absent names are skipped. A rename
-    that would leave two columns with one name raises. Positions are kept.
+    ``{'a': 'z', 'z': 'y'}`` ends with ``y``. Names are resolved as Spark resolves
+    them, so ``id`` also means a column ``ID``; absent names are skipped. A rename that
+    would leave two columns with one name raises. Positions are kept.
     """
     current = list(df.columns)
     for old, new in (rename_cols or {}).items():
-        if old not in current or old == new:
+        found = _places(df, current, old)
+        if not found:
             continue
-        # Spark resolves names without regard to case, so 'ID' next to 'id' clashes.
-        if new.lower() in [c.lower() for c in current if c != old]:
+        if set(_places(df, current, new)) - set(found) or len(found) > 1:
             raise ValueError(f"renaming {old!r} to {new!r} would duplicate a column name")
-        current[current.index(old)] = new
+        current[found[0]] = new
     if current == df.columns:
         return df
     return df.select(*[F.col(_q(o)).alias(n) for o, n in zip(df.columns, current)])
@@ -72,13 +88,12 @@ def set_constants(df: DataFrame, cols: Mapping[str, object]) -> DataFrame:
     appended. ``None`` keeps an existing column's type and is refused for a new
     column, whose type would be unknown.
     """
-    types = {f.name: f.dataType for f in df.schema.fields}
     new_cols = {}
     for name, value in cols.items():
         if value is None:
-            if name not in types:
+            if not (column := _known(df, name)):
                 raise ValueError(f"a NULL constant needs an existing column, {name!r} is new")
-            new_cols[name] = F.lit(None).cast(types[name])
+            new_cols[column.name] = F.lit(None).cast(column.dataType)
         else:
             new_cols[name] = F.lit(value)
     if not new_cols:
@@ -92,19 +107,18 @@ def fill_missing(df: DataFrame, fills: Mapping[str, object]) -> DataFrame:
     The default is cast to the column's type (2.9 into an int column gives 2);
     empty strings are values and stay. An unknown column or a NULL default raises.
     """
-    types = {f.name: f.dataType for f in df.schema.fields}
     exprs = {}
     for name, value in fills.items():
-        if name not in types:
+        if not (column := _known(df, name)):
             raise ValueError(f"unknown column: {name!r}")
         if value is None:
             raise ValueError(f"the default for {name!r} is NULL")
-        c = F.col(_q(name))
-        default = F.lit(value).cast(types[name])
-        if isinstance(types[name], (T.DoubleType, T.FloatType)):
-            exprs[name] = F.when(c.isNull() | F.isnan(c), default).otherwise(c)
+        c = F.col(_q(column.name))
+        default = F.lit(value).cast(column.dataType)
+        if isinstance(column.dataType, (T.DoubleType, T.FloatType)):
+            exprs[column.name] = F.when(c.isNull() | F.isnan(c), default).otherwise(c)
         else:
-            exprs[name] = F.coalesce(c, default)
+            exprs[column.name] = F.coalesce(c, default)
     return df.withColumns(exprs) if exprs else df
 
 

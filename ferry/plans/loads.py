@@ -30,8 +30,9 @@ from ferry.plans.common import (
 )
 from ferry.session import new_run_folder, path_exists
 from ferry.sinks.csv import write_csv
-from ferry.sinks.jdbc import refuse_same_table, write_jdbc
-from ferry.sinks.tables import fan_out, refuse_same_location, write_table
+from ferry.sinks.guards import refuse_same_location, refuse_same_table
+from ferry.sinks.jdbc import write_jdbc
+from ferry.sinks.tables import fan_out, write_table
 from ferry.sources.csv import read_csv_exact
 from ferry.sources.jdbc import read_jdbc_mapped, read_jdbc_query, read_jdbc_table
 from ferry.sources.parquet import table_path
@@ -287,14 +288,33 @@ def merge_commits(spark: SparkSession, target_path: str) -> DataFrame:
     return spark.read.schema(_MERGE_SCHEMA).parquet(path)
 
 
-def read_merged(spark: SparkSession, target_path: str, schema: T.StructType) -> DataFrame:
-    """The rows of a merged target: each key range in its latest committed version."""
-    if not path_exists(spark, f"{target_path}/data"):
-        return spark.createDataFrame([], schema)
+#: How Spark names the folder of rows without a key.
+_NO_KEY = "__HIVE_DEFAULT_PARTITION__"
+
+
+def merged_folders(spark: SparkSession, target_path: str, ranges: DataFrame | None = None) -> list[str]:
+    """The folder of each key range in its latest committed version, of all ranges or of
+    those in column ``id_range`` of ``ranges``. There is one for every ``keys_per_range``
+    keys, so the list is short."""
     latest = merge_commits(spark, target_path).groupBy("id_range").agg(F.max("version").alias("version"))
-    parts = T.StructType([*schema.fields, _MERGE_SCHEMA["version"], _MERGE_SCHEMA["id_range"]])
-    rows = spark.read.schema(parts).parquet(f"{target_path}/data")
-    return rows.join(latest, ["version", "id_range"], "left_semi").select(*schema.fieldNames())
+    if ranges is not None:
+        wanted = ranges.select(F.col("id_range").alias("wanted")).distinct()
+        latest = latest.join(wanted, latest["id_range"].eqNullSafe(wanted["wanted"]), "left_semi")
+    return [
+        f"{target_path}/data/version={version}/id_range={_NO_KEY if id_range is None else id_range}"
+        for id_range, version in latest.collect()
+    ]
+
+
+def read_merged(
+    spark: SparkSession, target_path: str, schema: T.StructType, ranges: DataFrame | None = None
+) -> DataFrame:
+    """The rows of a merged target, or those of some of its key ranges. No other files
+    are read, and no superseded version."""
+    folders = merged_folders(spark, target_path, ranges)
+    if not folders:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*folders)
 
 
 def merge_batches(
@@ -314,7 +334,7 @@ def merge_batches(
     the target or arrives now, which is the result of applying the batches one by
     one in order; because that rule is idempotent, applying a batch again
     (``replay_from``) changes nothing. The target is laid out by ranges of the key.
-    Each run writes the ranges that its rows fall into as a new version and then
+    Each run reads and writes only the ranges that its rows fall into, as a new version, and then
     records them in ``<target>/_versions``; an interrupted run leaves the previous
     versions current. Superseded versions stay until the table's owner removes them.
     Returns the number of batches merged.
@@ -335,8 +355,8 @@ def merge_batches(
     id_range = F.floor(F.col(key) / keys_per_range).alias("id_range")
     incoming = pending.where(F.col(batch_col) <= F.lit(upto)).select("*", id_range)
     touched = incoming.select("id_range").distinct()
-    held = read_merged(spark, target_path, source.schema).select("*", id_range).join(touched, "id_range", "left_semi")
-    merged = latest_per_key(held.select(*incoming.columns).unionByName(incoming), key, order_col)
+    held = read_merged(spark, target_path, source.schema, touched).select("*", id_range)
+    merged = latest_per_key(held.unionByName(incoming), key, order_col)
     new_version = 0 if version is None else version + 1
     write_table(merged, f"{target_path}/data/version={new_version}", "overwrite", partition_by=["id_range"])
     last = upto if done is None else max(int(done), int(upto))

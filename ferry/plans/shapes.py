@@ -20,7 +20,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 
 from ferry.operators.joins import join_all, union_all
-from ferry.sinks.tables import fan_out, refuse_own_source
+from ferry.sinks.tables import fan_out
 
 Step = Callable[[DataFrame], DataFrame]
 Sink = Callable[[DataFrame], None]
@@ -40,8 +40,9 @@ def run_job(
 
     ``combine`` is ``join_before_transform``, ``join_before_load`` (join keys
     ``on``, ``how`` inner or left) or ``union``; it is required with two or more
-    tables and ignored with one. A :class:`ferry.sinks.TableSink` that would overwrite
-    a file-based source is refused before anything is written.
+    tables and ignored with one. Overwriting files or a database table that the job
+    reads is refused: before anything is written if the sinks are those of
+    :mod:`ferry.sinks`, or at its turn for a function that calls their writers.
     """
     tables = list(tables)
     if not tables:
@@ -51,8 +52,6 @@ def run_job(
     if combine in ("join_before_transform", "join_before_load") and len(tables) > 1 and on is None:
         raise ValueError("a join needs key columns (on=)")
 
-    refuse_own_source(tables, sinks)
-
     def chain(df: DataFrame) -> DataFrame:
         for step in steps:
             df = df.transform(step)

@@ -2,8 +2,19 @@
 committer, so a failed task is retried and a failed job leaves no partial
 folder behind (JDBC writes commit per partition; see :mod:`ferry.sinks.jdbc`)."""
 
-from ferry.sinks.csv import write_csv
-from ferry.sinks.jdbc import write_jdbc
-from ferry.sinks.tables import TableSink, fan_out, refuse_same_location, same_location, write_table
+from ferry.sinks.csv import CsvSink, write_csv
+from ferry.sinks.guards import refuse_same_location, same_location
+from ferry.sinks.jdbc import JdbcSink, write_jdbc
+from ferry.sinks.tables import TableSink, fan_out, write_table
 
-__all__ = ["TableSink", "fan_out", "refuse_same_location", "same_location", "write_csv", "write_jdbc", "write_table"]
+__all__ = [
+    "CsvSink",
+    "JdbcSink",
+    "TableSink",
+    "fan_out",
+    "refuse_same_location",
+    "same_location",
+    "write_csv",
+    "write_jdbc",
+    "write_table",
+]

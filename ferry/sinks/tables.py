@@ -2,37 +2,15 @@
 
 from __future__ import annotations
 
-import os
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
-TABLE_MODES = ("append", "overwrite", "ignore", "error", "errorifexists")
-
-
-def _normal(path: str) -> str:
-    """The full address of a path: with a session, as its file systems understand it."""
-    spark = SparkSession.getActiveSession()
-    if spark is None:
-        return os.path.normpath(path.removeprefix("file:"))
-    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    system = hadoop.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return system.makeQualified(hadoop).toString().rstrip("/")
-
-
-def same_location(a: str, b: str) -> bool:
-    """Whether two table paths name the same folder, or one lies inside the other."""
-    one, two = _normal(a) + "/", _normal(b) + "/"
-    return one.startswith(two) or two.startswith(one)
+from ferry.sinks.guards import refuse_overwriting_files
 
-
-def refuse_same_location(source: str, target: str) -> None:
-    """Raise before anything runs when a job would overwrite its own source: Spark
-    reads lazily, so the overwrite would delete the rows it is about to read."""
-    if same_location(source, target):
-        raise ValueError(f"target {target!r} is the job's own source")
+TABLE_MODES = ("append", "overwrite", "ignore", "error", "errorifexists")
 
 
 @dataclass(frozen=True)
@@ -42,19 +20,15 @@ class TableSink:
     path: str
     mode: str = "error"
 
+    def check(self, df: DataFrame) -> None:
+        """Raise when writing ``df`` would destroy what it reads."""
+        if self.mode == "overwrite":
+            refuse_overwriting_files(df, self.path)
+
     def __call__(self, df: DataFrame) -> None:
         write_table(df, self.path, self.mode)
 
 
-def refuse_own_source(tables: Sequence[DataFrame], sinks: Sequence[Callable[[DataFrame], None]]) -> None:
-    """Raise when a table sink would overwrite files that one of ``tables`` reads."""
-    targets = [s.path for s in sinks if isinstance(s, TableSink) and s.mode == "overwrite"]
-    folders = {os.path.dirname(f) for t in tables for f in t.inputFiles()} if targets else ()
-    for target in targets:
-        for folder in folders:
-            refuse_same_location(folder, target)
-
-
 def write_table(
     df: DataFrame,
     path: str,
@@ -69,10 +43,12 @@ def write_table(
     A partitioned write is rebalanced by its partition columns first, so each
     folder is written by few tasks (few files), while adaptive execution splits a
     folder value that holds very many rows over several tasks and merges small
-    ones.
+    ones. An overwrite of files that ``df`` reads is refused.
     """
     if mode not in TABLE_MODES:
         raise ValueError(f"mode must be one of {TABLE_MODES}, not {mode!r}")
+    if mode == "overwrite":
+        refuse_overwriting_files(df, path)
     if partition_by:
         df = df.hint("rebalance", *partition_by)
     writer = df.write.mode(mode)
@@ -86,11 +62,15 @@ def write_table(
 def fan_out(df: DataFrame, sinks: Sequence[Callable[[DataFrame], None]]) -> None:
     """Compute ``df`` once and hand it to each sink in order.
 
-    With two or more sinks the result is persisted (memory, spilling to disk)
+    Sinks with a ``check`` method are asked first, so that nothing is written when one
+    of them would destroy what ``df`` reads. With two or more sinks the result is persisted (memory, spilling to disk)
     before the first write and released after the last, even when a write
     fails; a single sink writes straight from the plan.
     """
     sinks = list(sinks)
+    for sink in sinks:
+        if hasattr(sink, "check"):
+            sink.check(df)
     if len(sinks) < 2:
         for sink in sinks:
             sink(df)

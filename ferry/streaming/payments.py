@@ -8,7 +8,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ferry.operators.dedup import first_per_key
-from ferry.streaming.epochs import commit_epoch, last_commit, read_epochs, write_epoch
+from ferry.streaming.epochs import (
+    commit_epoch,
+    last_commit,
+    read_epochs,
+    read_history,
+    write_epoch,
+    write_history,
+)
 
 
 def payment_stream(spark: SparkSession, landing: str, schema: T.StructType, files_per_trigger: int = 64) -> DataFrame:
@@ -39,11 +46,12 @@ class FirstArrivalDedup:
     Within a micro-batch the row with the smallest ``order_col`` per key is the
     candidate; candidates whose key was seen in an earlier micro-batch are dropped
     by an anti-join with the seen-key table. Each micro-batch writes its passed
-    rows and its newly seen keys to ``epoch=<id>`` folders and then a commit
-    marker, so a replay after a restart rewrites exactly the same output and
+    rows and its newly seen keys to folders of its own and reads only those of
+    earlier ones, so a replay after a restart rewrites exactly the same output and
     never lets a key through twice. Seen keys are filed by ranges of
     ``keys_per_range`` whole numbers, and a micro-batch reads only the ranges that
-    it brings keys of, not the whole history.
+    it brings keys of, not the whole history. Their folders are merged now and then, so
+    that a long stream leaves few of them.
     """
 
     def __init__(
@@ -53,29 +61,21 @@ class FirstArrivalDedup:
 
     def __call__(self, micro: DataFrame, epoch_id: int) -> None:
         spark = micro.sparkSession
-        prev_epoch, _ = last_commit(spark, self.root, epoch_id, _SEEN_COMMIT)
         first = first_per_key(micro, self.key, self.order_col)
-        id_range = F.floor(F.col(self.key) / self.keys_per_range).alias("id_range")
-        if prev_epoch is not None:
+        id_range = F.floor(F.col(self.key) / self.keys_per_range).cast("long").alias("id_range")
+        keys = T.StructType([micro.schema[self.key], T.StructField("id_range", T.LongType())])
+        if epoch_id:
             ranges = [row.id_range for row in micro.select(id_range).distinct().collect()]
-            seen = (
-                spark.read.parquet(f"{self.root}/seen")
-                .where((F.col("epoch") <= F.lit(prev_epoch)) & F.col("id_range").isin(ranges))
-                .select(self.key)
-            )
-            first = first.join(seen, self.key, "left_anti")
+            seen = read_history(spark, self.root, "seen", epoch_id, keys).where(F.col("id_range").isin(ranges))
+            first = first.join(seen.select(self.key), self.key, "left_anti")
         write_epoch(first, self.root, "passed", epoch_id)
         passed = spark.read.schema(micro.schema).parquet(f"{self.root}/passed/epoch={epoch_id}")
-        write_epoch(passed.select(self.key, id_range), self.root, "seen", epoch_id, ["id_range"])
-        commit_epoch(spark, self.root, epoch_id, {"done": True}, _SEEN_COMMIT)
+        write_history(passed.select(self.key, id_range), self.root, "seen", epoch_id, ["id_range"])
 
     def passed(self, spark: SparkSession, schema: T.StructType) -> DataFrame:
         return read_epochs(spark, self.root, "passed", schema)
 
 
-_SEEN_COMMIT = T.StructType([T.StructField("done", T.BooleanType())])
-
-
 def dedup_stream(stream: DataFrame, root: str, checkpoint: str, key: str = "payment_id",
                  order_col: str = "loaded_at") -> DataFrame:
     """Run :class:`FirstArrivalDedup` over the whole stream; return the passed rows."""

@@ -321,3 +321,18 @@ def test_as_of_join_matches_brute_force(spark):
     for i, k, ts in events:
         want = [v for kk, f, t, v in versions if kk == k and f <= ts and (t is None or ts < t)]
         assert got[i] == (want[0] if want else None)
+
+
+def test_column_names_resolve_as_in_spark(spark):
+    df = spark.createDataFrame([(1, None, "x")], "ID int, `Pay.Rate` double, name string")
+    assert ops.rename_columns(df, {"id": "key", "NAME": "name", "absent": "y"}).columns == ["key", "Pay.Rate", "name"]
+    with pytest.raises(ValueError):
+        ops.rename_columns(df, {"id": "NAME"})
+    filled = ops.fill_missing(df, {"pay.rate": 2.5})
+    assert filled.columns == df.columns and filled.first()[1] == 2.5
+    assert ops.set_constants(df, {"id": None}).first()[0] is None
+    spark.conf.set("spark.sql.caseSensitive", "true")
+    try:
+        assert ops.rename_columns(df, {"id": "key", "ID": "Name"}).columns == ["Name", "Pay.Rate", "name"]
+    finally:
+        spark.conf.unset("spark.sql.caseSensitive")

@@ -14,8 +14,8 @@ from pyspark.sql.utils import AnalysisException
 from ferry.plans import loads
 from ferry.plans.common import PAYMENTS_SCHEMA, employees, payments
 from ferry.plans.shapes import run_job
-from ferry.sinks import TableSink, fan_out, refuse_same_location, write_csv, write_jdbc, write_table
-from ferry.sinks.jdbc import same_table
+from ferry.sinks import CsvSink, JdbcSink, TableSink, fan_out, refuse_same_location, write_csv, write_jdbc, write_table
+from ferry.sinks.guards import same_table, tables_in
 from ferry.sources import read_csv_exact, read_jdbc_mapped, read_jdbc_query, read_jdbc_table
 from ferry.sources.csv import read_csv_by_header
 from ferry.sources.jdbc import jdbc_options, timestamp_slices
@@ -121,6 +121,51 @@ def test_run_job_refuses_to_overwrite_its_source(spark, scratch):
     assert spark.read.parquet(source).count() == spark.read.parquet(os.path.join(scratch, "out")).count() == 5
 
 
+@pytest.mark.parametrize("sink", [CsvSink, lambda path, mode: lambda df: write_csv(df, path, mode)])
+def test_csv_sink_refuses_to_overwrite_its_source(spark, scratch, sink):
+    source = os.path.join(scratch, "in", "day 1")
+    write_csv(spark.range(5), source)
+    read = lambda: read_csv_exact(spark, source, spark.range(1).schema)
+    changed = read().join(read().groupBy().max("id").toDF("top")).where("id < top").select("id")
+    for target in (source, f"file:{source}/", os.path.join(scratch, "in")):
+        for sinks in ([sink(target, "overwrite")], [sink(os.path.join(scratch, "copy"), "overwrite"), sink(target, "overwrite")]):
+            with pytest.raises(ValueError, match="own source"):
+                run_job([changed], sinks=sinks)
+            assert read().count() == 5
+    run_job([changed], sinks=[sink(source, "append")])
+    assert read().count() == 9
+
+
+def test_overwriting_one_folder_of_a_source(spark, scratch):
+    parts = os.path.join(scratch, "parts")
+    write_table(spark.range(6).withColumn("part", F.col("id") % 2), parts, partition_by=["part"])
+    with pytest.raises(ValueError, match="own source"):
+        write_table(spark.read.parquet(parts), f"{parts}/part=1", "overwrite")
+    with pytest.raises(ValueError, match="own source"):
+        write_table(spark.range(3).where(F.col("id").isin(1)).join(spark.read.parquet(parts), "id"), parts, "overwrite")
+    write_table(spark.read.parquet(parts).select("id"), f"{parts}/part=7", "overwrite")
+    assert spark.read.parquet(parts).count() == 12
+
+
+def test_jdbc_sink_refuses_to_replace_its_source(spark):
+    url = f"jdbc:derby:memory:t{uuid.uuid4().hex[:8]};create=true"
+    write_jdbc(spark.range(4), url, "STAFF", "overwrite")
+    whole = read_jdbc_table(spark, url, "STAFF")
+    query = read_jdbc_query(spark, url, 'SELECT s."id" FROM staff s')
+    for source in (whole, query):
+        for sink in (JdbcSink(url, '"STAFF"', "overwrite"), lambda df: write_jdbc(df, url, "app.staff", "overwrite")):
+            with pytest.raises(ValueError, match="own source"):
+                run_job([source], sinks=[sink])
+    run_job([whole], sinks=[JdbcSink(url, "STAFF_COPY", "overwrite"), JdbcSink(url, "STAFF", "append")])
+    assert whole.count() == 8 and read_jdbc_table(spark, url, "STAFF_COPY").count() == 4
+
+
+def test_tables_in_a_query():
+    assert tables_in('"hr"."staff"') == ['"hr"."staff"']
+    query = "(SELECT a.x FROM hr.staff a JOIN pay ON a.x = pay.x WHERE y IN (select y from old)) q"
+    assert tables_in(query) == ["hr.staff", "pay", "old"]
+
+
 def test_exact_csv_keeps_texts_that_look_like_null(spark, scratch):
     # made-up texts around the marker that stands for NULL
     texts = [None, "", "\\N", "\\\\N", "\\\\\\N", "N", "x\\N", "\\N\n", '"\\N"']
@@ -206,6 +251,11 @@ def test_merge_rewrites_only_touched_ranges(spark, scratch):
     for r in loads.merge_commits(spark, target).collect():
         ranges.setdefault(r.version, set()).add(r.id_range)
     assert ranges[0] == {0, 1} and ranges[4] == {4, 5}
+    # One file for each range of one version, however many versions there are.
+    touched = spark.createDataFrame([(4,), (5,), (77,)], "id_range long")
+    held = loads.read_merged(spark, target, PAYMENTS_SCHEMA, touched)
+    places = {tuple(f.split("/")[-3:-1]) for f in held.inputFiles()}
+    assert places == {("version=4", "id_range=4"), ("version=4", "id_range=5")}
     assert loads.read_merged(spark, target, PAYMENTS_SCHEMA).count() == 50
 
 

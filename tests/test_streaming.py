@@ -16,6 +16,7 @@ from ferry.plans.expenses import parse_expense_lines, valid_expenses
 from ferry.streaming import changes as change_streams
 from ferry.streaming import expenses as expense_streams
 from ferry.streaming import payments as pay_streams
+from ferry.streaming.epochs import commit_epoch, covering_folders, last_commit
 
 BASE = dt.datetime(2024, 3, 1)
 _MTIME = [1_600_000_000]
@@ -189,3 +190,33 @@ def test_seen_table_dedup_keeps_first_arrival_and_replays(spark, scratch):
     job = pay_streams.FirstArrivalDedup(root)
     job(spark.createDataFrame(b2, PAYMENTS_SCHEMA), 1)
     assert sorted((r.payment_id, r.amount) for r in job.passed(spark, PAYMENTS_SCHEMA).collect()) == sorted(want.items())
+
+
+def test_merged_folders_cover_every_micro_batch_once():
+    for count in [*range(0, 40), 255, 256, 257, 4_095, 4_096, 70_001]:
+        spans = covering_folders(count)
+        covered = [n for size, first in spans for n in (first, first + size)]
+        assert covered == sorted(covered) and covered[1:-1:2] == covered[2::2]
+        assert (covered[0], covered[-1]) == (0, count) if count else not spans
+        assert len(spans) <= 15 * 5
+
+
+def test_long_dedup_stream_merges_its_history(spark, scratch):
+    job = pay_streams.FirstArrivalDedup(f"{scratch}/state", keys_per_range=10)
+    batches = [[_pay(n, 1, 0, amount=float(n)), _pay(n // 2, 1, 0, amount=-1.0)] for n in range(18)]
+    for epoch, rows in enumerate(batches):
+        job(spark.createDataFrame(rows, PAYMENTS_SCHEMA), epoch)
+    job(spark.createDataFrame(batches[15], PAYMENTS_SCHEMA), 15)  # a replay that merges again
+    got = sorted((r.payment_id, r.amount) for r in job.passed(spark, PAYMENTS_SCHEMA).collect())
+    assert [pid for pid, _ in got] == list(range(18)) and {amount for _, amount in got[1:]} == {float(n) for n in range(1, 18)}
+    assert os.path.isdir(f"{scratch}/state/seen/size=16/first=0")
+
+
+def test_last_commit_skips_unfinished_ones(spark, scratch):
+    schema = spark.range(1).schema
+    for epoch in (3, 10, 11):
+        commit_epoch(spark, scratch, epoch, {"id": epoch}, schema)
+    os.makedirs(f"{scratch}/_commits/epoch=12")
+    assert last_commit(spark, scratch, 1 << 62, schema) == (11, (11,))
+    assert last_commit(spark, scratch, 10, schema) == (3, (3,))
+    assert last_commit(spark, scratch, 3, schema) == (None, None)
