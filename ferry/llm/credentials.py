@@ -19,7 +19,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from ferry.llm.automata import Automaton
-from ferry.llm.texts import documents_table, per_text, stored
+from ferry.llm.texts import code_points, documents_table, per_text, stored
 
 #: Pattern of each kind, the group that holds the secret and its least length.
 KINDS = (
@@ -40,7 +40,6 @@ _ASSIGNED = re.compile(rb"([^=]+)=*")
 _PUNCTUATION = b"+/_.-"
 _DIGITS = re.compile(rb"[0-9]")
 _LETTERS = re.compile(rb"[A-Za-z]")
-_CONTINUATIONS = bytes(range(0x80, 0xC0))
 
 SPANS = "array<struct<kind: string, start: int, end: int, secret: string>>"
 
@@ -96,17 +95,6 @@ def candidate_spans(raw: bytes, taken: list[tuple]) -> list[tuple[int, int, byte
     return found
 
 
-def code_points(raw: bytes, places: list[int]) -> dict[int, int]:
-    """Code points before each byte position."""
-    if raw.isascii():
-        return {place: place for place in places}
-    found, before, count = {}, 0, 0
-    for place in sorted(set(places)):
-        count += len(raw[before:place].translate(None, _CONTINUATIONS))
-        found[place], before = count, place
-    return found
-
-
 def _scan(rows: Iterator[tuple]) -> Iterator[tuple]:
     for doc_id, raw in rows:
         raw = raw or b""

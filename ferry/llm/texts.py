@@ -7,7 +7,7 @@ and no string objects have to be decoded.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +17,8 @@ from pyspark.sql.types import StructType
 
 from ferry.session import new_run_folder
 
+_CONTINUATIONS = bytes(range(0x80, 0xC0))
+
 
 def documents_table(spark: SparkSession, folder: str) -> DataFrame:
     """The ``documents`` table of a folder of Parquet tables."""
@@ -56,6 +58,17 @@ def per_text(
     return picked.mapInArrow(run, fields)
 
 
+def code_points(raw: bytes, places: Iterable[int]) -> dict[int, int]:
+    """Code points of a UTF-8 text before each byte position."""
+    if raw.isascii():
+        return {place: place for place in places}
+    found, before, count = {}, 0, 0
+    for place in sorted(set(places)):
+        count += len(raw[before:place].translate(None, _CONTINUATIONS))
+        found[place], before = count, place
+    return found
+
+
 def stored(frame: DataFrame, label: str) -> DataFrame:
     """Write a frame to the shared folder and read it back.
 
