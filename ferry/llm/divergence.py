@@ -33,6 +33,8 @@ UNIT = 1_000_000_000
 TERM = r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+"
 #: Bytes of text whose chunks are counted together.
 SLICE_BYTES = 32 << 20
+#: More tasks than any stage has; keeps the numbers of their documents apart.
+MOST_TASKS = 1 << 22
 
 
 def _slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
@@ -46,12 +48,12 @@ def _slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         start = end
 
 
-def _count_chunks(batch: pa.RecordBatch, number: int) -> pa.RecordBatch:
+def _count_chunks(batch: pa.RecordBatch, numbers: np.ndarray) -> pa.RecordBatch:
     """Rows (chunk, part, n, docs, first, last): how often a chunk occurs in the batch's
     documents of a part, in how many, and the least and greatest number of these.
 
-    Documents are numbered by part, from ``number``, so that one sort brings together the
-    chunks, their parts and their documents.
+    Documents get their ``numbers``, which ascend, in order of part, so that one sort brings
+    together the chunks, their parts and their documents.
     """
     order = pc.sort_indices(batch.column("part"))
     part = batch.column("part").take(order).to_numpy()
@@ -73,8 +75,8 @@ def _count_chunks(batch: pa.RecordBatch, number: int) -> pa.RecordBatch:
         "part": part[owner[groups]],
         "n": np.add.reduceat(times, groups) if len(groups) else times,
         "docs": ends - groups + 1,
-        "first": owner[groups] + number,
-        "last": owner[ends] + number,
+        "first": numbers[owner[groups]],
+        "last": numbers[owner[ends]],
     })
 
 
@@ -82,20 +84,22 @@ def chunk_counts(documents: DataFrame) -> DataFrame:
     """(chunk, part, n, docs, first, last) of (text, part) rows; each row is a document.
 
     ``docs`` documents of a part hold the chunk ``n`` times; ``first`` and ``last`` are the
-    least and greatest of their numbers, which are unique to each row of the input.
+    least and greatest of their numbers, which are unique to each row of the input. The
+    result is divided by chunk. Even the most common one has only a row for each part and
+    slice of the corpus, as all others were added up where they were read.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        number = TaskContext.get().partitionId() << 40
+        task, done = TaskContext.get().partitionId(), 0
         for batch in batches:
             for some in _slices(batch):
-                yield _count_chunks(some, number)
-                number += len(some)
+                yield _count_chunks(some, np.arange(done, done + len(some)) * MOST_TASKS + task)
+                done += len(some)
         pa.default_memory_pool().release_unused()
 
     counted = documents.select("text", "part").mapInArrow(
-        count, "chunk string, part long, n long, docs long, first long, last long")
-    return counted.groupBy("chunk", "part").agg(
+        count, "chunk string, part int, n long, docs long, first long, last long")
+    return counted.repartition("chunk").groupBy("chunk", "part").agg(
         F.sum("n").alias("n"), F.sum("docs").alias("docs"), F.min("first").alias("first"), F.max("last").alias("last"))
 
 
@@ -104,26 +108,28 @@ def chunk_terms(chunk: str) -> Column:
     return F.regexp_extract_all(F.translate(chunk, ascii_uppercase, ascii_lowercase), F.lit(f"({TERM})"), F.lit(1))
 
 
-def source_parts(documents: DataFrame) -> DataFrame:
-    """(part, lang, source) of all that occur: one small row each. The number of the
-    language is the high half of ``part``, that of the source the low half."""
-    found = documents.select("lang", "source").distinct().collect()
-    numbers = [{name: n for n, name in enumerate(sorted({row[i] for row in found}))} for i in (0, 1)]
-    rows = [(numbers[0][lang] << 32 | numbers[1][source], lang, source) for lang, source in found]
-    return documents.sparkSession.createDataFrame(rows, "part long, lang string, source string")
+def source_parts(documents: DataFrame) -> list[tuple[int, int, str, str]]:
+    """(part, language, lang, source) of all that occur, both numbered; one small row each."""
+    found = sorted(documents.select("lang", "source").distinct().collect())
+    languages = {lang: number for number, lang in enumerate(sorted({lang for lang, _ in found}))}
+    return [(part, languages[lang], lang, source) for part, (lang, source) in enumerate(found)]
 
 
-def kept_terms(documents: DataFrame) -> DataFrame:
+def kept_terms(documents: DataFrame, languages: DataFrame) -> DataFrame:
     """(language, term, total, parts) of the terms that at least three documents of a
-    language hold, from (text, part) rows. ``parts`` has (part, n) of each source with the
-    term, so it is no longer than the list of sources.
+    language hold, from (text, part) rows and the (part, language) of all parts.
+    ``parts`` has (part, n) of each source with the term.
 
     Among documents known by number, there are three if one lies between the least and
     the greatest; that also holds for a term that several chunks of one document share.
     """
-    counted = stored(chunk_counts(documents), "chunks")
-    terms = counted.select("chunk").distinct().select("chunk", F.explode(chunk_terms("chunk")).alias("term"))
-    rows = counted.join(terms, "chunk").withColumn("language", F.shiftright("part", 32))
+    entry = F.struct("part", "n", "docs", "first", "last")
+    # One row for each chunk, whose list is no longer than that of the parts.
+    chunks = chunk_counts(documents).groupBy("chunk").agg(F.collect_list(entry).alias("entries"))
+    rows = (
+        chunks.select("entries", F.explode(chunk_terms("chunk")).alias("term"))
+        .select("term", F.inline("entries")).join(F.broadcast(languages), "part")
+    )
     same = Window.partitionBy("language", "term")
     low, high = F.min("first").over(same), F.max("last").over(same)
     third = (F.col("docs") > 2) | (F.col("first") > low) & (F.col("first") < high)
@@ -167,11 +173,11 @@ def _pair_sums(kept: DataFrame, totals: dict[int, dict[int, int]]) -> DataFrame:
                     q = share[:, other, None]
                     sums[language][:, other] += ((share - q) ** 2 // q).sum(axis=0)
         for language, found in sums.items():
-            parts = np.array(sorted(totals[language]))
+            parts = np.array(sorted(totals[language]), np.int32)
             yield pa.RecordBatch.from_pydict({
                 "part": np.repeat(parts, len(parts)), "other": np.tile(parts, len(parts)), "value": found.ravel()})
 
-    summed = kept.select("language", "parts").mapInArrow(add, "part long, other long, value long")
+    summed = kept.select("language", "parts").mapInArrow(add, "part int, other int, value long")
     return summed.groupBy("part", "other").agg(F.sum("value").alias("value"))
 
 
@@ -188,20 +194,22 @@ def source_divergence(documents: DataFrame, listed: int = LISTED_TERMS) -> DataF
     ``text``, ``lang`` and ``source`` are read. Languages and sources are few enough to
     list on the driver, like the pairs of them that are returned.
     """
+    spark = documents.sparkSession
     texts = documents.select(*(F.coalesce(name, F.lit("")).alias(name) for name in ("text", "lang", "source")))
     parts = source_parts(texts)
-    kept = stored(kept_terms(texts.join(parts, ["lang", "source"]).select("text", "part")), "terms")
+    numbered = F.broadcast(spark.createDataFrame(parts, "part int, language int, lang string, source string"))
+    kept = stored(kept_terms(texts.join(numbered, ["lang", "source"]), numbered.select("part", "language")), "terms")
 
     whole = {row[0]: row[1:] for row in kept.groupBy("language").agg(F.sum("total"), F.count("*")).collect()}
     own = dict(kept.select(F.explode("parts").alias("p")).groupBy("p.part").agg(F.sum("p.n")).collect())
     totals: dict[int, dict[int, int]] = defaultdict(dict)
     sizes = []
-    for part, lang, source in parts.collect():
-        total, terms = whole.get(part >> 32, (0, 0))
-        totals[part >> 32][part] = own.get(part, 0) + terms
+    for part, language, lang, source in parts:
+        total, terms = whole.get(language, (0, 0))
+        totals[language][part] = own.get(part, 0) + terms
         sizes.append((part, lang, source, own.get(part, 0) + terms, total + terms))
-    named = documents.sparkSession.createDataFrame(
-        sizes, "part long, lang string, source string, own_size long, lang_size long")
+    named = F.broadcast(
+        spark.createDataFrame(sizes, "part int, lang string, source string, own_size long, lang_size long"))
 
     def share(count: str, size: str) -> Column:
         return F.expr(f"1 + CAST({count} + 1 AS DECIMAL(20, 0)) * {UNIT} div {size}")
