@@ -10,16 +10,14 @@ telling name.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from ferry.llm.automata import Automaton
-from ferry.llm.texts import code_points, documents_table, per_text, stored
+from ferry.llm.texts import code_points, documents_table, per_text
 
 #: Pattern of each kind, the group that holds the secret and its least length.
 KINDS = (
@@ -78,34 +76,35 @@ def run_parts(run: bytes) -> set[tuple[int, int]]:
 
 
 def candidate_spans(raw: bytes, taken: list[tuple]) -> list[tuple[int, int, bytes]]:
-    """(start, end, part) of possible secrets that touch none of the spans taken, in
-    order of start, longer ones first."""
+    """(start, end, part) of possible secrets that touch none of the spans taken, which
+    are in order of start; longer parts of a run come first."""
+    starts, ends = [], []
+    for start, end, *_ in taken:
+        if ends and start < ends[-1]:
+            ends[-1] = max(end, ends[-1])
+        else:
+            starts.append(start)
+            ends.append(end)
     found = []
     for match in CANDIDATE.finditer(raw):
         if not (_DIGITS.search(match[0]) and _LETTERS.search(match[0])):
             continue
-        near = [span for span in taken if span[0] < match.end() and match.start() < span[1]]
         for start, end in sorted(run_parts(match[0]), key=lambda part: (part[0], -part[1])):
             part, a, b = match[0][start:end], match.start() + start, match.start() + end
             if (
                 len(part) >= LEAST_LENGTH and _DIGITS.search(part) and _LETTERS.search(part)
-                and not any(span[0] < b and a < span[1] for span in near)
+                # The stretches that end after its start begin after its end.
+                and bisect_right(ends, a) == bisect_left(starts, b)
             ):
                 found.append((a, b, part))
     return found
 
 
-def _scan(rows: Iterator[tuple]) -> Iterator[tuple]:
-    for doc_id, raw in rows:
-        raw = raw or b""
-        spans = pattern_spans(raw)
-        runs = candidate_spans(raw, spans)
-        at = code_points(raw, [place for span in (*spans, *runs) for place in span[:2]])
-        yield (
-            doc_id,
-            [(KINDS[kind][0], at[a], at[b], secret.decode()) for a, b, kind, secret in spans],
-            [(LEARNED, at[a], at[b], run.decode()) for a, b, run in runs],
-        )
+def _labelled(rows: Iterator[tuple]) -> Iterator[tuple]:
+    for (raw,) in rows:
+        for *_, kind, secret in pattern_spans(raw or b""):
+            if len(secret) <= EXAMPLE_LENGTH:
+                yield KINDS[kind][0], secret.decode()
 
 
 def learn_formats(examples: DataFrame) -> list[tuple[Automaton, float]]:
@@ -116,7 +115,7 @@ def learn_formats(examples: DataFrame) -> list[tuple[Automaton, float]]:
     """
     order = Window.partitionBy("kind").orderBy(F.xxhash64("secret"), "secret")
     sample = (
-        examples.where(F.length("secret") <= EXAMPLE_LENGTH).distinct()
+        examples.distinct()
         .withColumn("place", F.row_number().over(order)).where(F.col("place") <= EXAMPLES)
         .orderBy("kind", "place")
     )
@@ -131,13 +130,13 @@ def learn_formats(examples: DataFrame) -> list[tuple[Automaton, float]]:
     return learned
 
 
-def fitting_parts(parts: list[dict], formats: list[tuple[Automaton, float]]) -> list[dict]:
+def fitting_parts(parts: list[tuple[int, int, bytes]], formats: list[tuple[Automaton, float]]) -> list[tuple]:
     """The parts that fit a format; of those that overlap, the first."""
     found, end = [], 0
     for part in parts:
-        if part["start"] >= end and any(a.score(part["secret"]) >= least for a, least in formats):
+        if part[0] >= end and any(a.score(part[2].decode()) >= least for a, least in formats):
             found.append(part)
-            end = part["end"]
+            end = part[1]
     return found
 
 
@@ -148,22 +147,24 @@ def find_secrets(documents: DataFrame) -> DataFrame:
     a learned format is at least that of its own examples; both are arrays of
     (kind, start, end, secret) in code points, ends exclusive. Null and empty texts
     have none; repeated rows each return; without any pattern match nothing is
-    learned or added. Only ``doc_id`` and ``text`` are read.
+    learned or added. Only ``doc_id`` and ``text`` are read, the texts twice: first for
+    examples, then for everything, so that no secret is stored in between.
     """
-    scanned = stored(per_text(documents, f"doc_id long, spans {SPANS}, runs {SPANS}", _scan), "secrets")
-    formats = learn_formats(
-        scanned.select(F.explode("spans").alias("span")).select("span.kind", "span.secret"))
-
-    schema = StructType.fromDDL(f"doc_id long, spans {SPANS}, added {SPANS}")
-    arrow = to_arrow_schema(schema)
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            doc_ids, spans, runs = batch.columns
-            added = [fitting_parts(parts, formats) for parts in runs.to_pylist()]
-            yield pa.RecordBatch.from_arrays([doc_ids, spans, pa.array(added, arrow[2].type)], schema=arrow)
-
-    return scanned.mapInArrow(score, schema)
+    formats = learn_formats(per_text(documents, "kind string, secret string", _labelled, ()))
+
+    def scan(rows: Iterator[tuple]) -> Iterator[tuple]:
+        for doc_id, raw in rows:
+            raw = raw or b""
+            spans = pattern_spans(raw)
+            added = fitting_parts(candidate_spans(raw, spans), formats) if formats else []
+            at = code_points(raw, [place for span in (*spans, *added) for place in span[:2]])
+            yield (
+                doc_id,
+                [(KINDS[kind][0], at[a], at[b], secret.decode()) for a, b, kind, secret in spans],
+                [(LEARNED, at[a], at[b], part.decode()) for a, b, part in added],
+            )
+
+    return per_text(documents, f"doc_id long, spans {SPANS}, added {SPANS}", scan)
 
 
 def _listed(spans: Column) -> Column:

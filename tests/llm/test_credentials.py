@@ -5,7 +5,7 @@ import re
 from hashlib import sha256
 
 from ferry.llm.automata import Automaton
-from ferry.llm.credentials import document_secrets, find_secrets
+from ferry.llm.credentials import candidate_spans, document_secrets, find_secrets, pattern_spans
 
 SCHEMA = "doc_id long, text string, spans string"
 HEX, BASE32 = "0123456789abcdef", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
@@ -82,3 +82,14 @@ def test_no_examples_and_no_rows(spark):
     plain = spark.createDataFrame([(1, "nothing here but mail2.example-site.com", None)], SCHEMA)
     assert [tuple(r) for r in find_secrets(plain).collect()] == [(1, [], [])]
     assert find_secrets(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_long_lists_of_secrets_take_linear_time():
+    # made-up checksums of a file list, and one run of characters with many values in it
+    made = random.Random(4)
+    lines = [f"{key}  folder/file-{n}.bin a1-{key[:20]}" for n, key in enumerate(keys(made, 60_000, "", HEX, 40))]
+    raw = "\n".join(lines).encode()
+    spans = pattern_spans(raw)
+    assert len(spans) == len(lines) and len(candidate_spans(raw, spans)) >= len(lines)
+    run = "=".join(f"token={key[:12]}" for key in keys(made, 20_000, "", HEX, 12)).encode()
+    assert candidate_spans(run, pattern_spans(run)) == []
