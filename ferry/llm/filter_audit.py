@@ -7,7 +7,6 @@ filters what each step removes, and what it would have removed alone.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from hashlib import sha256
 
@@ -18,7 +17,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from ferry.llm.diagrams import all_orders
-from ferry.llm.texts import documents_table, per_text
+from ferry.llm.texts import documents_table, per_text, word_pieces
 
 #: The filters, in the order of their bits: too few words, too many repeated words, too
 #: many capitals, symbols of code, and a text that a document of smaller id has too.
@@ -31,8 +30,6 @@ SYMBOLS = b"#$%&*|"
 
 _CAPITALS = bytes(range(ord("A"), ord("Z") + 1))
 _CONTINUATIONS = bytes(range(0x80, 0xC0))
-_BLANK = re.compile(rb"[\x20\x09-\x0D]")
-_PIECE = 1 << 20
 
 STEPS = (
     "part string, filter_order string, step int, kept long, removed long, redundant long,"
@@ -40,20 +37,10 @@ STEPS = (
 )
 
 
-def _words(raw: bytes) -> Iterator[list[bytes]]:
-    """The words of a text, some at a time, so that a long one needs little memory."""
-    start = 0
-    while start < len(raw):
-        blank = _BLANK.search(raw, start + _PIECE)
-        end = blank.start() if blank else len(raw)
-        yield raw[start:end].split()
-        start = end
-
-
 def failed_filters(raw: bytes) -> int:
     """Mask of the filters that a text fails by itself."""
     count, distinct = 0, set()
-    for words in _words(raw):
+    for words in word_pieces(raw):
         count += len(words)
         distinct.update(words)
     capitals = len(raw) - len(raw.translate(None, _CAPITALS))

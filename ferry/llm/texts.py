@@ -7,6 +7,7 @@ and no string objects have to be decoded.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
@@ -17,6 +18,8 @@ from pyspark.sql.types import StructType
 
 from ferry.session import new_run_folder
 
+_BLANK = re.compile(rb"[\x20\x09-\x0D]")
+_PIECE = 1 << 20
 _CONTINUATIONS = bytes(range(0x80, 0xC0))
 
 
@@ -58,6 +61,16 @@ def per_text(
     return picked.mapInArrow(run, fields)
 
 
+def word_pieces(raw: bytes) -> Iterator[list[bytes]]:
+    """The words of a text, a million bytes at a time, so that a long one needs little memory."""
+    start = 0
+    while start < len(raw):
+        blank = _BLANK.search(raw, start + _PIECE)
+        end = blank.start() if blank else len(raw)
+        yield raw[start:end].split()
+        start = end
+
+
 def code_points(raw: bytes, places: Iterable[int]) -> dict[int, int]:
     """Code points of a UTF-8 text before each byte position."""
     if raw.isascii():

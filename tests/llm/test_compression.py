@@ -4,11 +4,15 @@ import random
 import string
 
 import zstandard
+from pyspark.sql import functions as F
 
+from ferry.llm import compression
 from ferry.llm.compression import (
-    compression_verdict, keep_good_texts, quality_report, word_statistics,
+    Bands, compression_verdict, document_quality, keep_good_texts, learn_bands, quality_report, word_statistics,
 )
 
+WIDEST = Bands({})
+
 SCHEMA = "doc_id long, text string, kept string"
 
 
@@ -41,15 +45,25 @@ def test_statistics_match_brute_force():
         )
 
 
+def test_repeats_among_very_many_words(monkeypatch):
+    made = random.Random(8)
+    words = [str(made.randrange(30)) for _ in range(3_000)]
+    plain = word_statistics(" ".join(words).encode())
+    monkeypatch.setattr(compression, "_MOST_NUMBERS", 5)
+    assert word_statistics(" ".join(words).encode()) == plain and plain[4] == brute_repeats(words) > 0
+    long = " ".join(f"w{n} \x0b\n" for n in range(600_000)) + " w1 w2 w3"
+    assert word_statistics(long.encode())[::4] == (600_003, 6)
+
+
 def test_repetition_and_noise_are_outside_the_bands():
     packer = zstandard.ZstdCompressor(level=3)
     noise = random.Random(2).randbytes(6_000)
     half = prose(3, 2_000) + " again" * 3_000
-    assert compression_verdict(prose(1).encode(), packer)[2]
-    assert not compression_verdict(b"buy now " * 500, packer)[2]
-    assert not compression_verdict(noise, packer)[2]
-    assert not compression_verdict(half.encode(), packer)[2]
-    assert not compression_verdict(b"", packer)[2]
+    assert compression_verdict(prose(1).encode(), packer, WIDEST)[2]
+    assert not compression_verdict(b"buy now " * 500, packer, WIDEST)[2]
+    assert not compression_verdict(noise, packer, WIDEST)[2]
+    assert not compression_verdict(half.encode(), packer, WIDEST)[2]
+    assert not compression_verdict(b"", packer, WIDEST)[2]
 
 
 def test_noise_is_found_wherever_it_stands():
@@ -58,9 +72,9 @@ def test_noise_is_found_wherever_it_stands():
     for size in (1_500, 3_000, 4_096, 9_000):
         good = prose(6, size)[:size]
         noise = "".join(made.choices(string.ascii_letters + string.digits + "+/", k=size))
-        assert compression_verdict(good.encode(), packer)[1:] == (0, True)
+        assert compression_verdict(good.encode(), packer, WIDEST)[1:] == (0, True)
         for text in (good + noise, noise + good):
-            ratio, share, kept = compression_verdict(text.encode(), packer)
+            ratio, share, kept = compression_verdict(text.encode(), packer, WIDEST)
             assert ratio > 1.4 and 0.3 < share < 0.7 and not kept, size
 
 
@@ -79,3 +93,23 @@ def test_odd_rows_are_judged_and_kept_rows_stay_whole(spark):
 
 def test_empty_table(spark):
     assert quality_report(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_limits_come_from_the_corpus(spark):
+    # made-up texts: most shrink alike, many are near copies of one, few repeat themselves
+    texts = [prose(n) for n in range(120)] + [prose(7) + str(n) for n in range(60)]
+    odd = [prose(n, 200) + " " + " ".join([prose(n, 40)] * 5) for n in range(300, 306)]
+    rows = [(n, text, None) for n, text in enumerate(texts + odd)]
+    report = {row.doc_id: row.kept for row in quality_report(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert [n for n, kept in report.items() if not kept] == list(range(180, 186))
+    once = learn_bands(spark.createDataFrame(rows, SCHEMA))
+    assert once == learn_bands(spark.createDataFrame(rows + rows[:1] * 500, SCHEMA).repartition(3))
+
+
+def test_bands_tell_bad_texts_from_good_ones(spark, data_root):
+    folder = f"{data_root}/sf0.1"
+    labels = spark.read.parquet(f"{folder}/labels.parquet")
+    found = document_quality(spark, folder).where("not base_failed").join(labels, "doc_id").where("toxic = 0")
+    kept = {row.quality: row.kept / row.n for row in found.groupBy("quality").agg(
+        F.count_if("kept").alias("kept"), F.count("*").alias("n")).collect()}
+    assert kept[1] >= 0.99 and kept[0] <= 0.7
