@@ -1,11 +1,10 @@
 """URL filter: hand-written rules first, then path templates learned per host.
 
-The paths of a host form a tree. Level by level, numbers become wildcards, and branches
-whose share of blocked pages does not differ from their siblings' by more than chance
-are merged. Branches that differ stay apart, and so do words without labelled pages:
-how many siblings a branch has never changes its verdict. Every page then has a
-template, and a template is rejected when its labelled pages, smoothed, are hardly ever
-good ones.
+The paths of a host form a tree. Branch by branch, numbers become wildcards, as does any
+value where most paths bring a new one; branches whose share of blocked pages does not
+differ from their siblings' by more than chance are merged. Branches that differ stay
+apart, and so do lasting words without labelled pages. Every page then has a template, and
+a template is rejected when its labelled pages, smoothed, are hardly ever good ones.
 """
 
 from __future__ import annotations
@@ -59,48 +58,64 @@ def matching_rule(rules: Sequence[tuple[str, str]], host: str = "host", path: st
     return F.array_max(F.array(*found))
 
 
+WIDTH = sqrt(0.5 * log(2 / CONFIDENCE))
+#: Where more than this share of paths bring a value of their own, any value is a wildcard.
+NEW_VALUES = 0.5
+#: What tells the nodes of the trees apart.
+NODE = ["host", "template"]
+
+
 def _chance(count: Column, other: Column) -> Column:
     """Largest difference by chance between two shares, taken of so many pages each."""
-    width = F.lit(sqrt(0.5 * log(2 / CONFIDENCE)))
-    return F.try_divide(width, F.sqrt(count)) + F.try_divide(width, F.sqrt(other))
+    return F.try_divide(F.lit(WIDTH), F.sqrt(count)) + F.try_divide(F.lit(WIDTH), F.sqrt(other))
 
 
-def _generalised(segment: Column, labelled: Column) -> Column:
+def _generalised(segment: Column, labelled: Column, varied: Column | bool = False) -> Column:
     """What stands for a segment that does not differ from those beside it."""
-    return F.when(segment.rlike("[0-9]"), "*").when(labelled > 0, "~").otherwise(segment)
-
-
-def _grow(tree: DataFrame, level: int) -> DataFrame:
-    """Extend all templates by one generalised segment, or by all that are left where a
-    path is alone: nothing beside it can differ. ``growing`` tells which go on.
-
-    All paths of ``tree`` have more than ``level`` segments.
-    """
-    tree = tree.withColumn("next", F.get("segments", F.lit(level)))
-    node = ["host", "template"]
-    branches = tree.groupBy(*node, "next").agg(
+    return F.when(segment.rlike("[0-9]") | F.lit(varied), "*").when(labelled > 0, "~").otherwise(segment)
+
+
+def _follow(tree: DataFrame) -> DataFrame:
+    """Extend each template by all segments that its paths have in common: where nothing
+    branches, nothing can differ. The number of rounds so depends on branches, not depth."""
+    ends = tree.groupBy(*NODE).agg(
+        F.min("rest").alias("least"), F.max("rest").alias("most"), F.sum(F.col("allowed") + F.col("blocked")).alias("labelled"))
+    # All others lie between the least and the greatest, and so share what these share.
+    differs = F.array_position(F.zip_with("least", "most", lambda a, b: ~a.eqNullSafe(b)), True).cast("int")
+    common = F.when(differs == 0, F.size("least")).otherwise(differs - 1)
+    shared = F.transform(F.slice("least", F.lit(1), common), lambda s: _generalised(s, F.col("labelled")))
+    steps = ends.select(*NODE, common.alias("common"), F.array_join(shared, "/").alias("shared"))
+    return tree.join(steps, NODE).select(
+        "host", "path", "allowed", "blocked",
+        F.when(F.col("common") > 0, F.concat_ws("/", "template", "shared")).otherwise(F.col("template")).alias("template"),
+        F.slice("rest", F.col("common") + 1, F.size("rest")).alias("rest"))
+
+
+def _branch(tree: DataFrame) -> DataFrame:
+    """Extend the template of each path that goes on by one generalised segment."""
+    tree = tree.withColumn("next", F.get("rest", F.lit(0)))
+    branches = tree.groupBy(*NODE, "next").agg(
         F.sum("allowed").alias("good"), F.sum("blocked").alias("bad"),
         F.count("*").alias("paths"), F.count_if(F.col("allowed") + F.col("blocked") > 0).alias("known"))
-    siblings = branches.groupBy(*node).agg(
-        F.sum("good").alias("all_good"), F.sum("bad").alias("all_bad"),
-        F.sum("paths").alias("all_paths"), F.sum("known").alias("all_known"))
+    siblings = branches.groupBy(*NODE).agg(
+        F.sum("good").alias("all_good"), F.sum("bad").alias("all_bad"), F.sum("paths").alias("all_paths"),
+        F.sum("known").alias("all_known"), F.count_if(F.col("paths") == 1).alias("single"))
     labelled, all_labelled = F.col("good") + F.col("bad"), F.col("all_good") + F.col("all_bad")
     difference = F.abs(F.try_divide("bad", labelled) - F.try_divide("all_bad", all_labelled))
     differs = difference > _chance(labelled, all_labelled)
     # Without labels, although too many of the paths beside it have some.
     others = F.col("all_paths") - F.col("paths")
     left_out = F.try_divide("all_known", others) > _chance(F.col("paths"), others)
-    steps = branches.join(siblings, node).select(
-        *node, "next", "all_paths",
+    # The share of values seen once is the chance that the next path brings a new one. It
+    # is judged like the others only where most of these have labels.
+    varied = F.least("single", "all_known") / F.col("all_paths") - WIDTH / F.sqrt("all_paths") > NEW_VALUES
+    steps = branches.join(siblings, NODE).select(
+        *NODE, "next",
         F.when(F.when(labelled > 0, differs).otherwise(left_out), F.col("next"))
-        .otherwise(_generalised(F.col("next"), labelled)).alias("step"))
-    alone, rest = F.col("all_paths") == 1, F.slice("segments", level + 1, F.size("segments"))
-    remaining = F.transform(rest, lambda s: _generalised(s, F.col("allowed") + F.col("blocked")))
-    return tree.join(steps, [*node, "next"]).select(
-        "host", "path", "segments", "allowed", "blocked",
-        F.concat_ws("/", "template", F.when(alone, F.array_join(remaining, "/")).otherwise(F.col("step")))
-        .alias("template"),
-        (~alone & (F.size("segments") > level + 1)).alias("growing"))
+        .otherwise(_generalised(F.col("next"), labelled, varied)).alias("step"))
+    return tree.join(steps, [*NODE, "next"]).select(
+        "host", "path", "allowed", "blocked", F.concat_ws("/", "template", "step").alias("template"),
+        F.slice("rest", F.lit(2), F.size("rest")).alias("rest"))
 
 
 def path_templates(labelled: DataFrame) -> DataFrame:
@@ -116,14 +131,17 @@ def path_templates(labelled: DataFrame) -> DataFrame:
 
     tree = stored(
         labelled.groupBy("host", "path").agg(count("allow").alias("allowed"), count("block").alias("blocked"))
-        .withColumn("segments", F.filter(F.split("path", "/"), lambda s: s != ""))
-        .withColumn("template", F.lit("")).withColumn("growing", F.size("segments") > 0),
+        .withColumn("template", F.lit(""))
+        .withColumn("rest", F.filter(F.split("path", "/"), lambda s: s != "")),
         "paths",
     )
-    grown, level = tree.where("not growing"), 0
-    while not (growing := tree.where("growing")).isEmpty():
-        tree = stored(_grow(growing, level), "paths")
-        grown, level = grown.unionByName(tree.where("not growing")), level + 1
+    more = F.size("rest") > 0
+    grown = tree.where(~more)
+    while not (growing := tree.where(more)).isEmpty():
+        tree = stored(_follow(growing), "paths")
+        grown, growing = grown.unionByName(tree.where(~more)), tree.where(more)
+        tree = stored(_branch(growing), "paths")
+        grown = grown.unionByName(tree.where(~more))
     tree = grown
     purity = tree.groupBy("host", "template").agg(
         ((F.sum("allowed") + 1) / (F.sum("allowed") + F.sum("blocked") + 2)).alias("purity"))

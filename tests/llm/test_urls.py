@@ -2,6 +2,7 @@
 
 import re
 
+from ferry.llm import urls
 from ferry.llm.urls import RULES, judge_urls, path_templates
 
 SCHEMA = "page_id long, url string, host string, verdict string"
@@ -65,11 +66,11 @@ def test_blocked_branches_merge_and_good_ones_stay_apart(spark):
 
 def test_verdicts_do_not_depend_on_the_number_of_siblings(spark):
     words = [a + b for a in "ghijklmn" for b in "abcdefgh"]
-    urls = {
+    pages = {
         f"http://h{count}.net/{word}/{i}" for count in (50, 51, 64)
         for word in ["es", "fr", "en", *words[: count - 3]] for i in range(5)
     }
-    found = judge_urls(spark.createDataFrame([(i, url, "", None) for i, url in enumerate(urls)], SCHEMA)).collect()
+    found = judge_urls(spark.createDataFrame([(i, url, "", None) for i, url in enumerate(pages)], SCHEMA)).collect()
     assert len(found) == 5 * (50 + 51 + 64)
     for row in found:
         assert row.verdict == ("block" if row.path[:4] in ("/es/", "/fr/") else "allow"), row
@@ -94,5 +95,25 @@ def test_branches_that_part_deep_down_are_told_apart(spark):
     assert found[f"{deep}/ads/900"].purity < 0.1 < 0.9 < found[f"{deep}/news/900"].purity
 
 
+def test_new_words_join_a_level_of_ever_new_words(spark):
+    # made-up shop pages: each has a name of its own
+    rows = [("h.org", f"/ads/{chr(97 + n % 26)}{chr(97 + n // 26)}-pills", "block") for n in range(200)]
+    rows += [("h.org", "/ads/new-pills", None), ("h.org", "/ads/123", None), ("h.org", "/about", None)]
+    # Users' pages are new words too, but the few labels beside them say nothing about them.
+    rows += [("u.org", f"/user{chr(97 + n % 26)}{chr(97 + n // 26)}", "block" if n < 20 else None) for n in range(200)]
+    found = {r.path: r.purity for r in path_templates(
+        spark.createDataFrame(rows, "host string, path string, verdict string")).collect()}
+    assert found["/ads/new-pills"] == found["/ads/123"] < 0.1 and found["/about"] == 0.5
+    assert found["/userrh"] == 0.5
+
+
+def test_rounds_follow_branches_not_depth(spark, monkeypatch):
+    rounds = []
+    monkeypatch.setattr(urls, "_branch", lambda tree, branch=urls._branch: rounds.append(1) or branch(tree))
+    rows = [("h.org", "/a" * 300 + f"/{name}" + "/b" * 300, verdict) for name, verdict in (("x", "block"), ("y", None))]
+    found = path_templates(spark.createDataFrame(rows, "host string, path string, verdict string")).collect()
+    assert len(found) == 2 and len(rounds) <= 2
+
+
 def test_no_rows(spark):
     assert judge_urls(spark.createDataFrame([], SCHEMA)).count() == 0
