@@ -12,7 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
@@ -105,6 +105,27 @@ def shared_passages(documents: DataFrame, bitmap: np.ndarray) -> DataFrame:
     return per_text(documents, "doc_id long, checksum long, words array<long>, seeds array<long>", read)
 
 
+def _left_out(words: str) -> Column:
+    """How many seeds of an item are not looked for: under half of those that it needs.
+
+    Each shared seed covers five words at most, so too few of them cannot suffice.
+    """
+    return F.floor((F.ceil(F.size(words) * COVERAGE / SEED_WORDS) - 1) / 2)
+
+
+def rare_seeds(items: DataFrame, passages: DataFrame) -> DataFrame:
+    """(item, seed) without the seeds of each item that most documents have.
+
+    Common phrases would pair every document that has them with every item. A document
+    that holds an item shares more seeds with it than are left out, so none is lost.
+    """
+    common = passages.select(F.explode("seeds").alias("seed")).groupBy("seed").agg(F.count("*").alias("documents"))
+    seeds = items.dropDuplicates(["item"]).select("item", _left_out("words").alias("left_out"), F.explode("seeds").alias("seed"))
+    order = Window.partitionBy("item").orderBy(F.desc("documents"), "seed")
+    ranked = seeds.join(common, "seed").withColumn("place", F.row_number().over(order))
+    return ranked.where("place > left_out").select("item", "seed")
+
+
 def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         items, texts = batch.column("item_words").to_pylist(), batch.column("words").to_pylist()
@@ -127,14 +148,14 @@ def contaminated_documents(documents: DataFrame, benchmark: DataFrame) -> DataFr
     items = stored(benchmark_items(benchmark), "items")
     seeds = items.select("item", F.explode("seeds").alias("seed"))
     passages = stored(shared_passages(documents, seed_bitmap(seeds)).distinct(), "passages")
-    # Each of an item's shared seeds covers five words at most: too few cannot suffice.
+    rare = rare_seeds(items, passages)
     pairs = (
-        passages.select("doc_id", "checksum", F.explode("seeds").alias("seed")).join(seeds, "seed")
+        passages.select("doc_id", "checksum", F.explode("seeds").alias("seed")).join(rare, "seed")
         .groupBy("doc_id", "checksum", "item").count()
     )
     found = (
         pairs.join(items.select("item_id", "item", F.col("words").alias("item_words")), "item")
-        .where(F.col("count") * SEED_WORDS >= F.size("item_words") * COVERAGE)
+        .where((F.col("count") + _left_out("item_words")) * SEED_WORDS >= F.size("item_words") * COVERAGE)
         .join(
             passages.select(F.col("doc_id").alias("of"), F.col("checksum").alias("text"), "words"),
             F.col("doc_id").eqNullSafe(F.col("of")) & (F.col("checksum") == F.col("text")))

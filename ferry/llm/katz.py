@@ -63,15 +63,16 @@ class Words:
 
 
 def backoff(
-    counts: np.ndarray, followers: np.ndarray, follower_mass: np.ndarray, factors: np.ndarray
+    counts: np.ndarray, followers: np.ndarray, follower_mass: np.ndarray, factors: np.ndarray, unseen: float
 ) -> tuple[np.ndarray, np.ndarray]:
     """(total, weight) of histories: what pair counts are divided by, and the factor
     on the probability of words that never followed.
 
     ``followers[h, r - 1]`` is how many different words followed history h exactly r
-    times, ``follower_mass`` the sum of the single-word probabilities of all followers.
+    times, ``follower_mass`` the sum of the single-word probabilities of all followers. What
+    is left for other words is at least that of the ``unseen`` ones, which never follow.
     """
     rank = np.arange(1, LARGEST + 1)
     free = followers @ (rank * (1 - factors[1 : LARGEST + 1]))
     total = np.where(free > 0, counts, counts + 1).astype(float)
-    return total, np.where(counts > 0, np.where(free > 0, free, 1) / total / (1 - follower_mass), 1.0)
+    return total, np.where(counts > 0, np.where(free > 0, free, 1) / total / np.maximum(1 - follower_mass, unseen), 1.0)

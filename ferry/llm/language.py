@@ -14,6 +14,7 @@ from dataclasses import dataclass
 from itertools import batched
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -87,8 +88,8 @@ def cluster(vectors: np.ndarray, count: int) -> np.ndarray:
 def fit_centroids(labelled: DataFrame) -> Centroids | None:
     """Centroids of every language in (doc_id, text, lang) rows; None without any.
 
-    Fits on at most ``EXAMPLES`` texts of a language, chosen by hashed doc_id, so
-    the sample that reaches the driver stays small whatever the size of the corpus.
+    Fits on at most ``EXAMPLES`` texts of a language, chosen by hashed doc_id. Each
+    language is clustered in a task of its own; only its centroids reach the driver.
     """
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
     chosen = (
@@ -105,26 +106,33 @@ def fit_centroids(labelled: DataFrame) -> Centroids | None:
             used = counts.nonzero()[0]
             yield doc_id, lang, used.tolist(), counts[used].tolist()
 
-    sample = per_text(
-        texts, "doc_id long, lang string, at array<int>, n array<long>", count, ("doc_id", "lang")
-    ).collect()
-    if not sample:
+    sample = stored(
+        per_text(texts, "doc_id long, lang string, at array<int>, n array<long>", count, ("doc_id", "lang")), "counts")
+    examples = sample.count()
+    if not examples:
         return None
-    sample.sort(key=lambda row: (row.lang, row.doc_id))
-    counts = np.zeros((len(sample), 1 << DIMENSION_BITS), np.float32)
-    for row, example in zip(counts, sample):
-        row[example.at] = example.n
-    rarity = np.log((1 + len(counts)) / (1 + (counts > 0).sum(axis=0))).astype(np.float32) + 1
-    vectors, names = weighted(counts, rarity), np.array([row.lang for row in sample])
-    languages, found, least = [], [], []
-    for language in sorted(set(names)):
-        own = vectors[names == language]
-        centroids = cluster(own, CENTROIDS)
-        limit = np.quantile((own @ centroids.T).max(axis=1), REJECTED_EXAMPLES)
-        languages += [language] * len(centroids)
-        found.append(centroids)
-        least += [limit] * len(centroids)
-    return Centroids(languages, np.vstack(found), np.array(least), rarity)
+    found_in = np.zeros(1 << DIMENSION_BITS, np.int64)
+    for at, times in sample.select(F.explode("at").alias("at")).groupBy("at").count().collect():
+        found_in[at] = times
+    rarity = np.log((1 + examples) / (1 + found_in)).astype(np.float32) + 1
+
+    def fit(own: pa.Table) -> pa.Table:
+        counts = np.zeros((len(own), len(rarity)), np.float32)
+        for row, example in zip(counts, own.sort_by("doc_id").to_pylist()):
+            row[example["at"]] = example["n"]
+        vectors = weighted(counts, rarity)
+        centroids = cluster(vectors, CENTROIDS)
+        limit = float(np.quantile((vectors @ centroids.T).max(axis=1), REJECTED_EXAMPLES))
+        return pa.table({
+            "lang": [own["lang"][0].as_py()], "least": [limit],
+            "centroids": pa.array([centroids.astype(np.float32).tobytes()], pa.binary())})
+
+    fitted = sorted(sample.groupBy("lang").applyInArrow(fit, "lang string, least double, centroids binary").collect())
+    vectors = [np.frombuffer(row.centroids, np.float32).reshape(-1, len(rarity)) for row in fitted]
+    sizes = [len(centroids) for centroids in vectors]
+    return Centroids(
+        [row.lang for row, size in zip(fitted, sizes) for _ in range(size)], np.vstack(vectors),
+        np.repeat([row.least for row in fitted], sizes), rarity)
 
 
 def identify_languages(documents: DataFrame, centroids: Centroids | None) -> DataFrame:

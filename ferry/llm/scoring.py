@@ -223,7 +223,7 @@ def _add_pairs(words: Words) -> Callable[[pa.Table], pa.Table]:
             own = history[history_end - len(h) : history_end]
             answers.append((
                 row["chunk"], row["part"], packed(totals[place[pair_end - len(k) : pair_end]]), None,
-                packed(followers[own].T.ravel()), packed(mass[own].astype(np.float32)), None))
+                packed(followers[own].T.ravel()), packed(mass[own]), None))
         spread = (
             None, rows[0]["part"], None, packed(known[frequent]), packed(followers[frequent].T.ravel()),
             packed(mass[frequent]), _times(totals).tolist())
@@ -266,12 +266,12 @@ def _evaluate(
     for answer, (_, at, histories, _) in zip(answers, chunk.histories()):
         totals[chunk.pair_order[at]] = unpacked(answer["totals"], np.int64)
         followers[histories] = unpacked(answer["followers"], np.int64).reshape(LARGEST, -1).T
-        mass[histories] = unpacked(answer["mass"], np.float32)
+        mass[histories] = unpacked(answer["mass"], np.float64)
     spread = np.flatnonzero(chunk.frequent)
     place = np.searchsorted(frequent[0], chunk.words[spread] & _KEY)
     followers[spread], mass[spread] = frequent[1][place], frequent[2][place]
 
-    total, weight = backoff(chunk.totals, followers, mass, factors)
+    total, weight = backoff(chunk.totals, followers, mass, factors, words.unseen)
     single = words.probability(chunk.totals)
     chance = np.where(
         totals > 0, discounted(totals, factors) / total[chunk.history],

@@ -1,8 +1,10 @@
 """Language identification measured on held-out texts of made-up languages."""
 
 import random
+from collections import Counter
+from math import log, sqrt
 
-from ferry.llm.language import document_languages, fit_centroids, identify_languages
+from ferry.llm.language import DIMENSION_BITS, document_languages, fit_centroids, identify_languages
 
 SCHEMA = "doc_id long, text string, lang string, score string"
 SYLLABLES = {
@@ -39,6 +41,24 @@ def test_held_out_texts_get_their_language(spark, tmp_path):
     assert all(0 <= r.score <= 1 for r in found)
 
 
+def test_matches_a_plain_nearest_centroid(spark):
+    model = fit_centroids(spark.createDataFrame(corpus()[:360], SCHEMA))
+    long = sentences(5, "cc", 250_000)
+    assert len(long) > 1 << 20
+    texts = [sentences(n, lang, 1 + n % 9) for n in range(40) for lang in SYLLABLES] + [long, "Q", "ü" * 9]
+    found = {r.doc_id: r for r in identify_languages(
+        spark.createDataFrame([(n, text, None, None) for n, text in enumerate(texts)], SCHEMA), model).collect()}
+    for n, text in enumerate(texts):
+        raw = b" " + "".join(c.lower() if c.isascii() else c for c in text).encode() + b" "
+        counts = Counter(
+            int.from_bytes(raw[i : i + 3]) * 2654435761 % 2**32 >> 32 - DIMENSION_BITS for i in range(len(raw) - 2))
+        weights = {at: log(1 + times) * model.rarity[at] for at, times in counts.items()}
+        length = sqrt(sum(weight**2 for weight in weights.values()))
+        cosines = [sum(weight * vector[at] for at, weight in weights.items()) / length for vector in model.vectors]
+        assert abs(found[n].score - max(cosines)) < 1e-4
+        assert max(c for c, lang in zip(cosines, model.languages) if lang == found[n].lang) > max(cosines) - 1e-4
+
+
 def test_foreign_text_is_rejected(spark):
     model = fit_centroids(spark.createDataFrame(corpus()[:360], SCHEMA))
     other = spark.createDataFrame(

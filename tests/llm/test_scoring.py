@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ferry.llm import scoring
 from ferry.llm.arrays import packed, unpacked
-from ferry.llm.katz import LARGEST, discounts
+from ferry.llm.katz import LARGEST, Words, backoff, discounts
 
 SCHEMA = "doc_id long, text string, held_out string, words string"
 
@@ -92,6 +92,24 @@ def test_scores_match_the_plain_model(spark, frequent):
     assert sum(r.score for r in held) > sum(r.base_score for r in held) * 1.05
 
 
+@pytest.mark.parametrize("tokens", [10**7, 5 * 10**7, 10**12])
+def test_a_history_that_every_word_follows(tokens):
+    # A closed vocabulary: only unseen words are left, so they get all that is free.
+    words = Words.of(tokens, 100, np.zeros(LARGEST + 2, np.int64))
+    mass = words.probability(np.full(100, tokens // 100)).sum()
+    followers = np.array([[2, 0, 0, 0, 0]])
+    factors = np.array([1, 0.5, 1, 1, 1, 1, 1])
+    total, weight = backoff(np.array([tokens // 100]), followers, np.array([mass]), factors, words.unseen)
+    assert weight[0] * words.unseen == pytest.approx(1 / total[0], rel=1e-3)
+
+
+def test_scores_of_a_closed_vocabulary_are_finite(spark):
+    made = random.Random(9)
+    rows = [(i, " ".join(made.choices("abcd", k=400)), None, None) for i in range(200)]
+    found = scoring.score_texts(spark.createDataFrame(rows + [(999, "a new a", None, None)], SCHEMA), F.col("doc_id") == 999)
+    assert all(np.isfinite(row.score) for row in found.collect())
+
+
 def test_arrays_round_trip():
     values = np.random.default_rng(1).integers(0, 1 << 40, 1_000).astype(np.uint64)
     assert (unpacked(packed(values, 5), np.uint64, 5) == values).all()
