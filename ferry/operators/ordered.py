@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ferry.session import shared_folder
+
 
 def running_total(
     df: DataFrame,
@@ -92,3 +94,18 @@ def max_before(
         .withColumn(out, F.greatest(F.col("__local"), F.col("__carry")))
         .drop("__bucket", "__local", "__carry")
     )
+
+
+def number_in_order(df: DataFrame, order_cols: Sequence[str], out: str = "number") -> DataFrame:
+    """Add ``out``: 1, 2, 3... in ``order_cols`` order, without gaps. The columns must
+    identify a row. Rows are sorted in ranges; only the sizes of these meet in one task."""
+    shared_folder(df.sparkSession)  # make sure checkpoints have a home
+    place = F.monotonically_increasing_id()  # partition number, then 33 bits for the row in it
+    ranged = df.repartitionByRange(*order_cols).sortWithinPartitions(*order_cols).select("*", place.alias("__place")).checkpoint()
+    part = F.shiftright("__place", 33)
+    sizes = ranged.groupBy(part.alias("__part")).agg(F.count("*").alias("__size"))
+    before = Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("__part", F.coalesce(F.sum("__size").over(before), F.lit(0)).alias("__before"))
+    numbered = ranged.withColumn("__part", part).join(offsets, "__part")
+    row = F.col("__place") - F.shiftleft("__part", 33)
+    return numbered.withColumn(out, row + F.col("__before") + 1).drop("__part", "__place", "__before")

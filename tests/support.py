@@ -11,7 +11,7 @@ import duckdb
 import numpy as np
 import pandas as pd
 
-TABLES = ["departments", "employees", "employee_changes", "payments", "expense_lines"]
+TABLES = ["departments", "employees", "employee_changes", "payments", "expense_lines", "subsidiary_staff"]
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
