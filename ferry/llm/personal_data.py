@@ -95,8 +95,9 @@ class PersonalDataTagger:
             if words:
                 sentences.append(([word[0].encode() for word in words], labels))
         # What all examples of a kind hold, its other spans must hold too.
+        held = [(kind, text[a:b].encode()) for text, spans in labelled for kind, a, b in spans]
         self._needs = {
-            kind: [mark for mark in (_DIGIT, _BRACKET) if all(mark.search(t[a:b].encode()) for t, found in labelled for k, a, b in found if k == kind)]
+            kind: [mark for mark in (_DIGIT, _BRACKET) if all(mark.search(data) for k, data in held if k == kind)]
             for kind in self.kinds
         }
         self._tagger = Tagger(sentences, 1 + len(self.kinds)) if self.kinds else None

@@ -58,7 +58,8 @@ SENTENCES = (
     "nacido el {birth_date} en <word>",
     "SSN {national_id} <word>", "social security number {national_id}", "passport no. {national_id} <word>",
     "tax id {national_id} , <word>", "IBAN {account} <word> <word>", "to account {account} <word>", "<word> {account} <word>",
-    "<word> <word> <word> <word> <word> <word> <word> <word> <word>", "<word> <word> <word> <word> <word> <word> <word>", "<word> <word> <number> <word> <word> <code> <word>",
+    "<word> <word> <word> <word> <word> <word> <word> <word> <word>", "<word> <word> <word> <word> <word> <word> <word>",
+    "<word> <word> <number> <word> <word> <code> <word>",
     "<word> on <date> <word> <word> <number>", "The <word> of <date> , <word> <word>", "<number> <number> <number> <word>",
     "<word> costs <number> and <number> <word>", "<date> <word> <word> at <word> <word>", "<code> <word> <code> <number>",
     "<number> <word> <number> <word> <date> <number>", "pages <code> , <date> and <number>", "<word> at <word> dot <word>",
