@@ -334,9 +334,10 @@ def merge_batches(
     the target or arrives now, which is the result of applying the batches one by
     one in order; because that rule is idempotent, applying a batch again
     (``replay_from``) changes nothing. The target is laid out by ranges of the key.
-    Each run reads and writes only the ranges that its rows fall into, as a new version, and then
-    records them in ``<target>/_versions``; an interrupted run leaves the previous
-    versions current. Superseded versions stay until the table's owner removes them.
+    Each run reads only the ranges that its rows fall into, writes them as a new version
+    and then records them in ``<target>/_versions``; an interrupted run leaves the
+    previous versions current. Superseded versions stay until the table's owner removes
+    them.
     Returns the number of batches merged.
     """
     version, done = merge_commits(spark, target_path).agg(F.max("version"), F.max("batch_id")).first()
