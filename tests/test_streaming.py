@@ -16,6 +16,7 @@ from ferry.plans.expenses import parse_expense_lines, valid_expenses
 from ferry.streaming import changes as change_streams
 from ferry.streaming import expenses as expense_streams
 from ferry.streaming import payments as pay_streams
+from ferry.streaming import watch
 from ferry.streaming.epochs import commit_epoch, covering_folders, last_commit
 
 BASE = dt.datetime(2024, 3, 1)
@@ -220,3 +221,30 @@ def test_last_commit_skips_unfinished_ones(spark, scratch):
     assert last_commit(spark, scratch, 1 << 62, schema) == (11, (11,))
     assert last_commit(spark, scratch, 10, schema) == (3, (3,))
     assert last_commit(spark, scratch, 3, schema) == (None, None)
+
+
+def test_payments_after_changes_in_any_order(spark, scratch):
+    schema = "change_id long, employee_id long, op string, changed_at timestamp_ntz"
+    change = lambda n, days, who=9: (n, who, "U", BASE + dt.timedelta(days=days))
+    pays = [_pay(n, n, n * 1.5) for n in range(12)] + [_pay(3, 3, 4.5)]
+    changes = [change(1, -1), change(2, 3), change(2, 3), change(3, 4.5), change(4, 4.5), change(5, 12, who=8), change(6, 9.5)]
+    landing, target, cp = scratch + "/in", scratch + "/t", scratch + "/cp"
+
+    def run():
+        pairs = watch.payments_after_changes(
+            pay_streams.payment_stream(spark, landing + "/p", PAYMENTS_SCHEMA, files_per_trigger=1),
+            spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(landing + "/c"), days=3, spread=2)
+        pay_streams.ingest(pairs, target, cp)
+
+    os.makedirs(landing)
+    for n, (some_pays, some_changes) in enumerate([(pays[6:], changes[:3]), (pays[:6], changes[3:])]):  # the stream stops in between
+        _deliver(spark, landing + "/p", some_pays, PAYMENTS_SCHEMA, f"p{n}")
+        _deliver(spark, landing + "/c", some_changes, schema, f"c{n}")
+        run()
+    expected = {}
+    for pay in pays:
+        near = [(at, n) for n, who, _, at in changes if who == pay[1] and pay[6] - dt.timedelta(days=3) < at <= pay[6]]
+        if near:
+            expected[pay[0]] = max(near)[1]
+    found = watch.last_change_before(spark.read.parquet(target)).collect()
+    assert {r.payment_id: r.change_id for r in found} == expected and len(found) == len(expected)
