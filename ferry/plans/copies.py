@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import datetime as dt
 from dataclasses import dataclass
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,50 +46,51 @@ class CheckedCopy:
             F.sum(F.col("h").bitwiseAND(F.lit(0xFFFFFFFF))).alias("low"))
 
     def ranges(self, spark: SparkSession) -> DataFrame:
-        """(id_range, version, n_rows, high, low) of each range as it is now; one without
+        """(id_range, version, folder, n_rows, high, low) of each range as it is now; one without
         rows was deleted."""
         if not path_exists(spark, f"{self.path}/ranges"):
-            return spark.createDataFrame([], "id_range long, version long, n_rows long, high long, low long")
-        newest = F.max_by(F.struct("version", *_SUMS), "version").alias("newest")
+            return spark.createDataFrame([], "id_range long, version long, folder string, n_rows long, high long, low long")
+        newest = F.max_by(F.struct("version", "folder", *_SUMS), "version").alias("newest")
         return spark.read.parquet(f"{self.path}/ranges").groupBy("id_range").agg(newest).select("id_range", "newest.*")
 
     def refresh(self, source: DataFrame) -> int:
         """Make the copy equal to ``source``; return how many ranges differed."""
         spark = source.sparkSession
         held, now = self.ranges(spark).alias("held"), self._sums(source).alias("now")
-        same = F.col("held.id_range").eqNullSafe(F.col("now.id_range"))
+        both = held.join(now, F.col("held.id_range").eqNullSafe(F.col("now.id_range")), "full_outer")
+        differs = F.lit(False)
         for name in _SUMS:
-            same = same & (F.coalesce(f"held.{name}", F.lit(0)) == F.coalesce(f"now.{name}", F.lit(0)))
-        new = now.join(held, same, "left_anti").select("id_range")
-        gone = held.where("n_rows > 0").join(now, F.col("held.id_range").eqNullSafe(F.col("now.id_range")), "left_anti").select("id_range")
+            differs = differs | (F.coalesce(f"held.{name}", F.lit(0)) != F.coalesce(f"now.{name}", F.lit(0)))
+        changed = both.where(differs).select(F.coalesce("held.id_range", "now.id_range").alias("differs"))
         version = (self.ranges(spark).agg(F.max("version")).first()[0] or 0) + 1
-        # A refresh that stopped may have left this version without a record of it.
-        write_table(new.unionByName(gone), f"{self.path}/differing/version={version}", "overwrite")
-        differing = spark.read.parquet(f"{self.path}/differing/version={version}").toDF("differs")
+        # A folder of its own: a refresh that stopped may have left files of this version.
+        folder = f"version={version}-{uuid4().hex[:12]}"
+        write_table(changed, f"{self.path}/differing/{folder}")
+        differing = spark.read.parquet(f"{self.path}/differing/{folder}")
         n = differing.count()
         if n:
-            data = f"{self.path}/data/version={version}"
+            data = f"{self.path}/data/{folder}"
             rows = source.select("*", self._range().alias("id_range"))
             rows = rows.join(differing, rows["id_range"].eqNullSafe(differing["differs"]), "left_semi")
-            write_table(rows, data, "overwrite", partition_by=["id_range"])
+            write_table(rows, data, partition_by=["id_range"])
             # The source may have moved on since its checksums were added up.
             written = self._sums(spark.read.schema(source.schema).parquet(data).select(*[_q(c) for c in source.columns]))
             record = differing.join(written, F.col("differs").eqNullSafe(F.col("id_range")), "left").select(
-                F.col("differs").alias("id_range"), F.lit(version).cast("long").alias("version"),
+                F.col("differs").alias("id_range"), F.lit(version).cast("long").alias("version"), F.lit(folder).alias("folder"),
                 *[F.coalesce(name, F.lit(0)).cast("long").alias(name) for name in _SUMS])
             write_table(record.coalesce(1), f"{self.path}/ranges", "append")
         return n
 
     def rows(self, spark: SparkSession, schema) -> DataFrame:
         """The copy's rows, with the ``version`` that brought them."""
-        current = self.ranges(spark).where("n_rows > 0").select("version", "id_range").collect()
+        current = self.ranges(spark).where("n_rows > 0").select("folder", "id_range").collect()
         if not current:
             return spark.createDataFrame([], schema).withColumn("version", F.lit(0).cast("long"))
         folders = [
-            f"{self.path}/data/version={r.version}/id_range={'__HIVE_DEFAULT_PARTITION__' if r.id_range is None else r.id_range}"
+            f"{self.path}/data/{r.folder}/id_range={'__HIVE_DEFAULT_PARTITION__' if r.id_range is None else r.id_range}"
             for r in current
         ]
-        version = F.regexp_extract(F.col("_metadata.file_path"), r"/version=(\d+)/id_range=[^/]*/[^/]*$", 1).cast("long")
+        version = F.regexp_extract(F.col("_metadata.file_path"), r"/version=(\d+)-\w+/id_range=[^/]*/[^/]*$", 1).cast("long")
         return spark.read.schema(schema).parquet(*folders).withColumn("version", version)
 
 

@@ -42,6 +42,6 @@ def test_refresh_after_one_that_stopped(spark, scratch):
     copy = CheckedCopy(scratch + "/copy", "the id", keys_per_range=10)
     first, second = (spark.createDataFrame([(n, v, 0.0) for n in range(30)], SCHEMA) for v in "ab")
     copy.refresh(first)
-    second.withColumn("id_range", F.lit(7)).write.partitionBy("id_range").parquet(scratch + "/copy/data/version=2")  # never recorded
+    second.withColumn("id_range", F.lit(7)).write.partitionBy("id_range").parquet(scratch + "/copy/data/version=2-abc")  # never recorded
     assert _bag(copy.rows(spark, first.schema)) == _bag(first)
     assert copy.refresh(second) == 3 and _bag(copy.rows(spark, first.schema)) == _bag(second)
