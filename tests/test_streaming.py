@@ -175,6 +175,23 @@ def test_expense_file_stream_matches_batch_parse(spark, scratch):
     assert sorted(again.expenses(spark).collect()) == expenses
 
 
+def test_many_small_expense_files_share_a_micro_batch(spark, scratch, monkeypatch):
+    header = "expense_id,employee_id,amount,currency,spent_on\n"
+    for i in range(20):  # made-up expense files of one line each
+        path = os.path.join(scratch, "landing", f"exp_{i:02d}.csv")
+        os.makedirs(os.path.dirname(path), exist_ok=True)
+        with open(path, "w") as fh:
+            fh.write(f"{header}{i},7,5.00,EUR,2025-01-02\n")
+    for limit, fewest, most in ((None, 1, 1), (400, 3, 10)):
+        if limit:
+            monkeypatch.setattr(expense_streams, "MICRO_BATCH_BYTES", limit)
+        root = os.path.join(scratch, f"limit_{limit}")
+        stream = expense_streams.expense_file_stream(spark, os.path.join(scratch, "landing"))
+        job = expense_streams.ingest_expense_files(stream, root, os.path.join(root, "cp"))
+        assert sorted(r.expense_id for r in job.expenses(spark).collect()) == list(range(20))
+        assert fewest <= len(os.listdir(os.path.join(root, "expenses"))) <= most
+
+
 def test_seen_table_dedup_keeps_first_arrival_and_replays(spark, scratch):
     landing = os.path.join(scratch, "landing")
     b1 = [_pay(1, 1, 0, amount=5.0, load_hours=1), _pay(1, 1, 0, amount=6.0, load_hours=5), _pay(2, 1, 0, amount=7.0)]
