@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -9,45 +11,33 @@ from pyspark.sql import types as T
 from ferry.operators.columns import _q
 
 
+def _column_profile(df: DataFrame, field: T.StructField) -> DataFrame:
+    """The profile of one column, from its distinct values and how often each occurs."""
+    value, n = F.col("value"), F.col("n")
+    nan = F.isnan(value) if isinstance(field.dataType, (T.DoubleType, T.FloatType)) else F.lit(False)
+    blank = F.trim(value) == "" if isinstance(field.dataType, T.StringType) else F.lit(False)
+
+    def rows(condition: F.Column) -> F.Column:
+        return F.coalesce(F.sum(F.when(condition, n)), F.lit(0).cast("bigint"))
+
+    values = df.select(F.col(_q(field.name)).alias("value")).groupBy("value").agg(F.count(F.lit(1)).alias("n"))
+    return values.agg(
+        rows(F.lit(True)).alias("n_rows"),
+        rows(value.isNull()).alias("n_null"),
+        rows(nan).alias("n_nan"),
+        rows(blank).alias("n_blank"),
+        F.count(value).alias("n_distinct"),
+    ).select(F.lit(field.name).alias("column_name"), "*")
+
+
 def null_profile(df: DataFrame, table_name: str) -> DataFrame:
     """One row per column: ``n_rows``, ``n_null``, ``n_nan`` (floating columns),
     ``n_blank`` (strings empty after trimming) and ``n_distinct`` (exact, non-NULL).
 
-    All columns are profiled in one aggregation; Spark evaluates the distinct
-    counts by expanding each row once per column and pre-aggregating the
-    (column, value) pairs on the map side.
+    Each column is read and grouped by itself, so a task holds the distinct values of
+    one column at a time and never those of the whole table.
     """
-    zero = F.lit(0).cast("bigint")
-    cells = []
-    aggs = [F.count(F.lit(1)).alias("__rows")]
-    for i, f in enumerate(df.schema.fields):
-        c = F.col(_q(f.name))
-        aggs.append(F.count(F.when(c.isNull(), 1)).alias(f"__null{i}"))
-        if isinstance(f.dataType, (T.DoubleType, T.FloatType)):
-            aggs.append(F.count(F.when(F.isnan(c), 1)).alias(f"__nan{i}"))
-        else:
-            aggs.append(zero.alias(f"__nan{i}"))
-        if isinstance(f.dataType, T.StringType):
-            aggs.append(F.count(F.when(F.trim(c) == "", 1)).alias(f"__blank{i}"))
-        else:
-            aggs.append(zero.alias(f"__blank{i}"))
-        aggs.append(F.count_distinct(c).alias(f"__dist{i}"))
-        cells.append(
-            F.struct(
-                F.lit(f.name).alias("column_name"),
-                F.col(f"__null{i}").alias("n_null"),
-                F.col(f"__nan{i}").alias("n_nan"),
-                F.col(f"__blank{i}").alias("n_blank"),
-                F.col(f"__dist{i}").alias("n_distinct"),
-            )
-        )
-    wide = df.agg(*aggs)
-    return wide.select(F.col("__rows").alias("n_rows"), F.explode(F.array(*cells)).alias("c")).select(
-        F.lit(table_name).alias("table_name"),
-        "c.column_name",
-        "n_rows",
-        "c.n_null",
-        "c.n_nan",
-        "c.n_blank",
-        "c.n_distinct",
+    profiles = reduce(DataFrame.unionByName, [_column_profile(df, field) for field in df.schema.fields])
+    return profiles.select(F.lit(table_name).alias("table_name"), "*").select(
+        "table_name", "column_name", "n_rows", "n_null", "n_nan", "n_blank", "n_distinct"
     )

@@ -296,6 +296,16 @@ def test_null_profile(spark, items):
     assert prof["id"].n_rows == 7 and prof["id"].n_nan == 0 and prof["id"].n_distinct == 3
 
 
+def test_profile_holds_one_column_at_a_time(items):
+    plan = null_profile(items, "items")._jdf.queryExecution().executedPlan().toString()
+    assert "Expand" not in plan  # copies of whole rows, one for each column
+
+
+def test_profile_of_an_empty_table(spark):
+    (row,) = null_profile(spark.createDataFrame([], "a double"), "t").collect()
+    assert tuple(row) == ("t", "a", 0, 0, 0, 0, 0)
+
+
 def test_schema_types_of_profile(items):
     types = dict(null_profile(items, "items").dtypes)
     assert types["n_rows"] == "bigint" and types["n_distinct"] == "bigint"
