@@ -11,6 +11,7 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
+from ferry.operators import dependencies
 from ferry.operators.dependencies import LEAST_REPEATED, MOST_EXCEPTIONS, functional_dependencies
 from ferry.sinks.clustered import file_ranges, interleaved, write_clustered
 
@@ -47,6 +48,16 @@ def test_dependencies_match_plain_search(spark, widest):
     assert ("a", "odd part") in {f[:2] for f in found} and ("", "one") in {f[:2] for f in found}
 
 
+def test_certain_exceptions_are_never_too_many(spark):
+    hashes = spark.range(3_000).select(
+        F.xxhash64(F.col("id") % 40).alias("c0"), F.xxhash64(F.col("id") % 8).alias("c1"), F.xxhash64("id").alias("c2"))
+    pairs = [((0,), 1), ((0,), 2), ((1,), 0), ((1,), 2), ((), 1)]
+    certain = dependencies._least_exceptions(hashes, {(0,): [1, 2], (1,): [0, 2], (): [1]})
+    exact = dependencies._exceptions(hashes, pairs)
+    assert set(certain) == set(pairs) and all(certain[pair] <= exact[pair] for pair in pairs)
+    assert exact[(0,), 1] == 0 and certain[(0,), 2] > 1_000
+
+
 def test_dependencies_of_tiny_tables(spark):
     assert functional_dependencies(spark.createDataFrame([], "a int, b int")).count() == 0
     assert functional_dependencies(spark.createDataFrame([(1, 2)], "a int, b int")).count() == 0
