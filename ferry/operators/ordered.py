expense_claim_settlement: match claims and payments in one pass

Symptom: after the claims were parsed only once, the query still wrote 190 MB and read 354 MB of shuffles over 0.10 GB of input; keeping one row per payment and per claim accounts for 97 MB of what it writes.
Evidence: all items were shuffled three times after their places were known: to find the last claim before each, the last payment before each, and the employee's totals.
Fix: max_before() takes several values and finds both in one go. An open rest at the end of each line of money stands in for the join with the totals. Items are dealt out before the columns to compare are added.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1509 -> 650 s, shuffle 3.14 -> 1.55 GB, spill 0.00 -> 0.00 GB, read 0.70 -> 0.70 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 277 -> 277 MB; at 6 GB of input CPU 6888 -> 2019 s, shuffle 19.04 -> 9.41 GB, spill 0.00 -> 0.00 GB, read 4.19 -> 4.19 GB, longest task 60 -> 44 s, peak JVM execution memory of a task 503 -> 545 MB; with hot keys, at 1 GB of input CPU 1741 -> 609 s, shuffle 4.87 -> 1.51 GB, spill 0.00 -> 0.00 GB, read 0.70 -> 0.70 GB, longest task 7 -> 10 s, peak JVM execution memory of a task 277 -> 277 MB.

@@ -76,23 +76,25 @@ def max_before(
     df: DataFrame,
     key: str,
     order_col: str,
-    value: str,
+    value: str | Sequence[str],
     bucket: Column,
-    out: str = "max_before",
+    out: str | Sequence[str] = "max_before",
 ) -> DataFrame:
     """Add ``out``: per ``key``, the greatest ``value`` over rows strictly before
-    this one in ``order_col`` order (NULL for the first). ``order_col`` must be
-    unique within a key and ``bucket`` non-decreasing with it."""
+    this one in ``order_col`` order (NULL for the first). Several values, each with
+    its own ``out``, are found in one go. ``order_col`` must be unique within a key
+    and ``bucket`` non-decreasing with it."""
+    values, outs = ([value], [out]) if isinstance(value, str) else (list(value), list(out))
     with_bucket = df.withColumn("__bucket", bucket)
     inner = Window.partitionBy(key, "__bucket").orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
-    local = with_bucket.withColumn("__local", F.max(value).over(inner))
-    tops = local.groupBy(key, "__bucket").agg(F.max(value).alias("__top"))
+    local = with_bucket.withColumns({f"__local_{v}": F.max(v).over(inner) for v in values})
+    tops = local.groupBy(key, "__bucket").agg(*[F.max(v).alias(f"__top_{v}") for v in values])
     before = Window.partitionBy(key).orderBy("__bucket").rowsBetween(Window.unboundedPreceding, -1)
-    carried = tops.withColumn("__carry", F.max("__top").over(before)).drop("__top")
+    carried = tops.select(key, "__bucket", *[F.max(f"__top_{v}").over(before).alias(f"__carry_{v}") for v in values])
     return (
         local.join(carried, on=[key, "__bucket"], how="left")
-        .withColumn(out, F.greatest(F.col("__local"), F.col("__carry")))
-        .drop("__bucket", "__local", "__carry")
+        .withColumns({o: F.greatest(f"__local_{v}", f"__carry_{v}") for v, o in zip(values, outs)})
+        .drop("__bucket", *[f"__{part}_{v}" for part in ("local", "carry") for v in values])
     )
 
 

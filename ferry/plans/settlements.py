@@ -12,6 +12,8 @@ from ferry.plans.expenses import EXPENSE_DEDUP_BY_ID_SQL, expense_dedup_by_id
 
 #: Cents of one stretch of an employee's money; each stretch is worked on by itself.
 STRETCH = 10_000_000
+#: Cents beyond any sum.
+ENDLESS = 1 << 62
 
 
 def _laid_out(items: DataFrame, order: list[str], day: Column) -> DataFrame:
@@ -27,8 +29,9 @@ def settle(claims: DataFrame, paid: DataFrame) -> DataFrame:
 
     ``claims`` has employee_id, expense_id, spent_on and cents, ``paid`` has employee_id,
     payment_id, paid_at and cents, all above 0. Claims and payments are laid out along two
-    lines of money. What overlaps is settled: each item meets the last one of the other
-    line that starts before it, so nobody's items are ever compared in pairs.
+    lines of money, and each line goes on after its last item with a rest without an id.
+    What overlaps is settled: each item meets the last one of the other line that starts
+    before it, so nobody's items are ever compared in pairs.
     """
     lines = [
         _laid_out(claims, ["spent_on", "expense_id"], F.col("spent_on")).select(
@@ -36,29 +39,31 @@ def settle(claims: DataFrame, paid: DataFrame) -> DataFrame:
         _laid_out(paid, ["paid_at", "payment_id"], F.to_date("paid_at")).select(
             "employee_id", "start", "end", F.lit(1).alias("side"), F.col("payment_id").alias("id")),
     ]
-    items = lines[0].unionByName(lines[1]).withColumn("place", 2 * F.col("start") + F.col("side"))
-    stretch = F.floor(F.col("start") / STRETCH)
-    for side, name in ((0, "claim"), (1, "payment")):
-        items = items.withColumn("__item", F.when(F.col("side") == side, F.struct("start", "end", "id")))
-        items = max_before(items, "employee_id", "place", "__item", stretch, name).drop("__item")
-    other = F.when(F.col("side") == 1, F.col("claim")).otherwise(F.col("payment"))
-    met = items.select("*", other.alias("other")).where("other.end > start").select(
-        "employee_id", "side", "id", F.col("other.id").alias("other_id"),
-        (F.least("end", "other.end") - F.col("start")).alias("cents"))
-
+    # Items without a place, for want of a payee or a date, meet nothing.
+    items = lines[0].unionByName(lines[1]).where("start IS NOT NULL")
     totals = items.groupBy("employee_id").agg(*(
         F.coalesce(F.max(F.when(F.col("side") == side, F.col("end"))), F.lit(0)).alias(f"total_{side}") for side in (0, 1)))
-    beyond = F.when(F.col("side") == 0, F.col("total_1")).otherwise(F.col("total_0"))
-    left = items.join(totals, "employee_id").where(F.col("end") > beyond).select(
-        "employee_id", "side", "id", F.lit(None).cast("long").alias("other_id"),
-        (F.col("end") - F.greatest("start", beyond)).alias("cents"))
+    rests = totals.select("employee_id", F.posexplode(F.array("total_0", "total_1")).alias("side", "start")).select(
+        "employee_id", "start", F.lit(ENDLESS).alias("end"), "side", F.lit(None).cast("long").alias("id"))
+
+    # Dealt out before the items are copied into columns of their own: those need not be sent.
+    stretch = F.floor(F.col("start") / STRETCH)
+    items = items.unionByName(rests).withColumn("stretch", stretch).repartition("employee_id", "stretch")
+    item = F.struct("start", "end", "id")
+    items = items.withColumns({
+        "place": 2 * F.col("start") + F.col("side"),
+        "claim": F.when(F.col("side") == 0, item), "payment": F.when(F.col("side") == 1, item)})
+    items = max_before(items, "employee_id", "place", ["claim", "payment"], F.col("stretch"), ["last_claim", "last_payment"])
+    other = F.when(F.col("side") == 1, F.col("last_claim")).otherwise(F.col("last_payment"))
+    met = items.withColumn("other", other).where("other.end > start")
+    met_until = F.least("end", "other.end")  # endless where two rests meet
 
     def of_side(side: int) -> Column:
-        return F.when(F.col("side") == side, F.col("id")).otherwise(F.col("other_id"))
+        return F.when(F.col("side") == side, F.col("id")).otherwise(F.col("other.id"))
 
-    return met.unionByName(left).select(
+    return met.where(met_until < ENDLESS).select(
         "employee_id", of_side(0).alias("expense_id"), of_side(1).alias("payment_id"),
-        (F.col("cents").cast("decimal(18,0)") / 100).cast("decimal(18,2)").alias("amount"))
+        ((met_until - F.col("start")).cast("decimal(18,0)") / 100).cast("decimal(18,2)").alias("amount"))
 
 
 def expense_claim_settlement(spark: SparkSession, folder: str) -> DataFrame:

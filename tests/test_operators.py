@@ -277,6 +277,14 @@ def test_previous_and_max_before_match_brute_force(spark):
         seen.setdefault(k, []).append(ts)
 
 
+def test_max_before_of_several_values_matches_one_by_one(spark):
+    _, df = _ordered_frame(spark)
+    bucket = F.floor(F.col("id") / 50)
+    both = max_before(df, "k", "id", ["ts", "v"], bucket, ["t", "m"])
+    alone = max_before(max_before(df, "k", "id", "ts", bucket, "t"), "k", "id", "v", bucket, "m")
+    assert both.columns == alone.columns and sorted(both.collect()) == sorted(alone.collect())
+
+
 def test_top_k_per_group_matches_brute_force(spark):
     rnd = random.Random(9)
     rows = [(g, e, float(rnd.randint(0, 30))) for g in range(4) for e in range(200 if g == 0 else 7)]

@@ -46,6 +46,26 @@ def test_settlement_of_one_large_account(spark):
     assert sorted(got, key=str) == sorted(expected, key=str)
 
 
+def test_settlement_with_gaps_in_the_data(spark):
+    day = DAY.date()
+    claims = [(1, 1, day, 70), (2, 2, day, 50), (3, 3, day, 40), (None, 4, day, 10)]
+    paid = [(1, 1, DAY, 30), (1, 2, None, 20), (2, 3, None, 50), (3, 4, DAY, 40), (4, 5, DAY, 60)]
+    claims = spark.createDataFrame(claims, "employee_id long, expense_id long, spent_on date, cents long")
+    paid = spark.createDataFrame(paid, "employee_id long, payment_id long, paid_at timestamp_ntz, cents long")
+    found = [(r.employee_id, r.expense_id, r.payment_id, int(r.amount * 100)) for r in settlements.settle(claims, paid).collect()]
+    # A payment without a date settles nothing; it only holds its place before the dated ones.
+    assert sorted(found, key=str) == [(1, 1, 1, 30), (1, 1, None, 20), (2, 2, None, 50), (3, 3, 4, 40), (4, None, 5, 60)]
+
+
+def test_settlement_deals_out_its_items_once(spark):
+    claims = spark.createDataFrame([(n % 3, n, DAY.date(), 5 + n) for n in range(30)], "employee_id long, expense_id long, spent_on date, cents long")
+    paid = spark.createDataFrame([(n % 3, n, DAY, 7) for n in range(30)], "employee_id long, payment_id long, paid_at timestamp_ntz, cents long")
+    found = settlements.settle(claims, paid)
+    found.collect()
+    plan = found._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0].splitlines()
+    assert sum("- Exchange hashpartitioning" in line and "stretch" in line for line in plan) == 1
+
+
 def test_long_chains_are_one_component(spark):
     links = [(n, n + 1) for n in range(0, 300)] + [(900, 901), (901, 902), (902, 900), (5, 5), (700, 700)]
     random.Random(2).shuffle(links)
