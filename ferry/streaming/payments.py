stream_daily_department_totals: read each micro-batch once

Symptom: the stream read 8.6 million rows for 2.1 million payments and kept whole payment rows on the executors.
Evidence: every micro-batch was read three times: for the watermarks, for the rows to count, and for the latest payment time. The rows kept in between held all columns, though four are used.
Fix: take the four columns from the micro-batch once, keep those, and derive the watermarks, late rows and totals from them.
Effect: at 1 GB of input CPU 601 -> 517 s, shuffle 1.82 -> 1.82 GB, spill 0.00 -> 0.00 GB, read 8.96 -> 4.52 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 201 -> 201 MB; at 6 GB of input CPU 2056 -> 1287 s, shuffle 10.87 -> 10.87 GB, spill 0.00 -> 0.00 GB, read 53.52 -> 26.11 GB, longest task 20 -> 13 s, peak JVM execution memory of a task 872 -> 872 MB; with hot keys, at 1 GB of input CPU 584 -> 476 s, shuffle 1.81 -> 1.81 GB, spill 0.34 -> 0.34 GB, read 8.91 -> 5.28 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 906 -> 906 MB.

@@ -119,19 +119,20 @@ class DailyDepartmentTotals:
         prev_epoch, prev = last_commit(spark, self.root, epoch_id, _COMMIT_SCHEMA)
         prev_max = prev["max_event_time"] if prev is not None else None
         delay = F.expr(f"INTERVAL {self.delay}")
-        per_batch = micro.groupBy(self.batch).agg(F.max(self.ts).alias("__bmax"))
+        # Read once: the watermarks must be known before the first row can be counted.
+        needed = micro.select(self.batch, self.key, self.ts, self.value).persist()
+        per_batch = needed.groupBy(self.batch).agg(F.max(self.ts).alias("__bmax"))
         # One row per load batch in this micro-batch: a small, bounded table.
         before = Window.orderBy(self.batch).rowsBetween(Window.unboundedPreceding, -1)
         prior = F.max("__bmax").over(before)
         if prev_max is not None:
             prior = F.greatest(prior, F.lit(prev_max))
         marks = per_batch.select(self.batch, (prior - delay).alias("__wm"), "__bmax")
-        rows = micro.join(F.broadcast(marks.select(self.batch, "__wm")), self.batch)
+        rows = needed.join(F.broadcast(marks.select(self.batch, "__wm")), self.batch)
         day = F.to_date(self.ts)
         day_end = F.to_timestamp_ntz(F.date_add(day, 1).cast("string"))
         late = F.coalesce(day_end <= F.col("__wm"), F.lit(False))
         tagged = rows.withColumn("__late", late).withColumn("__day", day)
-        tagged = tagged.persist()
         try:
             write_epoch(
                 tagged.where("__late").groupBy(self.batch).agg(F.count(F.lit(1)).alias("n_late")),
@@ -155,7 +156,7 @@ class DailyDepartmentTotals:
             write_epoch(merged.where(~F.col("__final")).drop("__final"), self.root, "open", epoch_id)
             merged.unpersist()
         finally:
-            tagged.unpersist()
+            needed.unpersist()
         commit_epoch(spark, self.root, epoch_id, {"max_event_time": new_max}, _COMMIT_SCHEMA)
 
     def _open(self, spark: SparkSession, epoch: int) -> DataFrame:

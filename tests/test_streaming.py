@@ -109,6 +109,33 @@ def test_daily_totals_watermark_any_grouping(spark, scratch, per_trigger):
     assert late.agg(F.sum("n_late")).first()[0] == len(rows) - sum(n for n, _ in got.values())
 
 
+def _counted(spark, rows):
+    """Payments, and an accumulator of how many of them were read so far."""
+    read = spark.sparkContext.accumulator(0)
+
+    def count(row):
+        read.add(1)
+        return row
+
+    return spark.createDataFrame(spark.sparkContext.parallelize(rows, 3).map(count), PAYMENTS_SCHEMA), read
+
+
+def test_daily_totals_read_a_micro_batch_once(spark, scratch):
+    job = pay_streams.DailyDepartmentTotals(scratch)
+    rows = [_pay(n, n // 10 + 1, n / 10, amount=0.5, dept=n % 3) for n in range(60)]
+    # Made-up gaps: no batch, no payment time, no department, no amount, and a late row.
+    rows += [_pay(70, 1, 0)[:8] + (None, None, None), _pay(71, 2, 0)[:6] + (None,) + _pay(71, 2, 0)[7:]]
+    rows += [_pay(72, 2, 1, dept=None), _pay(73, 6, 5.5, amount=None, dept=8), _pay(74, 6, 0, dept=9)]
+    for epoch, part in enumerate((rows[:30], rows[30:])):
+        micro, read = _counted(spark, part)
+        job(micro, epoch)
+        assert read.value == len(part)
+    job.finish(spark)
+    got = {(r.department_id, r.day): (r.n_payments, r.total_amount) for r in job.result(spark).collect()}
+    assert got == _daily_brute([r for r in rows if r[6] and r[8]])
+    assert [tuple(r) for r in job.late_rows(spark).collect()] == [(6, 1)]
+
+
 def test_change_merge_replay_is_idempotent(spark, scratch):
     initial = spark.createDataFrame([(1, 10.0, 1, "active", "a@x", None), (2, 20.0, 1, "active", "b@x", None)], STATE_SCHEMA)
     schema = "change_id long, employee_id long, op string, changed_at timestamp_ntz, salary double, department_id int, status string, email string"
